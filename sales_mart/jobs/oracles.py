@@ -1,0 +1,3 @@
+"""DuckDB SQL stating the expected results of jobs, for tests."""
+
+ORACLES = {}

@@ -23,12 +23,14 @@ def one_key_per_member(dim: DataFrame, natural: str, sk: str) -> DataFrame:
     return dim.where(F.col(natural).isNotNull()).groupBy(natural).agg(F.min(sk).alias(sk))
 
 
-def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, sk: str) -> DataFrame:
-    """Left lookup of ``sk`` by exact ``natural`` key; null keys get null.
+def lookup_key(lines: DataFrame, dim: DataFrame, natural: str, sk: str, out: str = None) -> DataFrame:
+    """Left lookup of ``sk`` by exact ``natural`` key as ``out``; null keys get null.
 
     Lines with a null key (for example anonymous sales, a large share of all
     lines) bypass the join, so they never pile up in one shuffle partition.
     """
-    known = lines.where(F.col(natural).isNotNull()).join(one_key_per_member(dim, natural, sk), natural, "left")
-    unknown = lines.where(F.col(natural).isNull()).withColumn(sk, F.lit(None).cast("string"))
+    out = out or sk
+    keys = one_key_per_member(dim, natural, sk).withColumnRenamed(sk, out)
+    known = lines.where(F.col(natural).isNotNull()).join(keys, natural, "left")
+    unknown = lines.where(F.col(natural).isNull()).withColumn(out, F.lit(None).cast("string"))
     return known.unionByName(unknown)

@@ -111,8 +111,8 @@ def drop_work_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_c_")])
 
 
-def valid_typed(validated: DataFrame) -> DataFrame:
-    """Valid lines in the staging layout (without the id)."""
+def valid_typed(validated: DataFrame, *extra) -> DataFrame:
+    """Valid lines in the staging layout (without the id), plus ``extra`` columns."""
     return validated.where("is_valid").select(
         F.col("_c_invoice").alias("invoice_number"),
         F.col("_c_stock_code").alias("stock_code"),
@@ -124,6 +124,7 @@ def valid_typed(validated: DataFrame) -> DataFrame:
         F.col("_c_customer_id").alias("customer_id"),
         F.col("_c_country").alias("country"),
         F.col("batch_id"),
+        *extra,
     )
 
 
