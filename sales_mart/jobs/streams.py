@@ -1,13 +1,33 @@
-"""Streaming jobs."""
+"""Streaming jobs run to completion over the delivered invoice lines."""
 
+from pyspark.sql import DataFrame, SparkSession
 
-def streaming_ingest(spark, tables_dir):
-    raise NotImplementedError
+from sales_mart.jobs.loads import seeded_warehouse
+from sales_mart.session import run_dir
+from sales_mart.streaming import ingest, load, revenue
 
 
-def streaming_load(spark, tables_dir):
-    raise NotImplementedError
+def _source(tables_dir: str) -> str:
+    # A glob, so the file stream source accepts a single table file too.
+    return f"{tables_dir}/invoice_lines*.parquet"
 
 
-def streaming_monthly_revenue(spark, tables_dir):
-    raise NotImplementedError
+def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream deliveries into staging and quarantine; return the staged valid lines."""
+    out = f"{run_dir(spark, 'streaming_ingest')}/stream"
+    ingest.ingest_stream(spark, _source(tables_dir), out)
+    return ingest.staged(spark, out)
+
+
+def streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream deliveries into the stored warehouse; return the order fact."""
+    wh = seeded_warehouse(spark, tables_dir, "streaming_load")
+    load.load_stream(spark, _source(tables_dir), wh, f"{wh.root}_checkpoint")
+    return wh.public("fact_order")
+
+
+def streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream deliveries into monthly revenue; return the final monthly totals."""
+    out = f"{run_dir(spark, 'streaming_monthly_revenue')}/stream"
+    revenue.revenue_stream(spark, _source(tables_dir), out)
+    return revenue.monthly_revenue(spark, out)
