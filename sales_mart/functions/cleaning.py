@@ -29,9 +29,11 @@ NULL_TOKENS = [
     "null",
 ]
 
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
-_INVOICE_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+# Whole-value patterns. ``\z`` is the very end of the text: Java's ``$`` would
+# also accept a trailing line break.
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
+_INVOICE_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def null_token_to_null(col: Column) -> Column:

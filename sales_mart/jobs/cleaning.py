@@ -14,6 +14,7 @@ from sales_mart.operators.validation import (
 )
 from sales_mart.schemas import TEXT_FIELDS
 from sales_mart.sources.lines import delivered_lines
+from sales_mart.jobs.warehouse_sql import with_warehouse
 
 
 def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +114,100 @@ def batch_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("total_rows", "valid_rows", "defective_rows")],
     )
 
+
+
+# What the jobs above return, stated in SQL over the same tables.
+
+_RAW_TEXT = ", ".join(f"raw_{f} AS {f}" for f in TEXT_FIELDS)
+
+NULL_TOKENS_SQL = with_warehouse(
+    """
+SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+       file_name, batch_id, landed_at
+FROM tokens
+"""
+)
+
+SAFE_CAST_SQL = with_warehouse(
+    """
+SELECT invoice, stock_code, description, customer_id, country, quantity_value, price_value, full_date,
+       quantity IS NULL OR quantity_value IS NOT NULL AS quantity_ok,
+       price IS NULL OR price_value IS NOT NULL AS price_ok,
+       invoice_date IS NULL OR full_date IS NOT NULL AS date_ok,
+       batch_id
+FROM typed
+"""
+)
+
+ROW_VALIDITY_SQL = with_warehouse(
+    f"""
+SELECT {_RAW_TEXT}, batch_id, landed_at, defect_reasons, is_valid
+FROM validity
+"""
+)
+
+SPLIT_VALID_DEFECT_SQL = with_warehouse(
+    f"""
+SELECT {_RAW_TEXT}, batch_id, landed_at, CASE WHEN is_valid THEN 'valid' ELSE 'defect' END AS output
+FROM validity
+"""
+)
+
+DEFECTS_AS_TEXT_SQL = with_warehouse(
+    f"""
+SELECT {_RAW_TEXT}, defect_reasons, batch_id
+FROM validity WHERE NOT is_valid
+"""
+)
+
+LOAD_COUNTS_SQL = with_warehouse(
+    """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE is_valid) AS valid_rows,
+       count(*) FILTER (WHERE NOT is_valid) AS defective_rows
+FROM delivered
+"""
+)
+
+PARSE_TIMESTAMP_SQL = with_warehouse(
+    """
+SELECT DISTINCT invoice_date, full_date FROM typed WHERE invoice_date IS NOT NULL
+"""
+)
+
+FILTER_NOT_NULL_SQL = with_warehouse(
+    """
+SELECT invoice_number, stock_code, customer_id, country, quantity, price, full_date, batch_id
+FROM staged WHERE customer_id IS NOT NULL AND country IS NOT NULL
+"""
+)
+
+PROJECT_RENAME_SQL = """
+SELECT invoice AS invoice_number, stock_code, customer_id, country, batch_id FROM invoice_lines
+"""
+
+DEFECT_REASON_COUNTS_SQL = with_warehouse(
+    """
+SELECT reason, count(*) AS lines
+FROM (SELECT unnest(list_distinct(defect_reasons)) AS reason FROM delivered WHERE NOT is_valid)
+GROUP BY reason
+"""
+)
+
+BATCH_LOAD_COUNTS_SQL = with_warehouse(
+    """
+SELECT b.batch_id, b.file_name, b.first_landed_at, b.deliveries,
+       coalesce(c.total_rows, 0) AS total_rows, coalesce(c.valid_rows, 0) AS valid_rows,
+       coalesce(c.defective_rows, 0) AS defective_rows
+FROM (
+  SELECT batch_id, min(file_name) AS file_name, min(landed_at) AS first_landed_at,
+         count(DISTINCT landed_at) AS deliveries
+  FROM invoice_lines GROUP BY batch_id
+) b
+LEFT JOIN (
+  SELECT batch_id, count(*) AS total_rows, count(*) FILTER (WHERE is_valid) AS valid_rows,
+         count(*) FILTER (WHERE NOT is_valid) AS defective_rows
+  FROM delivered GROUP BY batch_id
+) c ON b.batch_id = c.batch_id
+"""
+)

@@ -9,6 +9,7 @@ from sales_mart.functions.money import format_money as money_text
 from sales_mart.functions.money import line_amount as amount_of
 from sales_mart.functions.money import round_money as round2
 from sales_mart.jobs import inputs
+from sales_mart.jobs.warehouse_sql import key_sql, with_warehouse
 from sales_mart.operators.members import new_members
 from sales_mart.plans import star as builders
 from sales_mart.schemas import TOTAL
@@ -227,3 +228,167 @@ def format_money(spark: SparkSession, tables_dir: str) -> DataFrame:
     amounts = rows.select(amount_of(F.col("quantity"), F.col("price")).alias("amount")).distinct()
     return amounts.select("amount", money_text(F.col("amount")).alias("text"))
 
+
+
+# What the jobs above return, stated in SQL over the same tables. The line
+# fact's own key is left open, so the line fact itself has no statement here.
+
+SURROGATE_KEY_SQL = with_warehouse(
+    f"""
+SELECT stock_code, {key_sql('stock_code')} AS product_sk FROM (SELECT DISTINCT stock_code FROM staged)
+"""
+)
+
+DIM_CUSTOMER_SQL = with_warehouse("SELECT customer_sk, customer_id FROM dim_customer")
+
+DIM_PRODUCT_SQL = with_warehouse("SELECT product_sk, stock_code, description FROM dim_product")
+
+DIM_DATE_SQL = with_warehouse("SELECT date_sk, full_date, year, month, day, weekday FROM dim_date")
+
+DIM_LOCATION_SQL = with_warehouse("SELECT location_sk, country FROM dim_location")
+
+FACT_ORDER_SQL = with_warehouse(
+    """
+SELECT fact_order_sk, invoice_number, customer_sk, location_sk, min_date_sk, max_date_sk, total_amount
+FROM fact_order
+"""
+)
+
+LOOKUP_INNER_SQL = with_warehouse(
+    """
+SELECT s.invoice_number, s.stock_code, p.product_sk, s.quantity, s.price, s.full_date
+FROM staged s JOIN dim_product p ON s.stock_code = p.stock_code
+"""
+)
+
+LOOKUP_COMPUTED_KEY_SQL = with_warehouse(
+    """
+SELECT s.invoice_number, s.invoice_date, s.full_date, d.date_sk
+FROM staged s JOIN dim_date d ON s.full_date = d.full_date
+"""
+)
+
+LOOKUP_LEFT_SQL = with_warehouse(
+    """
+SELECT s.invoice_number, s.customer_id, c.customer_sk, s.country, l.location_sk
+FROM staged s
+LEFT JOIN dim_customer c ON s.customer_id = c.customer_id
+LEFT JOIN dim_location l ON s.country = l.country
+"""
+)
+
+_STAR_ROWS = """
+SELECT f.invoice_number, p.stock_code, p.description, d.full_date, d.year, d.month, f.amount
+FROM fact_order_item f
+JOIN dim_product p ON f.product_sk = p.product_sk
+JOIN dim_date d ON f.date_sk = d.date_sk
+"""
+
+STAR_JOIN_SQL = with_warehouse(_STAR_ROWS)
+
+ROLE_DATE_JOIN_SQL = with_warehouse(
+    """
+SELECT o.fact_order_sk, o.invoice_number, d.full_date AS first_time, d.year, d.month, o.total_amount
+FROM fact_order o JOIN dim_date d ON o.min_date_sk = d.date_sk
+"""
+)
+
+ANTI_JOIN_NEW_KEYS_SQL = with_warehouse(
+    """
+SELECT DISTINCT customer_id FROM staged s
+WHERE customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dw_customer c WHERE c.customer_id = s.customer_id)
+"""
+)
+
+ANTI_JOIN_AFTER_AGG_SQL = with_warehouse(
+    """
+SELECT batch_id, invoice_number, customer_id, country, total_amount, lines
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY invoice_number, customer_id, country
+                               ORDER BY first_landed_at, batch_id) AS nth
+  FROM (
+    SELECT s.batch_id, f.first_landed_at, s.invoice_number, s.customer_id, s.country,
+           CAST(sum(CAST(s.quantity AS DECIMAL(38,0)) * s.price) AS DECIMAL(38,4)) AS total_amount,
+           count(*) AS lines
+    FROM staged s JOIN first_landing f ON s.batch_id = f.batch_id
+    GROUP BY s.batch_id, f.first_landed_at, s.invoice_number, s.customer_id, s.country
+  )
+) WHERE nth = 1
+"""
+)
+
+UNMATCHED_LINES_SQL = with_warehouse(
+    """
+SELECT invoice_number, stock_code, quantity, price, full_date, customer_id, batch_id
+FROM staged s WHERE NOT EXISTS (SELECT 1 FROM dim_product p WHERE p.stock_code = s.stock_code)
+"""
+)
+
+DISTINCT_MEMBERS_SQL = with_warehouse("SELECT DISTINCT country FROM staged WHERE country IS NOT NULL")
+
+GROUPED_SUM_SQL = with_warehouse(
+    """
+SELECT invoice_number, customer_id, country,
+       CAST(sum(CAST(quantity AS DECIMAL(38,0)) * price) AS DECIMAL(38,4)) AS total_amount,
+       count(*) AS lines
+FROM staged GROUP BY invoice_number, customer_id, country
+"""
+)
+
+GROUPED_MIN_MAX_SQL = with_warehouse(
+    """
+SELECT invoice_number, customer_sk, location_sk, min_time AS min_full_date, max_time AS max_full_date,
+       min_date_sk, max_date_sk
+FROM fact_order
+"""
+)
+
+LATEST_PER_KEY_SQL = with_warehouse("SELECT stock_code, description FROM dim_product")
+
+LATEST_PER_KEY_TEXT_ORDER_SQL = with_warehouse(
+    """
+SELECT stock_code, description FROM (
+  SELECT stock_code, description,
+         row_number() OVER (PARTITION BY stock_code ORDER BY invoice_date DESC, description ASC) AS pick
+  FROM staged WHERE description IS NOT NULL AND stock_code IS NOT NULL
+) WHERE pick = 1
+"""
+)
+
+DATE_PARTS_SQL = with_warehouse("SELECT full_date, year, month, day FROM dim_date")
+
+WEEKDAY_CODE_SQL = with_warehouse(
+    """
+SELECT DISTINCT CAST(full_date AS DATE) AS day, CAST(dayofweek(full_date) AS VARCHAR) AS weekday FROM staged
+"""
+)
+
+LINE_AMOUNT_SQL = with_warehouse(
+    """
+SELECT invoice_number, stock_code, quantity, price,
+       CAST(CAST(quantity AS DECIMAL(38,0)) * price AS DECIMAL(29,4)) AS amount
+FROM staged
+"""
+)
+
+ROUND_MONEY_SQL = with_warehouse(
+    """
+SELECT fact_order_sk, total_amount, CAST(ROUND(total_amount, 2) AS DECIMAL(38,2)) AS rounded FROM fact_order
+"""
+)
+
+YEAR_MONTH_LABEL_SQL = with_warehouse(
+    """
+SELECT DISTINCT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       strftime(full_date, '%Y-%m') AS year_month
+FROM staged
+"""
+)
+
+FORMAT_MONEY_SQL = with_warehouse(
+    """
+SELECT DISTINCT amount, CAST(CAST(ROUND(amount, 2) AS DECIMAL(38,2)) AS VARCHAR) AS text
+FROM (SELECT CAST(CAST(quantity AS DECIMAL(38,0)) * price AS DECIMAL(29,4)) AS amount FROM staged)
+"""
+)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions.keys import as_key_text, surrogate_key
+from sales_mart.session import work_root
 
 COUNT = "_copies"
 CHUNK = 1 << 20
@@ -55,6 +56,10 @@ def with_sequential_id(df: DataFrame, out: str = "id", buckets: int = BUCKETS) -
     Distinct rows are ordered by the MD5 of their content within one of a
     fixed number of buckets; bucket sizes (a table of at most ``buckets``
     rows) give each bucket its offset. Identical rows get consecutive ids.
+
+    The input is read once: the counted, bucket-ordered distinct rows are
+    checkpointed to the session's shared checkpoint folder, and the bucket
+    sizes and the expansion both read that copy.
     """
     columns = df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -62,18 +67,19 @@ def with_sequential_id(df: DataFrame, out: str = "id", buckets: int = BUCKETS) -
     digest = surrogate_key(*[as_key_text(F.col(c), types[c]) for c in columns])
     width = len(format(buckets - 1, "x"))
     counted = counted.withColumn("_h", digest).withColumn(
-        "_b", F.conv(F.substring("_h", 1, width), 16, 10).cast("int")
+        "_b", F.coalesce(F.conv(F.substring("_h", 1, width), 16, 10).cast("int"), F.lit(0))
     )
     in_bucket = Window.partitionBy("_b").orderBy("_h", *columns).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    counted = counted.withColumn("_run", F.sum(COUNT).over(in_bucket))
-    sizes = counted.groupBy("_b").agg(F.sum(COUNT).alias("_size"))
+    work_root(df.sparkSession)
+    ranked = counted.withColumn("_run", F.sum(COUNT).over(in_bucket)).drop("_h").checkpoint(eager=True)
+    sizes = ranked.groupBy("_b").agg(F.max("_run").alias("_size"))
     # At most ``buckets`` rows: a bounded table, safe to order in one task and
     # to broadcast.
     every = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.withColumn("_offset", F.sum("_size").over(every) - F.col("_size")).drop("_size")
-    numbered = counted.join(F.broadcast(offsets), "_b").withColumn(
+    numbered = ranked.join(F.broadcast(offsets), "_b").withColumn(
         "_start", F.col("_offset") + F.col("_run") - F.col(COUNT) + 1
     )
     out_df = _expand(numbered, "_start", COUNT, out)
