@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sales_mart.jobs import inputs
+from sales_mart.jobs.warehouse_sql import with_warehouse
 from sales_mart.plans import reports as rp
 from sales_mart.plans.warehouse import Warehouse, full_etl
 from sales_mart.schemas import TOTAL
@@ -137,3 +138,164 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "publish_reports")
     full_etl(spark, inputs.lines(spark, tables_dir), f"{root}/warehouse")
     return publish(spark, Warehouse(spark, f"{root}/warehouse"), f"{root}/reports")
+
+
+# What the jobs above return, stated in SQL over the same tables.
+
+_TOP_CUSTOMERS = f"""
+SELECT customer_id, total_spent FROM (
+  SELECT c.customer_id, CAST(ROUND(sum(o.total_amount), 2) AS DECIMAL(38,2)) AS total_spent
+  FROM fact_order o JOIN dim_customer c ON o.customer_sk = c.customer_sk
+  GROUP BY c.customer_id
+) ORDER BY total_spent DESC, customer_id ASC LIMIT {TOP_N}
+"""
+
+_MONTHLY_PRODUCTS = """
+SELECT d.year, d.month, p.stock_code, p.description, CAST(sum(f.amount) AS DECIMAL(38,4)) AS revenue,
+       CAST(row_number() OVER (PARTITION BY d.year, d.month
+                               ORDER BY sum(f.amount) DESC, p.stock_code ASC) AS INTEGER) AS rank
+FROM fact_order_item f
+JOIN dim_product p ON f.product_sk = p.product_sk
+JOIN dim_date d ON f.date_sk = d.date_sk
+GROUP BY d.year, d.month, p.stock_code, p.description
+"""
+
+_TOP_PRODUCTS_BY_MONTH = f"""
+SELECT year, month, stock_code, description, CAST(ROUND(revenue, 2) AS DECIMAL(38,2)) AS total_revenue
+FROM ({_MONTHLY_PRODUCTS})
+WHERE year = {YEAR} AND month <= {THROUGH_MONTH} AND rank <= {TOP_N}
+"""
+
+_MONTHLY_REVENUE = """
+SELECT d.year, d.month, CAST(ROUND(sum(o.total_amount), 2) AS DECIMAL(38,2)) AS monthly_revenue,
+       printf('%04d-%02d', d.year, d.month) AS year_month
+FROM fact_order o JOIN dim_date d ON o.min_date_sk = d.date_sk
+GROUP BY d.year, d.month
+"""
+
+TOP_CUSTOMERS_SQL = with_warehouse(_TOP_CUSTOMERS)
+
+TOP_PRODUCTS_BY_MONTH_SQL = with_warehouse(_TOP_PRODUCTS_BY_MONTH)
+
+MONTHLY_REVENUE_SQL = with_warehouse(_MONTHLY_REVENUE)
+
+RANK_OVER_AGGREGATE_SQL = with_warehouse(_MONTHLY_PRODUCTS)
+
+FILTER_RANK_SQL = with_warehouse(f"SELECT * FROM ({_MONTHLY_PRODUCTS}) WHERE rank <= {TOP_N}")
+
+FILTER_PERIOD_SQL = with_warehouse(
+    f"""
+SELECT f.invoice_number, p.stock_code, p.description, d.full_date, d.year, d.month, f.amount
+FROM fact_order_item f
+JOIN dim_product p ON f.product_sk = p.product_sk
+JOIN dim_date d ON f.date_sk = d.date_sk
+WHERE d.year = {YEAR} AND d.month <= {THROUGH_MONTH}
+"""
+)
+
+TOP_K_SQL = with_warehouse(
+    f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, stock_code ASC) AS INTEGER) AS position,
+       stock_code, revenue
+FROM (
+  SELECT p.stock_code, CAST(sum(f.amount) AS DECIMAL(38,4)) AS revenue
+  FROM fact_order_item f JOIN dim_product p ON f.product_sk = p.product_sk
+  GROUP BY p.stock_code
+) QUALIFY position <= {TOP_N}
+"""
+)
+
+MULTI_KEY_SORT_SQL = with_warehouse(
+    f"""
+SELECT row_number() OVER (ORDER BY year, month, revenue DESC, stock_code) AS position,
+       year, month, stock_code, revenue
+FROM ({_MONTHLY_PRODUCTS}) WHERE rank <= {TOP_N}
+"""
+)
+
+REPORT_HEAD_SQL = with_warehouse(
+    f"""
+SELECT 'top_customers' AS report,
+       CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS position,
+       customer_id AS label, total_spent AS value
+FROM ({_TOP_CUSTOMERS}) QUALIFY position <= 5
+UNION ALL
+SELECT 'top_products_by_month',
+       CAST(row_number() OVER (ORDER BY year, month, total_revenue DESC, stock_code) AS INTEGER) AS position,
+       printf('%04d-%02d', year, month) || ' ' || stock_code, total_revenue
+FROM ({_TOP_PRODUCTS_BY_MONTH}) QUALIFY position <= 5
+UNION ALL
+SELECT 'monthly_revenue',
+       CAST(row_number() OVER (ORDER BY year, month) AS INTEGER) AS position, year_month, monthly_revenue
+FROM ({_MONTHLY_REVENUE}) QUALIFY position <= 5
+"""
+)
+
+REVENUE_BY_COUNTRY_SQL = with_warehouse(
+    """
+SELECT l.country, CAST(ROUND(sum(f.amount), 2) AS DECIMAL(38,2)) AS revenue, count(*) AS lines,
+       count(DISTINCT f.customer_sk) AS customers
+FROM fact_order_item f LEFT JOIN dim_location l ON f.location_sk = l.location_sk
+GROUP BY l.country
+"""
+)
+
+ORDERS_SPANNING_MONTHS_SQL = with_warehouse(
+    """
+SELECT fact_order_sk, invoice_number, min_time AS first_time, max_time AS last_time, total_amount
+FROM fact_order WHERE strftime(min_time, '%Y-%m') <> strftime(max_time, '%Y-%m')
+"""
+)
+
+LINE_ORDER_RECONCILIATION_SQL = with_warehouse(
+    """
+SELECT (SELECT CAST(sum(amount) AS DECIMAL(38,4)) FROM fact_order_item) AS line_total,
+       (SELECT CAST(sum(total_amount) AS DECIMAL(38,4)) FROM fact_order) AS order_total,
+       (SELECT CAST(sum(m) AS DECIMAL(38,4)) FROM (
+          SELECT sum(o.total_amount) AS m FROM fact_order o JOIN dim_date d ON o.min_date_sk = d.date_sk
+          GROUP BY d.year, d.month)) AS monthly_total,
+       (SELECT count(*) FROM fact_order_item) AS line_count,
+       (SELECT count(*) FROM fact_order) AS order_count
+"""
+)
+
+
+def _csv_text(value: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({value}, '[,\"\\r\\n]') "
+        f"THEN '\"' || replace({value}, '\"', '\"\"') || '\"' ELSE {value} END"
+    )
+
+
+REPORT_CSV_SINK_SQL = with_warehouse(
+    f"""
+SELECT 'top_customers' AS report, 1 AS line_no, 'customer_id,total_spent' AS text
+UNION ALL
+SELECT 'top_customers', CAST(1 + row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER),
+       {_csv_text('customer_id')} || ',' || CAST(total_spent AS VARCHAR)
+FROM ({_TOP_CUSTOMERS})
+UNION ALL
+SELECT 'top_products_by_month', 1, 'year,month,stock_code,description,total_revenue'
+UNION ALL
+SELECT 'top_products_by_month',
+       CAST(1 + row_number() OVER (ORDER BY year, month, total_revenue DESC, stock_code) AS INTEGER),
+       CAST(year AS VARCHAR) || ',' || CAST(month AS VARCHAR) || ',' || {_csv_text('stock_code')} || ','
+       || {_csv_text('description')} || ',' || CAST(total_revenue AS VARCHAR)
+FROM ({_TOP_PRODUCTS_BY_MONTH})
+UNION ALL
+SELECT 'monthly_revenue', 1, 'year,month,monthly_revenue,year_month'
+UNION ALL
+SELECT 'monthly_revenue', CAST(1 + row_number() OVER (ORDER BY year, month) AS INTEGER),
+       CAST(year AS VARCHAR) || ',' || CAST(month AS VARCHAR) || ',' || CAST(monthly_revenue AS VARCHAR)
+       || ',' || year_month
+FROM ({_MONTHLY_REVENUE})
+"""
+)
+
+PUBLISH_REPORTS_SQL = with_warehouse(
+    f"""
+SELECT 'top_customers' AS report, count(*) AS rows FROM ({_TOP_CUSTOMERS})
+UNION ALL SELECT 'top_products_by_month', count(*) FROM ({_TOP_PRODUCTS_BY_MONTH})
+UNION ALL SELECT 'monthly_revenue', count(*) FROM ({_MONTHLY_REVENUE})
+"""
+)
