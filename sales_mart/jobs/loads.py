@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.jobs import inputs
+from sales_mart.jobs.warehouse_sql import with_stored_warehouse, with_warehouse
 from sales_mart.jobs.reports import THROUGH_MONTH, TOP_N, YEAR, export_reports
 from sales_mart.operators.audit import audit
 from sales_mart.plans import reports as rp
@@ -112,3 +113,78 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = inputs.stored_dims(spark, tables_dir)
     tables.update({"dw_customer": stored["customers"], "dw_product": stored["products"], "dw_location": stored["locations"]})
     return audit(tables, {**AUDIT_RULES, **STORED_AUDIT_RULES})
+
+
+# What the jobs above return, stated in SQL over the same tables.
+
+FULL_ETL_SQL = with_warehouse(
+    """
+SELECT 'order_items' AS table_name, count(*) AS rows FROM staged
+UNION ALL SELECT 'defected_order_items', count(*) FROM delivered WHERE NOT is_valid
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_location', count(*) FROM dim_location
+UNION ALL SELECT 'fact_order_item', count(*) FROM fact_order_item
+UNION ALL SELECT 'fact_order', count(*) FROM fact_order
+"""
+)
+
+_ORDER_COLUMNS = "fact_order_sk, invoice_number, customer_sk, location_sk, min_date_sk, max_date_sk, total_amount"
+
+INCREMENTAL_LOAD_SQL = with_stored_warehouse(f"SELECT {_ORDER_COLUMNS} FROM inc_order")
+
+INSERT_ONLY_ORDERS_SQL = with_stored_warehouse(f"SELECT {_ORDER_COLUMNS} FROM frozen_order")
+
+REPLAY_LOAD_SQL = with_stored_warehouse(
+    """
+SELECT table_name, rows AS rows_first, rows AS rows_second, true AS same_content FROM (
+  SELECT 'dim_customer' AS table_name, count(*) AS rows FROM inc_customer
+  UNION ALL SELECT 'dim_product', count(*) FROM inc_product
+  UNION ALL SELECT 'dim_date', count(*) FROM inc_date
+  UNION ALL SELECT 'dim_location', count(*) FROM inc_location
+  UNION ALL SELECT 'fact_order_item', count(*) FROM inc_line
+  UNION ALL SELECT 'fact_order', count(*) FROM inc_order
+)
+"""
+)
+
+WAREHOUSE_REFRESH_SQL = with_stored_warehouse(
+    f"""
+SELECT year, month, stock_code, description, CAST(ROUND(revenue, 2) AS DECIMAL(38,2)) AS total_revenue
+FROM (
+  SELECT d.year, d.month, p.stock_code, p.description, sum(f.amount) AS revenue,
+         row_number() OVER (PARTITION BY d.year, d.month ORDER BY sum(f.amount) DESC, p.stock_code) AS rank
+  FROM inc_line f
+  JOIN inc_product p ON f.product_sk = p.product_sk
+  JOIN inc_date d ON f.date_sk = d.date_sk
+  GROUP BY d.year, d.month, p.stock_code, p.description
+) WHERE year = {YEAR} AND month <= {THROUGH_MONTH} AND rank <= {TOP_N}
+"""
+)
+
+
+def _audit_sql(rules: dict, sources: dict) -> str:
+    parts = []
+    for table, by_rule in rules.items():
+        for rule, columns in by_rule.items():
+            for column in columns:
+                if rule == "not_null":
+                    count = f"count(*) - count({column})"
+                else:
+                    count = f"count({column}) - count(DISTINCT {column})"
+                parts.append(
+                    f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{column}' AS column_name, "
+                    f"CAST({count} AS BIGINT) AS violations FROM {sources.get(table, table)}"
+                )
+    return "\nUNION ALL ".join(parts)
+
+
+# The line fact's key is only required to be unique per row; a row number
+# stands in for it.
+CONSTRAINT_AUDIT_SQL = with_warehouse(
+    _audit_sql(
+        {**AUDIT_RULES, **STORED_AUDIT_RULES},
+        {"fact_order_item": "(SELECT *, row_number() OVER () AS fact_order_item_sk FROM fact_order_item)"},
+    )
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart.jobs.loads import seeded_warehouse
+from sales_mart.jobs.warehouse_sql import with_warehouse
 from sales_mart.session import run_dir
 from sales_mart.streaming import ingest, load, revenue
 
@@ -31,3 +32,24 @@ def streaming_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     out = f"{run_dir(spark, 'streaming_monthly_revenue')}/stream"
     revenue.revenue_stream(spark, _source(tables_dir), out)
     return revenue.monthly_revenue(spark, out)
+
+
+# What the jobs above return once the whole table has been consumed, stated
+# in SQL over the same tables.
+
+STREAMING_INGEST_SQL = with_warehouse(
+    """
+SELECT invoice_number, stock_code, description, quantity, invoice_date, full_date, price, customer_id,
+       country, batch_id
+FROM staged
+"""
+)
+
+STREAMING_MONTHLY_REVENUE_SQL = with_warehouse(
+    """
+SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(ROUND(sum(CAST(quantity AS DECIMAL(38,0)) * price), 2) AS DECIMAL(38,2)) AS revenue,
+       count(*) AS lines
+FROM staged GROUP BY 1, 2
+"""
+)

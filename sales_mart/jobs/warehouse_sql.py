@@ -148,3 +148,90 @@ fact_order AS (
 def with_warehouse(select: str) -> str:
     """A complete query: the warehouse expressions, then ``select``."""
     return "WITH " + WAREHOUSE_CTES.strip() + "\n" + select.strip() + "\n"
+
+
+# The warehouse an incremental load leaves when it starts from the stored
+# dimensions (dw_customer, dw_product, dw_location) and applies the delivered
+# batches one at a time in landing order. A stored member keeps its key and
+# description; a new product takes the latest description of the first batch
+# that describes it; a line enters the fact only when its product exists by
+# the time its batch loads.
+STORED_WAREHOUSE_CTES = f"""
+batch_order AS (
+  SELECT batch_id, row_number() OVER (ORDER BY first_landed_at, batch_id) AS seq FROM first_landing
+),
+loaded AS (
+  SELECT s.*, b.seq FROM staged s JOIN batch_order b ON s.batch_id = b.batch_id
+),
+new_product AS (
+  SELECT stock_code, description, seq FROM (
+    SELECT stock_code, description, seq,
+           row_number() OVER (PARTITION BY stock_code ORDER BY seq, full_date DESC, description) AS pick
+    FROM loaded l
+    WHERE description IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM dw_product p WHERE p.stock_code = l.stock_code)
+  ) WHERE pick = 1
+),
+inc_product AS (
+  SELECT product_sk, stock_code, description, 0 AS seq FROM dw_product
+  UNION ALL
+  SELECT {key_sql('stock_code')}, stock_code, description, seq FROM new_product
+),
+inc_customer AS (
+  SELECT customer_sk, customer_id FROM dw_customer
+  UNION ALL
+  SELECT {key_sql('customer_id')}, customer_id FROM (
+    SELECT DISTINCT customer_id FROM loaded l WHERE customer_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM dw_customer c WHERE c.customer_id = l.customer_id))
+),
+inc_location AS (
+  SELECT location_sk, country FROM dw_location
+  UNION ALL
+  SELECT {key_sql('country')}, country FROM (
+    SELECT DISTINCT country FROM loaded l WHERE country IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM dw_location c WHERE c.country = l.country))
+),
+inc_date AS (
+  SELECT date_sk, full_date, year, month, day, weekday FROM dim_date
+),
+inc_line AS (
+  SELECT l.invoice_number, p.product_sk, c.customer_sk, {time_key_sql('l.full_date')} AS date_sk,
+         g.location_sk, l.quantity, l.price,
+         CAST(CAST(l.quantity AS DECIMAL(38,0)) * l.price AS DECIMAL(29,4)) AS amount,
+         l.batch_id, l.seq, l.full_date
+  FROM loaded l
+  JOIN inc_product p ON l.stock_code = p.stock_code AND p.seq <= l.seq
+  LEFT JOIN inc_customer c ON l.customer_id = c.customer_id
+  LEFT JOIN inc_location g ON l.country = g.country
+),
+inc_order AS (
+  SELECT {key_sql('invoice_number', 'customer_sk', 'location_sk')} AS fact_order_sk,
+         invoice_number, customer_sk, location_sk,
+         {time_key_sql('min_time')} AS min_date_sk, {time_key_sql('max_time')} AS max_date_sk,
+         total_amount, min_time, max_time
+  FROM (
+    SELECT invoice_number, customer_sk, location_sk, min(full_date) AS min_time,
+           max(full_date) AS max_time, CAST(sum(amount) AS DECIMAL(38,4)) AS total_amount
+    FROM inc_line GROUP BY invoice_number, customer_sk, location_sk
+  )
+),
+frozen_order AS (
+  SELECT {key_sql('invoice_number', 'customer_sk', 'location_sk')} AS fact_order_sk,
+         invoice_number, customer_sk, location_sk,
+         {time_key_sql('min_time')} AS min_date_sk, {time_key_sql('max_time')} AS max_date_sk,
+         total_amount
+  FROM (
+    SELECT invoice_number, customer_sk, location_sk, min(full_date) AS min_time,
+           max(full_date) AS max_time, CAST(sum(amount) AS DECIMAL(38,4)) AS total_amount
+    FROM (
+      SELECT *, min(seq) OVER (PARTITION BY invoice_number, customer_sk, location_sk) AS first_seq
+      FROM inc_line
+    ) WHERE seq = first_seq
+    GROUP BY invoice_number, customer_sk, location_sk
+  )
+)"""
+
+
+def with_stored_warehouse(select: str) -> str:
+    """A complete query over the incrementally loaded warehouse, then ``select``."""
+    return "WITH " + WAREHOUSE_CTES.strip() + ",\n" + STORED_WAREHOUSE_CTES.strip() + "\n" + select.strip() + "\n"
