@@ -110,7 +110,7 @@ def export_reports(spark: SparkSession, named: dict, out_dir: str) -> DataFrame:
     parts = []
     for name, df in named.items():
         path = f"{out_dir}/{name}"
-        write_report(df, path, rp.REPORT_ORDER[name])
+        write_report(df, path, rp.report_order(name))
         parts.append(read_report_lines(spark, path, name))
     out = parts[0]
     for p in parts[1:]:

@@ -14,13 +14,19 @@ from sales_mart.operators.ranking import top_k, top_n_per_group
 from sales_mart.schemas import TOTAL
 
 # Sort order of each exported report.
-REPORT_ORDER = {
-    "top_customers": [F.desc("total_spent"), F.asc("customer_id")],
-    "top_products_by_month": [F.asc("year"), F.asc("month"), F.desc("total_revenue"), F.asc("stock_code")],
-    "monthly_revenue": [F.asc("year"), F.asc("month")],
+# Sort order of each report: (column, descending) pairs.
+REPORT_SORT = {
+    "top_customers": [("total_spent", True), ("customer_id", False)],
+    "top_products_by_month": [("year", False), ("month", False), ("total_revenue", True), ("stock_code", False)],
+    "monthly_revenue": [("year", False), ("month", False)],
 }
 
 
+def report_order(name: str) -> list:
+    """Sort columns of report ``name``."""
+    return [F.desc(c) if descending else F.asc(c) for c, descending in REPORT_SORT[name]]
+
+
 def top_customers(fact_order: DataFrame, dim_customer: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` known customers with the highest rounded net spend.
 
@@ -34,7 +40,7 @@ def top_customers(fact_order: DataFrame, dim_customer: DataFrame, n: int = 5) ->
     spent = joined.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         round_money(F.sum("total")).alias("total_spent")
     )
-    return top_k(spent, REPORT_ORDER["top_customers"], n)
+    return top_k(spent, report_order("top_customers"), n)
 
 
 def monthly_product_revenue(fact_order_item: DataFrame, dim_product: DataFrame, first_month: str = None, last_month: str = None) -> DataFrame:
@@ -171,8 +177,8 @@ def report_head(named: dict, n: int = 5) -> DataFrame:
     parts = []
     for name, df in named.items():
         label, value = labels[name]
-        head = df.orderBy(*REPORT_ORDER[name]).limit(n).select(label.alias("label"), value.alias("value"), *df.columns)
-        ranked = rank_within(head.withColumn("_r", F.lit(name)), ["_r"], REPORT_ORDER[name], "position")
+        head = df.orderBy(*report_order(name)).limit(n).select(label.alias("label"), value.alias("value"), *df.columns)
+        ranked = rank_within(head.withColumn("_r", F.lit(name)), ["_r"], report_order(name), "position")
         parts.append(
             ranked.select(
                 F.lit(name).alias("report"),
