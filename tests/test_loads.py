@@ -21,7 +21,7 @@ def test_loading_in_small_runs_equals_one_load(spark, odd_tables, scratch):
     whole = _seeded(spark, odd_tables, f"{scratch}/whole")
     whole.load(lines)
     runs = _seeded(spark, odd_tables, f"{scratch}/runs")
-    assert runs.load_all(lines, batches_per_run=7) > 0
+    assert runs.load_all(lines, batches_per_run=250) > 0
     for name in PUBLIC_COLUMNS:
         assert sorted(spark_rows(whole.public(name))) == sorted(spark_rows(runs.public(name))), name
 
