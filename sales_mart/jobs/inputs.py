@@ -6,7 +6,8 @@ from sales_mart.operators.validation import validate, valid_typed
 from sales_mart.plans.star import build_star
 from sales_mart.schemas import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, INVOICE_FILES
 from sales_mart.sources.lines import delivered_lines, read_invoice_lines
-from sales_mart.sources.tables import conform
+from sales_mart.session import work_root
+from sales_mart.sources.tables import conform, spread_scan
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,7 +15,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{tables_dir}/invoice_files.parquet"), INVOICE_FILES)
+    return spread_scan(conform(spark.read.parquet(f"{tables_dir}/invoice_files.parquet"), INVOICE_FILES))
 
 
 def stored_dims(spark: SparkSession, tables_dir: str) -> dict:
@@ -36,5 +37,11 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, tables_dir: str) -> dict:
-    """The star schema of all delivered lines built into an empty warehouse (lazy)."""
-    return build_star(staged(spark, tables_dir))
+    """The star schema of all delivered lines built into an empty warehouse (lazy).
+
+    The staged lines feed every dimension and both facts, so they are
+    validated once and checkpointed to the shared checkpoint folder rather
+    than re-derived from the raw lines by each table of the star.
+    """
+    work_root(spark)
+    return build_star(staged(spark, tables_dir).checkpoint(eager=True))

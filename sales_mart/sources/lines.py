@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.schemas import TEXT_FIELDS
+from sales_mart.sources.tables import spread_scan
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Invoice lines from Parquet with every one of the eight fields as text."""
     df = spark.read.parquet(path)
     present = [f for f in TEXT_FIELDS if f in df.columns]
-    return df.withColumns({f: F.col(f).cast("string") for f in present})
+    return spread_scan(df.withColumns({f: F.col(f).cast("string") for f in present}))
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
