@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sales_mart.operators.numbering import with_sequential_id
 from sales_mart.operators.validation import defects_as_text, validate, valid_typed
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS
+from sales_mart.session import work_root
 from sales_mart.sources.lines import delivered_lines
 from sales_mart.sources.tables import overwrite_table, read_table
 
@@ -29,7 +30,10 @@ def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_
     A missing required column raises an error naming it. Returns one row of
     counts (total_rows, valid_rows, defective_rows) read from what was written.
     """
-    validated = validate(delivered_lines(lines))
+    # Both tables come from one validation of the delivered lines, kept in the
+    # shared checkpoint folder instead of being derived from the raw lines twice.
+    work_root(spark)
+    validated = validate(delivered_lines(lines)).checkpoint(eager=True)
     overwrite_table(with_sequential_id(valid_typed(validated)), staging_path, ORDER_ITEMS)
     overwrite_table(with_sequential_id(defects_as_text(validated)), quarantine_path, DEFECTED_ORDER_ITEMS)
     staged = read_table(spark, staging_path, ORDER_ITEMS).select(F.lit(True).alias("ok"))

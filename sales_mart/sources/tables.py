@@ -52,9 +52,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _by_partition(df: DataFrame, partition_by) -> DataFrame:
+    """Rows grouped by their output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution write each partition from few
+    tasks (few files) while still splitting a partition that is too large.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite_table(df: DataFrame, path: str, schema: StructType, partition_by=()) -> None:
     """Replace the table at ``path`` (an empty frame still writes an empty typed table)."""
-    writer = conform(df, schema).write.mode("overwrite")
+    writer = _by_partition(conform(df, schema), partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -62,7 +71,7 @@ def overwrite_table(df: DataFrame, path: str, schema: StructType, partition_by=(
 
 def append_table(df: DataFrame, path: str, schema: StructType, partition_by=()) -> None:
     """Append rows, creating the table with ``schema`` when absent."""
-    writer = conform(df, schema).write.mode("append")
+    writer = _by_partition(conform(df, schema), partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -71,7 +80,7 @@ def append_table(df: DataFrame, path: str, schema: StructType, partition_by=())
 def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by) -> None:
     """Overwrite only the partitions present in ``df`` (idempotent re-runs)."""
     (
-        conform(df, schema)
+        _by_partition(conform(df, schema), partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
