@@ -105,6 +105,18 @@ def line_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
     return rp.line_order_reconciliation(star["fact_order_item"], star["fact_order"], star["dim_date"])
 
 
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohorts of known customers by first-order month, with their repeat share."""
+    star = inputs.star(spark, tables_dir)
+    return rp.customer_repeat_rate(star["fact_order"], star["dim_date"])
+
+
+def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold and returned quantity per stock code over the line fact."""
+    star = inputs.star(spark, tables_dir)
+    return rp.return_rate_by_product(star["fact_order_item"], star["dim_product"])
+
+
 def export_reports(spark: SparkSession, named: dict, out_dir: str) -> DataFrame:
     """Write each report to ``out_dir/<name>`` as one CSV file; return the written lines."""
     parts = []
@@ -260,6 +272,33 @@ SELECT (SELECT CAST(sum(amount) AS DECIMAL(38,4)) FROM fact_order_item) AS line_
 )
 
 
+CUSTOMER_REPEAT_RATE_SQL = with_warehouse(
+    """
+SELECT CAST(cohort // 100 AS INTEGER) AS cohort_year, CAST(cohort % 100 AS INTEGER) AS cohort_month,
+       count(*) AS customers, count(*) FILTER (WHERE months >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE months >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM (
+  SELECT customer_sk, min(year(min_time) * 100 + month(min_time)) AS cohort,
+         count(DISTINCT year(min_time) * 100 + month(min_time)) AS months
+  FROM fact_order WHERE customer_sk IS NOT NULL GROUP BY customer_sk)
+GROUP BY cohort
+"""
+)
+
+RETURN_RATE_BY_PRODUCT_SQL = with_warehouse(
+    """
+SELECT p.stock_code,
+       CAST(sum(CASE WHEN f.quantity > 0 THEN f.quantity ELSE 0 END) AS BIGINT) AS sold_quantity,
+       CAST(sum(CASE WHEN f.quantity < 0 THEN -f.quantity ELSE 0 END) AS BIGINT) AS returned_quantity,
+       CASE WHEN sum(CASE WHEN f.quantity > 0 THEN f.quantity ELSE 0 END) > 0
+            THEN CAST(sum(CASE WHEN f.quantity < 0 THEN -f.quantity ELSE 0 END) AS DOUBLE)
+                 / CAST(sum(CASE WHEN f.quantity > 0 THEN f.quantity ELSE 0 END) AS DOUBLE) END AS return_rate
+FROM fact_order_item f JOIN dim_product p ON f.product_sk = p.product_sk
+GROUP BY p.stock_code
+"""
+)
+
+
 def _csv_text(value: str) -> str:
     return (
         f"CASE WHEN regexp_matches({value}, '[,\"\\r\\n]') "

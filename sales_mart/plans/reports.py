@@ -123,6 +123,54 @@ def orders_spanning_months(fact_order: DataFrame, dim_date: DataFrame) -> DataFr
     return spans.where(differs).select("fact_order_sk", "invoice_number", "first_time", "last_time", "total_amount")
 
 
+def customer_repeat_rate(fact_order: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per first-order month, known customers and the share ordering in two or more months.
+
+    An order's month is the calendar month of its first minute. Orders are
+    reduced to distinct (customer, minute) pairs before the date join, then
+    to distinct (customer, month) pairs, so the per-customer grouping sees at
+    most one row per month even for a customer holding most of the orders.
+    """
+    known = fact_order.where(F.col("customer_sk").isNotNull()).select("customer_sk", "min_date_sk").distinct()
+    months = dim_date.select(F.col("date_sk").alias("min_date_sk"), (F.col("year") * 100 + F.col("month")).alias("ym"))
+    active = known.join(months, "min_date_sk").select("customer_sk", "ym").distinct()
+    per_customer = active.groupBy("customer_sk").agg(F.min("ym").alias("cohort"), F.count(F.lit(1)).alias("months"))
+    cohorts = per_customer.groupBy("cohort").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.sum(F.when(F.col("months") >= 2, 1).otherwise(0)).cast("long").alias("repeat_customers"),
+    )
+    return cohorts.select(
+        (F.col("cohort") / 100).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 100).cast("int").alias("cohort_month"),
+        "customers",
+        "repeat_customers",
+        (F.col("repeat_customers").cast("double") / F.col("customers").cast("double")).alias("repeat_rate"),
+    )
+
+
+def return_rate_by_product(fact_order_item: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per stock code, sold and returned quantity and their ratio.
+
+    Returns are the lines of negative quantity. The fact is summed per
+    product key (partial aggregation before the shuffle) and the product
+    dimension is joined to the one row per key. The ratio is null for a code
+    that was never sold.
+    """
+    qty = F.col("quantity").cast("long")
+    per_product = fact_order_item.groupBy("product_sk").agg(
+        F.sum(F.when(qty > 0, qty).otherwise(0)).cast("long").alias("sold_quantity"),
+        F.sum(F.when(qty < 0, -qty).otherwise(0)).cast("long").alias("returned_quantity"),
+    )
+    named = per_product.join(dim_product.select("product_sk", "stock_code"), "product_sk")
+    sold = F.col("sold_quantity")
+    return named.select(
+        "stock_code",
+        "sold_quantity",
+        "returned_quantity",
+        F.when(sold > 0, F.col("returned_quantity").cast("double") / sold.cast("double")).alias("return_rate"),
+    )
+
+
 def line_order_reconciliation(fact_order_item: DataFrame, fact_order: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row with line, order and monthly totals and the two row counts.
 
