@@ -4,11 +4,16 @@ A chosen-path join. Every text's set of word sequences is described by min-hash
 values, tokens that two sets share with the probability of their similarity.
 Each run puts the sets that share one token into a bucket. Buckets that are too
 large are split again on further sampled tokens; small ones are compared pair
-by pair. Enough runs are made to reach the target recall, and every pair that
-looks similar is then checked on the texts' full sets.
+by pair: first by estimates, then, where some look similar, on the texts' full
+sets. Enough runs are made to reach the target recall.
+
+What leaves a bucket is one row per text, its number of links and the group it
+belongs to there, so that even a bucket of similar texts gives no more rows than
+it has members.
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from math import ceil, log
 
 import numpy as np
@@ -24,8 +29,8 @@ from sales_mart.session import work_root
 SIMILARITY = 0.8
 RECALL = 0.99999
 SHINGLE = 5
-# Largest bucket that is compared pair by pair.
-BUCKET = 400
+# Largest bucket that is compared pair by pair: texts, and word sequences in all of them.
+BUCKET, BUCKET_ITEMS = 2000, 2_000_000
 # How often a large bucket is split on sampled tokens, and on how many each time.
 SPLITS, BRANCHES = 4, 2
 # Min-hash values per set: all are used to estimate similarity, the first ones as tokens to split on.
@@ -68,6 +73,11 @@ def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.minimum.reduceat(members * m, starts) for m in MULTIPLIERS], axis=1)
 
 
+def sketch(values: np.ndarray) -> np.ndarray:
+    """One byte of each min-hash value, to estimate similarities from."""
+    return (values >> np.uint64(20)).astype(np.uint8)
+
+
 def describe(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """Describe every text's set: ``doc_id``, ``text_key``, ``set_id``, ``items``, ``tokens`` and ``sketch``.
 
@@ -88,7 +98,7 @@ def describe(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
                     values = min_hashes([sets[i] for i in full])
                     for i, value in zip(full, values):
                         tokens[i] = value[:TOKENS].view(np.int64)
-                        sketches[i] = (value >> np.uint64(20)).astype(np.uint8).tobytes()
+                        sketches[i] = sketch(value).tobytes()
                 ids = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
                 yield out.assign(set_id=ids, tokens=tokens, sketch=sketches)
 
@@ -100,44 +110,46 @@ def describe(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     )
 
 
-def _branch(pending: DataFrame, branches: int) -> DataFrame:
-    """Send each set of a bucket on to ``branches`` smaller ones, by tokens that the bucket's id samples."""
+def _branch(pending: DataFrame) -> DataFrame:
+    """Send each set of a bucket on to smaller ones, by tokens that the bucket's id samples."""
     chosen = F.transform(
-        F.sequence(F.lit(1), F.lit(branches)),
+        F.sequence(F.lit(1), F.lit(BRANCHES)),
         lambda k: F.pmod(F.xxhash64("bucket", k), F.lit(TOKENS)).cast("int"),
     )
-    return pending.select(
-        "set_id",
-        "tokens",
-        F.explode(
-            F.transform(chosen, lambda place: F.xxhash64("bucket", place, F.col("tokens")[place]))
-        ).alias("bucket"),
-    )
+    paths = F.transform(chosen, lambda place: F.xxhash64("bucket", place, F.col("tokens")[place]))
+    return pending.select("set_id", "items", "tokens", F.explode(F.array_distinct(paths)).alias("bucket"))
 
 
-def chosen_paths(sets: DataFrame, runs: int, limit: int = BUCKET) -> DataFrame:
+def chosen_paths(sets: DataFrame, runs: int) -> DataFrame:
     """The buckets to compare pair by pair: rows ``bucket``, ``set_id``.
 
-    A bucket that is still above ``limit`` after the last split, because its
-    sets are alike, is laid out in tiles so that every two of its sets meet.
+    A bucket that is still too large after the last split, because its sets are
+    alike, is laid out in tiles so that every two of its sets meet.
     """
     first = F.transform(
         F.sequence(F.lit(0), F.lit(runs - 1)),
         lambda run: F.xxhash64(run, F.col("tokens")[run % TOKENS]),
     )
-    pending = sets.select("set_id", "tokens", F.explode(first).alias("bucket"))
+    pending = sets.select("set_id", "items", "tokens", F.explode(first).alias("bucket"))
+    excess = F.greatest(F.col("members") / BUCKET, F.col("all_items") / BUCKET_ITEMS)
     done = []
     for split in range(SPLITS + 1):
-        counts = pending.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        sized = pending.join(counts, "bucket").checkpoint()
-        done.append(sized.where(F.col("members") <= limit).select("bucket", "set_id"))
-        large = sized.where(F.col("members") > limit)
+        counts = (
+            pending.groupBy("bucket")
+            .agg(F.count(F.lit(1)).alias("members"), F.sum("items").alias("all_items"))
+            .where("members > 1")
+        )
+        sized = pending.join(counts, "bucket").withColumn("excess", excess)
+        # Two sets can't be told apart by splitting further.
+        sized = sized.withColumn("fits", (F.col("excess") <= 1) | (F.col("members") == 2)).checkpoint()
+        done.append(sized.where("fits").select("bucket", "set_id"))
+        large = sized.where("not fits")
         if large.isEmpty():
             break
         if split < SPLITS:
-            pending = _branch(large, BRANCHES)
+            pending = _branch(large)
         else:
-            tiles = F.ceil(2 * F.col("members") / limit)
+            tiles = F.ceil(2 * F.col("excess"))
             tile = F.pmod(F.xxhash64("set_id"), tiles)
             other = F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1))
             tiled = large.select("bucket", "set_id", tile.alias("tile"), other.alias("other"))
@@ -150,83 +162,115 @@ def chosen_paths(sets: DataFrame, runs: int, limit: int = BUCKET) -> DataFrame:
     return buckets
 
 
-def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of each bucket, from batches in which equal buckets follow each other."""
-    rest = None
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each bucket, from batches in which equal buckets follow each other."""
+    rest: dict[str, np.ndarray] = {}
     for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        edges = np.flatnonzero(np.diff(batch["bucket"].to_numpy())) + 1
-        for start, end in zip([0, *edges[:-1]], edges):
-            yield batch.iloc[start:end]
-        rest = batch.iloc[edges[-1] if len(edges) else 0 :]
-    if rest is not None and len(rest):
+        columns = {name: batch[name].to_numpy() for name in batch}
+        if rest:
+            columns = {name: np.concatenate([rest[name], values]) for name, values in columns.items()}
+        edges = [0, *(np.flatnonzero(np.diff(columns["bucket"])) + 1).tolist()]
+        for start, end in zip(edges, edges[1:]):
+            yield {name: values[start:end] for name, values in columns.items()}
+        rest = {name: values[edges[-1] :] for name, values in columns.items()}
+    if rest and len(rest["bucket"]):
         yield rest
 
 
+def _shared_bits(lists: list[np.ndarray]) -> np.ndarray:
+    """A row of bits per list, a bit for every value that two or more of the lists hold."""
+    _, place, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    column = np.cumsum(shared) - 1
+    owner, held = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), shared[place]
+    owner, column = owner[held], column[place[held]]
+    bits = np.zeros((len(lists), int(shared.sum()) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owner, column >> 6), np.uint64(1) << (column & 63).astype(np.uint64))
+    return bits
+
+
+def _likely(sketches: np.ndarray, items: np.ndarray, i: int, similarity: float) -> np.ndarray:
+    """The members after ``i`` that look similar to it, by their sketches and sizes.
+
+    Estimates from 64 values lie within 0.2 of a similarity of 0.8 in all but one of 10,000 cases.
+    """
+    near = np.minimum(items[i + 1 :], items[i]) >= similarity * np.maximum(items[i + 1 :], items[i])
+    alike = (sketches[i + 1 :] == sketches[i]).sum(axis=1) >= (similarity - 0.2) * VALUES
+    return np.flatnonzero(near & alike) + i + 1
+
+
+def link_bucket(sets: list[np.ndarray], paths: list[np.ndarray], bucket: int, similarity: float):
+    """Links within a bucket: each member's number of them, and the first member it is tied to.
+
+    Pairs that already meet in a bucket with a smaller id are left to that bucket.
+    """
+    items, sketches = np.array([len(s) for s in sets]), sketch(min_hashes(sets))
+    bits, met = _shared_bits(sets), _shared_bits([path[path < bucket] for path in paths])
+    links, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
+    for i in range(len(sets) - 1):
+        later = _likely(sketches, items, i, similarity)
+        later = later[~(met[later] & met[i]).any(axis=1)]
+        shared = np.bitwise_count(bits[later] & bits[i]).sum(axis=1, dtype=np.int64)
+        linked = later[shared >= similarity * (items[later] + items[i] - shared)]
+        if len(linked):
+            links[i] += len(linked)
+            links[linked] += 1
+            joined = np.unique(group[np.append(linked, i)])
+            group[np.isin(group, joined)] = joined[0]
+    return links, group
+
+
 def similar_sets(sets: DataFrame, docs: DataFrame, similarity: float, runs: int, size: int = SHINGLE) -> DataFrame:
-    """Pairs ``a`` < ``b`` of set ids whose sets have at least the given Jaccard similarity.
+    """Links between sets with at least the given Jaccard similarity, summed up by bucket.
 
     ``sets`` describes each distinct set once, with the document that
-    represents it; ``docs`` has the texts.
+    represents it; ``docs`` has the texts. Rows ``set_id``, ``n_links`` and
+    ``leader``: over all buckets the links of a set add up to their number, and
+    the pairs of ``set_id`` and ``leader`` connect what links connect.
     """
-    # Estimates from 64 values lie within 0.2 of a similarity of 0.8 in all but one of 10,000 cases.
-    enough = ceil((similarity - 0.2) * VALUES)
-
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = []
-        for group in _groups(batches):
-            ids, items = group["set_id"].to_numpy(), group["items"].to_numpy()
-            sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(ids), VALUES)
-            for i in range(len(ids) - 1):
-                alike = (sketches[i + 1 :] == sketches[i]).sum(axis=1) >= enough
-                smaller, larger = np.minimum(items[i + 1 :], items[i]), np.maximum(items[i + 1 :], items[i])
-                for j in np.flatnonzero(alike & (smaller >= similarity * larger)) + i + 1:
-                    if ids[i] != ids[j]:
-                        found.append((group["bucket"].iat[0], min(ids[i], ids[j]), max(ids[i], ids[j])))
-            if len(found) > 10_000:
-                yield pd.DataFrame(found, columns=["bucket", "a", "b"])
-                found = []
-        yield pd.DataFrame(found, columns=["bucket", "a", "b"])
+        for groups in batched(_groups(batches), 1000):
+            found = []
+            for group in groups:
+                ids, items = group["set_id"], group["items"]
+                sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(ids), VALUES)
+                likely = np.zeros(len(ids), bool)
+                for i in range(len(ids) - 1):
+                    partners = _likely(sketches, items, i, similarity)
+                    likely[partners] = True
+                    likely[i] |= len(partners) > 0
+                found += [(group["bucket"][0], set_id) for set_id in ids[likely]]
+            yield pd.DataFrame(found, columns=["bucket", "set_id"])
 
     get_shingler = per_worker(docs.sparkSession, size, Shingler)
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = get_shingler()
         for group in _groups(batches):
-            full = {i: shingler.shingles(text) for i, text in zip(group["set_id"], group["text"])}
-            links = []
-            for a, partners in zip(group["set_id"], group["partners"]):
-                for b in partners if partners is not None else ():
-                    shared = len(np.intersect1d(full[a], full[b], assume_unique=True))
-                    if shared >= similarity * (len(full[a]) + len(full[b]) - shared):
-                        links.append((a, b))
-            yield pd.DataFrame(links, columns=["a", "b"])
-
-    buckets = chosen_paths(sets.select("set_id", "tokens"), runs).join(sets.select("set_id", "items", "sketch"), "set_id")
-    proposed = (
-        buckets.repartition("bucket")
+            ids = group["set_id"]
+            full = [shingler.shingles(text) for text in group["text"]]
+            links, leaders = link_bucket(full, list(group["paths"]), group["bucket"][0], similarity)
+            some = links > 0
+            yield pd.DataFrame({"set_id": ids[some], "n_links": links[some], "leader": ids[leaders[some]]})
+
+    buckets = chosen_paths(sets.select("set_id", "items", "tokens"), runs)
+    likely = (
+        buckets.join(sets.select("set_id", "items", "sketch"), "set_id")
+        .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(propose, "bucket long, a binary, b binary")
-        .groupBy("a", "b")
-        .agg(F.min("bucket").alias("bucket"))
+        .mapInPandas(propose, "bucket long, set_id binary")
         .checkpoint()
     )
-    # Each pair is checked in one bucket, to which the texts of its members are sent once.
-    members = (
-        proposed.select("bucket", F.col("a").alias("set_id"), F.col("b").alias("partner"))
-        .unionByName(proposed.select("bucket", F.col("b").alias("set_id"), F.lit(None).cast("binary").alias("partner")))
-        .groupBy("bucket", "set_id")
-        .agg(F.collect_list("partner").alias("partners"))
-        .join(sets.select("set_id", "first"), "set_id")
-    )
+    paths = likely.groupBy("set_id").agg(F.sort_array(F.collect_set("bucket")).alias("paths"))
+    members = paths.join(sets.select("set_id", "first"), "set_id")
     texts = docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), "text")
     return (
         members.join(texts, F.expr("first.text_key = _key and first.doc_id <=> _id"))
-        .dropDuplicates(["bucket", "set_id"])
-        .select("bucket", "set_id", "partners", "text")
+        .dropDuplicates(["set_id"])
+        .select(F.explode("paths").alias("bucket"), "set_id", "paths", "text")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInPandas(verify, "a binary, b binary")
+        .mapInPandas(link, "set_id binary, n_links long, leader binary")
     )
 
 
@@ -274,10 +318,8 @@ def near_duplicates(
         .checkpoint()
     )
     links = similar_sets(sets, docs, similarity, runs, size).checkpoint()
-    degrees = (
-        links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_links"))
-    )
-    groups = connected_groups(links)
+    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    groups = connected_groups(links.select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
     led = groups.join(sets.select(F.col("set_id").alias("member"), "first"), "member")
     classes = led.groupBy("leader").agg(F.min("first").alias("head")).join(groups, "leader")
     results = (
