@@ -8,6 +8,7 @@ and steps are worked out when first needed and remembered.
 
 import base64
 import codecs
+import gc
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from sales_mart.llm.workers import per_worker
 
 # States, and pieces of text, that a Python worker remembers.
-REMEMBERED_STATES = 250_000
-REMEMBERED_PIECES = 600_000
+REMEMBERED_STATES = 400_000
+REMEMBERED_PIECES = 1_000_000
 
 
 class Transducer:
@@ -129,27 +130,35 @@ class Transducer:
         return tokens
 
 
+class Pieces(dict):
+    """The tokens of pieces of text, worked out when first asked for."""
+
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        tokens = tuple(self.transducer.encode(piece.encode()))
+        # Frequent pieces come early.
+        if len(self) < REMEMBERED_PIECES:
+            self[piece] = tokens
+        return tokens
+
+
 class Encoding:
     """A vocabulary of ranked byte sequences with the pattern that splits texts into pieces."""
 
     def __init__(self, rank_lines: bytes, pattern: str):
         pairs = (line.split() for line in rank_lines.splitlines() if line)
+        # States are only ever added, so looking for garbage among them often is in vain.
+        gc.set_threshold(100_000, 50, 50)
         self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in pairs})
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = Pieces(self.transducer)
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text."""
         pieces = self.split(text)
-        new = set(pieces).difference(self.known)
-        for piece in new:
-            self.known[piece] = tuple(self.transducer.encode(piece.encode()))
-        ids = list(chain.from_iterable(map(self.known.__getitem__, pieces)))
-        # Frequent pieces come early and stay; later ones make room again.
-        if len(self.known) > REMEMBERED_PIECES:
-            for piece in new:
-                del self.known[piece]
-        return ids
+        return list(chain.from_iterable(map(self.known.__getitem__, pieces)))
 
     def decode(self, ids: Iterable[int], chunk: int = 4096) -> Iterator[str]:
         """The text of a stream of ids, in parts.
