@@ -1,9 +1,9 @@
 """Tell a text's language by cross-parsing.
 
 For each language a suffix automaton holds labelled text. A new text is read
-as a row of phrases, each the longest match with the labelled text from where
-the last one ended. The language that needs the fewest phrases, normalised by
-the amount of its labelled text, wins.
+word by word as a row of phrases, each the longest match with the labelled text
+from where the last one ended. The language that needs the fewest phrases,
+normalised by the amount of its labelled text, wins.
 """
 
 import re
@@ -21,6 +21,8 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 # Labelled text per language: this many excerpts of at most this many characters.
 EXCERPTS = 60
 EXCERPT_CHARS = 500
+# Words whose phrases a Python worker remembers.
+REMEMBERED_WORDS = 1_000_000
 
 
 def suffix_automaton(text: str) -> dict:
@@ -74,23 +76,43 @@ def letters_only(text: str) -> str:
     return NO_LETTERS.sub(" ", text.lower())
 
 
+class WordPhrases(dict):
+    """The phrases that each word needs in every language, counted when first asked for.
+
+    The counts are packed into one number, 32 bits each, so that one sum adds
+    up a whole text for all languages.
+    """
+
+    def __init__(self, automata: list[dict]):
+        self.automata = automata
+
+    def __missing__(self, word: str) -> int:
+        packed = sum(count_phrases(word + " ", start) << 32 * i for i, start in enumerate(self.automata))
+        # Frequent words come early.
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = packed
+        return packed
+
+
 class Parser:
     """Predicts languages from labelled text."""
 
     def __init__(self, samples: dict[str, str]):
-        self.languages = {
-            lang: (suffix_automaton(text), log2(len(text) + 1)) for lang, text in sorted(samples.items()) if text
-        }
+        self.languages = sorted(lang for lang, text in samples.items() if text)
+        self.weights = [log2(len(samples[lang]) + 1) for lang in self.languages]
+        self.phrases = WordPhrases([suffix_automaton(samples[lang]) for lang in self.languages])
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and how clearly it wins: 0 for a tie, nearing 1 the more phrases the next one needs."""
-        low = letters_only(text)
-        if not self.languages or not low.strip():
+        words = letters_only(text).split()
+        if not self.languages or not words:
             return UNKNOWN, 0.0
+        packed = sum(map(self.phrases.__getitem__, words))
         costs = sorted(
-            (count_phrases(low, start) * weight, lang) for lang, (start, weight) in self.languages.items()
+            ((packed >> 32 * i & 0xFFFFFFFF) * weight, lang)
+            for i, (lang, weight) in enumerate(zip(self.languages, self.weights))
         )
-        rival = costs[1][0] if len(costs) > 1 else float(len(low)) * 8
+        rival = costs[1][0] if len(costs) > 1 else len(text) * self.weights[0]
         return costs[0][1], max(0.0, 1 - costs[0][0] / rival)
 
 
