@@ -65,8 +65,11 @@ def count_phrases(text: str, start: dict) -> int:
     for char in text:
         after = state.get(char)
         if after is None:
-            phrases += 1
-            after = start.get(char, start)
+            phrases += state is not start
+            after = start.get(char)
+            if after is None:
+                phrases += 1
+                after = start
         state = after
     return phrases + (state is not start)
 

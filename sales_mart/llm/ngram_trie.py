@@ -91,7 +91,9 @@ class Monotone:
 
 def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One-byte codes of the values, and the value of each code: the mean of an equal share of them."""
-    book = np.array([part.mean() for part in np.array_split(np.sort(values), min(CODES, len(values)))] or [0.0])
+    if not len(values):
+        return np.zeros(0, np.uint8), np.zeros(1)
+    book = np.array([part.mean() for part in np.array_split(np.sort(values), min(CODES, len(values)))])
     return np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint8), book
 
 
