@@ -18,10 +18,15 @@ def key_text(*cols: Column) -> Column:
     return F.concat(*[_piece(c) for c in cols])
 
 
+def _second(ts: Column) -> Column:
+    """A time as 'yyyy-MM-dd HH:mm:ss'; a time without a zone stays as written in any session."""
+    return F.left(ts.cast("string"), F.lit(19))
+
+
 def as_key_text(col: Column, dtype=None) -> Column:
     """Text form of a value for hashing; timestamps as 'yyyy-MM-dd HH:mm:ss'."""
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+        return _second(col)
     return col.cast("string")
 
 
@@ -36,4 +41,4 @@ def surrogate_key(*cols: Column) -> Column:
 
 def time_key(ts: Column) -> Column:
     """Surrogate key of a minute of the date dimension."""
-    return surrogate_key(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
+    return surrogate_key(_second(ts))

@@ -8,7 +8,7 @@ from sales_mart.jobs.warehouse_sql import with_warehouse
 from sales_mart.plans import reports as rp
 from sales_mart.plans.warehouse import Warehouse, full_etl
 from sales_mart.schemas import TOTAL
-from sales_mart.session import run_dir
+from sales_mart.session import run_dir, work_root
 from sales_mart.sources.report_sink import read_report_lines, write_report
 
 YEAR, THROUGH_MONTH, TOP_N = 2010, 4, 5
@@ -118,10 +118,10 @@ def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, named: dict, out_dir: str) -> DataFrame:
-    """Write each report to ``out_dir/<name>`` as one CSV file; return the written lines."""
+    """Write each report to the CSV file ``out_dir/<name>.csv``; return the written lines."""
     parts = []
     for name, df in named.items():
-        path = f"{out_dir}/{name}"
+        path = f"{out_dir}/{name}.csv"
         write_report(df, path, rp.report_order(name))
         parts.append(read_report_lines(spark, path, name))
     out = parts[0]
@@ -133,7 +133,7 @@ def export_reports(spark: SparkSession, named: dict, out_dir: str) -> DataFrame:
 def report_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the three reports as CSV files and return their lines."""
     named = rp.reports(inputs.star(spark, tables_dir), YEAR, THROUGH_MONTH, TOP_N)
-    return export_reports(spark, named, f"{run_dir(spark, 'report_csv_sink')}/reports")
+    return export_reports(spark, named, f"{work_root(spark)}/report_csv_sink")
 
 
 def publish(spark: SparkSession, wh: Warehouse, out_dir: str) -> DataFrame:

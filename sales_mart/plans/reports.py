@@ -119,7 +119,7 @@ def orders_spanning_months(fact_order: DataFrame, dim_date: DataFrame) -> DataFr
     first = dim_date.select(F.col("date_sk").alias("min_date_sk"), F.col("full_date").alias("first_time"))
     last = dim_date.select(F.col("date_sk").alias("max_date_sk"), F.col("full_date").alias("last_time"))
     spans = fact_order.where(F.col("min_date_sk") != F.col("max_date_sk")).join(first, "min_date_sk").join(last, "max_date_sk")
-    differs = F.date_format("first_time", "yyyy-MM") != F.date_format("last_time", "yyyy-MM")
+    differs = F.struct(F.year("first_time"), F.month("first_time")) != F.struct(F.year("last_time"), F.month("last_time"))
     return spans.where(differs).select("fact_order_sk", "invoice_number", "first_time", "last_time", "total_amount")
 
 

@@ -98,7 +98,7 @@ def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFra
     numbered = with_copy_numbers(lines, LINE_IDENTITY + ["product_sk"], "copy_no")
     keyed = with_member_key(numbered, "customer_id", "customer_sk", customers)
     keyed = with_member_key(keyed, "country", "location_sk", locations)
-    identity = [F.col(c).cast("string") if c != "full_date" else F.date_format(c, "yyyy-MM-dd HH:mm:ss") for c in LINE_IDENTITY]
+    identity = [F.col(c).cast("string") for c in LINE_IDENTITY]
     return keyed.select(
         surrogate_key(*identity, F.col("copy_no").cast("string")).alias("fact_order_item_sk"),
         "invoice_number",
@@ -110,7 +110,7 @@ def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFra
         "price",
         line_amount(F.col("quantity"), F.col("price")).alias("amount"),
         "batch_id",
-        F.date_format("full_date", "yyyy-MM").alias("year_month"),
+        F.left(F.col("full_date").cast("string"), F.lit(7)).alias("year_month"),
         "full_date",
     )
 

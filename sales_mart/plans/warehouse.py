@@ -36,6 +36,7 @@ from sales_mart.sources.tables import (
 LINE_PARTITIONS = ["year_month", "batch_id"]
 STAGED_RUN = "_run_lines"
 RUN_BATCHES = "_run_batches"
+KEPT_PRODUCTS = "_kept_products"
 
 
 class Warehouse:
@@ -80,14 +81,18 @@ class Warehouse:
             pending = pending.orderBy("first_landed_at", "batch_id").limit(max_batches)
         return pending
 
-    def load(self, lines: DataFrame, per_batch: bool = True, orders_mode: str = "recompute", max_batches: int = None) -> int:
+    def load(self, lines: DataFrame, per_batch: bool = True, orders_mode: str = "recompute", max_batches: int = None, again: bool = False) -> int:
         """Load the delivered batches of ``lines`` not loaded before.
 
+        With ``again``, batches loaded before are loaded once more from all
+        their lines, which replaces what they brought the first time.
+
         Returns the number of batches loaded. ``per_batch=False`` treats the
         whole run as one load (the rules of a single full load);
         ``orders_mode="insert_only"`` never updates a stored order.
         """
-        batches = self._stage_run(RUN_BATCHES, self.pending_batches(lines, max_batches))
+        pending = first_deliveries(lines) if again else self.pending_batches(lines, max_batches)
+        batches = self._stage_run(RUN_BATCHES, pending)
         n = batches.count()
         if n == 0:
             return 0
@@ -95,6 +100,10 @@ class Warehouse:
         delivered = lines.join(first, ["batch_id", "landed_at"], "left_semi")
         staged = valid_typed(validate(delivered), F.col("landed_at").alias("first_landed_at"))
         staged = self._stage_run(STAGED_RUN, staged)
+        if again:
+            # Products that these batches brought are described anew from all their lines.
+            kept = self._stage_run(KEPT_PRODUCTS, self.table("dim_product").join(batches, "batch_id", "left_anti"))
+            overwrite_table(kept, self.path("dim_product"), WAREHOUSE_TABLES["dim_product"])
         self.apply(staged, batches, per_batch=per_batch, orders_mode=orders_mode)
         return n
 
@@ -125,19 +134,24 @@ class Warehouse:
         # 2. line fact: lines whose product is known by their batch
         products = self.table("dim_product")
         if per_batch:
-            run_ids = batches.select("batch_id", F.lit(True).alias("_in_run"))
-            products = products.join(run_ids, "batch_id", "left")
-            best = F.min(F.struct("product_sk", "_in_run", "batch_landed_at", "batch_id"))
+            # A batch counts as loaded once it is registered, so a stopped run leaves no trace here.
+            loaded = self.table("loaded_batches").select("batch_id", F.lit(True).alias("_loaded"))
+            products = products.join(loaded, "batch_id", "left")
+            best = F.min(F.struct("product_sk", "_loaded", "batch_landed_at", "batch_id"))
             products = products.groupBy("stock_code").agg(best.alias("_p")).select("stock_code", "_p.*")
             lines = staged.join(
                 products.withColumnsRenamed({"batch_id": "_p_batch", "batch_landed_at": "_p_landed"}),
                 "stock_code",
+            ).join(loaded.withColumnRenamed("_loaded", "_again"), "batch_id", "left")
+            known = (
+                F.col("_p_batch").isNull()
+                | (F.col("_loaded").isNotNull() & F.col("_again").isNull())
+                | (
+                    F.struct(F.col("_p_landed"), F.col("_p_batch"))
+                    <= F.struct(F.col("first_landed_at"), F.col("batch_id"))
+                )
             )
-            known = F.col("_in_run").isNull() | (
-                F.struct(F.col("_p_landed"), F.col("_p_batch"))
-                <= F.struct(F.col("first_landed_at"), F.col("batch_id"))
-            )
-            lines = lines.where(known).drop("_in_run", "_p_batch", "_p_landed")
+            lines = lines.where(known).drop("_loaded", "_again", "_p_batch", "_p_landed")
         else:
             lines = star.attach_products(staged, products)
         fact = star.fact_lines(lines, self.table("dim_customer"), self.table("dim_location"))

@@ -20,8 +20,10 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int = N
 
 
 def take_new_deliveries(micro: DataFrame, registry_path: str, epoch: int) -> DataFrame:
-    """Lines of this micro-batch that belong to the first delivery of a batch not taken before.
+    """Lines of this micro-batch that belong to the first delivery of their batch.
 
+    A batch is registered with the landing time of its first delivery, and
+    every line of that delivery is taken, in whichever micro-batch it arrives.
     Batches are registered under the micro-batch id, so a replayed
     micro-batch sees only what earlier micro-batches took and registers the
     same batches again.
@@ -30,7 +32,7 @@ def take_new_deliveries(micro: DataFrame, registry_path: str, epoch: int) -> Dat
     taken = read_table(spark, registry_path, REGISTRY).where(F.col("epoch") != epoch).select("batch_id")
     fresh = first_deliveries(micro).join(taken, "batch_id", "left_anti")
     replace_partitions(fresh.withColumn("epoch", F.lit(epoch).cast("long")), registry_path, REGISTRY, ["epoch"])
-    firsts = read_table(spark, registry_path, REGISTRY).where(F.col("epoch") == epoch)
+    firsts = read_table(spark, registry_path, REGISTRY)
     return micro.join(
         firsts.select("batch_id", F.col("first_landed_at").alias("landed_at")), ["batch_id", "landed_at"], "left_semi"
     )

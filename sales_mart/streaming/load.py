@@ -1,9 +1,15 @@
 """Continuous warehouse loading, one micro-batch of deliveries at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sales_mart.plans.warehouse import Warehouse
-from sales_mart.streaming.deliveries import line_stream, run_stream
+from sales_mart.schemas import INVOICE_LINES
+from sales_mart.sources.tables import read_table, replace_partitions
+from sales_mart.streaming.deliveries import line_stream, run_stream, take_new_deliveries
+
+STREAM_LINES = StructType([*INVOICE_LINES.fields, StructField("epoch", LongType())])
 
 
 def load_stream(
@@ -17,12 +23,19 @@ def load_stream(
 ):
     """Apply every micro-batch to the warehouse with the incremental-load rules.
 
-    The loader skips batches it has registered and replaces its own partial
-    output on a rerun, so a replayed micro-batch changes nothing.
+    The lines taken so far are kept by batch. A batch that arrives in several
+    micro-batches is loaded again from all its lines each time, and a batch's
+    output is replaced, so neither the trigger size nor a replay changes the result.
     """
+    taken = warehouse.path("_stream_lines")
 
     def process(micro: DataFrame, epoch: int) -> None:
-        Warehouse(micro.sparkSession, warehouse.root).load(micro, orders_mode=orders_mode)
+        lines = take_new_deliveries(micro, warehouse.path("_stream_registry"), epoch)
+        replace_partitions(lines.withColumn("epoch", F.lit(epoch).cast("long")), taken, STREAM_LINES, ["batch_id", "epoch"])
+        stored = read_table(micro.sparkSession, taken, STREAM_LINES)
+        touched = stored.where(F.col("epoch") == epoch).select("batch_id").distinct()
+        whole = stored.join(touched, "batch_id", "left_semi").drop("epoch")
+        Warehouse(micro.sparkSession, warehouse.root).load(whole, orders_mode=orders_mode, again=True)
 
     stream = line_stream(spark, source, max_files_per_trigger)
     return run_stream(stream, process, checkpoint, available_now)

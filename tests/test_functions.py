@@ -2,10 +2,13 @@
 
 import datetime
 import hashlib
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from sales_mart.functions.keys import time_key
+from sales_mart.sources.report_sink import write_report
 from sales_mart.functions import (
     decode_windows_1252,
     format_money,
@@ -131,3 +134,24 @@ def test_decode_windows_1252(spark):
     df = spark.createDataFrame([(bytearray(raw),)], "b binary")
     got = df.select(decode_windows_1252(F.col("b"))).first()[0]
     assert got == raw.decode("cp1252", errors="replace")
+
+
+def test_time_keys_do_not_depend_on_the_session_zone(spark):
+    minutes = "select explode(array(timestamp_ntz'2010-03-14 02:30:00', timestamp_ntz'2010-03-14 03:30:00')) as t"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    keys = spark.sql(minutes).select(time_key(F.col("t"))).collect()
+    try:
+        # Clocks skip this hour in New York.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert spark.sql(minutes).select(time_key(F.col("t"))).collect() == keys
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert keys[0] != keys[1]
+
+
+def test_report_file_has_its_name_and_replaces_the_last_one(spark, scratch):
+    for count in (3, 2):
+        write_report(spark.range(count), f"{scratch}/sales.csv", ["id"])
+    assert [name for name in os.listdir(scratch) if not name.startswith(".")] == ["sales.csv"]
+    with open(f"{scratch}/sales.csv", encoding="utf-8") as file:
+        assert file.read() == "id\n0\n1\n"

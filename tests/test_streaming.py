@@ -43,7 +43,9 @@ def _deliveries(tables_dir):
     for k in range(0, len(distinct), size):
         lo, hi = distinct[k], distinct[min(k + size, len(distinct)) - 1]
         mask = pc.and_(pc.greater_equal(table.column("landed_at"), lo), pc.less_equal(table.column("landed_at"), hi))
-        groups.append(table.filter(mask))
+        group = table.filter(mask)
+        # Each group lands as two files, so that deliveries are split over files.
+        groups += [group.slice(0, len(group) // 2), group.slice(len(group) // 2)]
     return groups
 
 
