@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart.operators.validation import validate, valid_typed
-from sales_mart.plans.star import build_star
+from sales_mart.plans.star import build_star, product_members
 from sales_mart.schemas import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, INVOICE_FILES
 from sales_mart.sources.lines import delivered_lines, read_invoice_lines
-from sales_mart.session import work_root
-from sales_mart.sources.tables import conform, spread_scan
+from sales_mart.session import run_dir, work_root
+from sales_mart.sources.tables import conform, overwrite_table, read_table
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,7 +15,9 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(conform(spark.read.parquet(f"{tables_dir}/invoice_files.parquet"), INVOICE_FILES))
+    """Uploaded files, spread over the cores: each row is a whole file to parse."""
+    uploads = conform(spark.read.parquet(f"{tables_dir}/invoice_files.parquet"), INVOICE_FILES)
+    return uploads.repartition(spark.sparkContext.defaultParallelism, "batch_id")
 
 
 def stored_dims(spark: SparkSession, tables_dir: str) -> dict:
@@ -36,12 +38,25 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_typed(validated_delivered(spark, tables_dir))
 
 
-def star(spark: SparkSession, tables_dir: str) -> dict:
-    """The star schema of all delivered lines built into an empty warehouse (lazy).
+def staged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``staged``, validated once and kept in the shared checkpoint folder for plans that read it repeatedly."""
+    work_root(spark)
+    return staged(spark, tables_dir).checkpoint()
+
+
+def staged_with_products(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Staged lines and their product members.
 
-    The staged lines feed every dimension and both facts, so they are
-    validated once and checkpointed to the shared checkpoint folder rather
-    than re-derived from the raw lines by each table of the star.
+    The members are written first, so that Spark knows their size when it
+    plans the join: it broadcasts them if they are small, and the lines of a
+    frequent stock code stay where they are.
     """
-    work_root(spark)
-    return build_star(staged(spark, tables_dir).checkpoint(eager=True))
+    rows = staged_once(spark, tables_dir)
+    path = f"{run_dir(spark, 'product_members')}/dim_product"
+    overwrite_table(product_members(rows), path, DIM_PRODUCT)
+    return rows, read_table(spark, path, DIM_PRODUCT)
+
+
+def star(spark: SparkSession, tables_dir: str) -> dict:
+    """The star schema of all delivered lines as built into an empty warehouse (lazy)."""
+    return build_star(*staged_with_products(spark, tables_dir))

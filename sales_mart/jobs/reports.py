@@ -90,6 +90,12 @@ def report_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.report_head(rp.reports(inputs.star(spark, tables_dir), YEAR, THROUGH_MONTH, TOP_N))
 
 
+def order_value_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basket size next to monthly revenue: orders and their mean value per month."""
+    star = inputs.star(spark, tables_dir)
+    return rp.order_value_by_month(star["fact_order"], star["dim_date"])
+
+
 def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = inputs.star(spark, tables_dir)
     return rp.revenue_by_country(star["fact_order_item"], star["dim_location"])
@@ -243,6 +249,19 @@ FROM ({_MONTHLY_REVENUE}) QUALIFY position <= 5
 """
 )
 
+ORDER_VALUE_BY_MONTH_SQL = with_warehouse(
+    """
+SELECT year, month, orders,
+       CAST(CAST(sign(total) * ((2 * abs(total) + 100 * orders) // (200 * orders)) AS DECIMAL(30,0))
+            * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(38,2)) AS mean_order_value,
+       printf('%04d-%02d', year, month) AS year_month
+FROM (
+  SELECT d.year, d.month, count(*) AS orders, CAST(sum(o.total_amount) * 10000 AS HUGEINT) AS total
+  FROM fact_order o JOIN dim_date d ON o.min_date_sk = d.date_sk GROUP BY d.year, d.month
+)
+"""
+)
+
 REVENUE_BY_COUNTRY_SQL = with_warehouse(
     """
 SELECT l.country, CAST(ROUND(sum(f.amount), 2) AS DECIMAL(38,2)) AS revenue, count(*) AS lines,

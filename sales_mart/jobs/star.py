@@ -53,7 +53,7 @@ def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_order_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the line fact."""
-    fact = inputs.star(spark, tables_dir)["fact_order_item"]
+    fact = builders.fact_lines(builders.attach_products(*inputs.staged_with_products(spark, tables_dir)))
     return _written(spark, "fact_order_item", fact, FACT_ORDER_ITEM)
 
 
@@ -64,21 +64,20 @@ def fact_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with their product key; lines of unknown codes drop."""
-    staged = inputs.staged(spark, tables_dir)
-    joined = builders.attach_products(staged, builders.product_members(staged))
+    joined = builders.attach_products(*inputs.staged_with_products(spark, tables_dir))
     return joined.select("invoice_number", "stock_code", "product_sk", "quantity", "price", "full_date")
 
 
 def lookup_computed_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with the date key of their parsed minute."""
-    staged = inputs.staged(spark, tables_dir)
+    staged = inputs.staged_once(spark, tables_dir)
     dates = builders.date_members(staged).select("full_date", "date_sk")
     return staged.join(dates, "full_date").select("invoice_number", "invoice_date", "full_date", "date_sk")
 
 
 def lookup_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines with customer and location keys; no line drops."""
-    staged = inputs.staged(spark, tables_dir)
+    staged = inputs.staged_once(spark, tables_dir)
     keyed = builders.with_member_key(staged, "customer_id", "customer_sk", builders.customer_members(staged))
     keyed = builders.with_member_key(keyed, "country", "location_sk", builders.location_members(staged))
     return keyed.select("invoice_number", "customer_id", "customer_sk", "country", "location_sk")
@@ -135,8 +134,7 @@ def anti_join_after_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid lines whose stock code never has a description, so no product row."""
-    staged = inputs.staged(spark, tables_dir)
-    dropped = builders.unmatched(staged, builders.product_members(staged))
+    dropped = builders.unmatched(*inputs.staged_with_products(spark, tables_dir))
     return dropped.select("invoice_number", "stock_code", "quantity", "price", "full_date", "customer_id", "batch_id")
 
 

@@ -5,15 +5,16 @@ the aggregate, so dimension joins see one row per key rather than one per
 line or order.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.functions.dates import year_month_label
 from sales_mart.functions.money import round_money
 from sales_mart.operators.ranking import top_k, top_n_per_group
-from sales_mart.schemas import TOTAL
+from sales_mart.schemas import MONEY, TOTAL
 
-# Sort order of each exported report.
 # Sort order of each report: (column, descending) pairs.
 REPORT_SORT = {
     "top_customers": [("total_spent", True), ("customer_id", False)],
@@ -101,6 +102,29 @@ def monthly_revenue(fact_order: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+def order_value_by_month(fact_order: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders and their mean value per month of each order's first minute.
+
+    The mean is rounded once, half away from zero, from the exact total: it is
+    worked out in whole cents, as decimal division would round before.
+    """
+    per_minute = fact_order.groupBy("min_date_sk").agg(
+        F.sum("total_amount").alias("total"), F.count(F.lit(1)).alias("orders")
+    )
+    dated = per_minute.join(dim_date.select(F.col("date_sk").alias("min_date_sk"), "year", "month"), "min_date_sk")
+    months = dated.groupBy("year", "month").agg(
+        F.sum("total").cast(TOTAL).alias("total"), F.sum("orders").cast("long").alias("orders")
+    )
+    cents = F.expr("if(total < 0, -1, 1) * ((200 * abs(total) + orders) div (2 * orders))").cast("decimal(36,0)")
+    return months.select(
+        "year",
+        "month",
+        "orders",
+        (cents * F.lit(Decimal("0.01"))).cast(MONEY).alias("mean_order_value"),
+        year_month_label(F.col("year"), F.col("month")).alias("year_month"),
+    )
+
+
 def revenue_by_country(fact_order_item: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Net revenue, lines and distinct customers per country (null country kept)."""
     per_pair = fact_order_item.groupBy("location_sk", "customer_sk").agg(

@@ -88,19 +88,16 @@ def with_member_key(lines: DataFrame, natural: str, sk: str, stored: DataFrame =
     return looked.withColumn(sk, F.coalesce(F.col("_stored_sk"), computed)).drop("_stored_sk")
 
 
-def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFrame = None) -> DataFrame:
-    """Line fact rows from staged lines that already carry their product_sk.
+def priced_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFrame = None, *extra) -> DataFrame:
+    """Line fact rows without a key of their own, from staged lines that already carry their product_sk.
 
-    Identical lines stay separate rows; each gets a key hashed from its batch,
-    its typed fields and its copy number, so the key is unique and identical
-    on every rerun. The minute (full_date) is kept for the order roll-up.
+    Enough for every report: no line is grouped or shuffled. The minute
+    (full_date) is kept for the order roll-up.
     """
-    numbered = with_copy_numbers(lines, LINE_IDENTITY + ["product_sk"], "copy_no")
-    keyed = with_member_key(numbered, "customer_id", "customer_sk", customers)
+    keyed = with_member_key(lines, "customer_id", "customer_sk", customers)
     keyed = with_member_key(keyed, "country", "location_sk", locations)
-    identity = [F.col(c).cast("string") for c in LINE_IDENTITY]
     return keyed.select(
-        surrogate_key(*identity, F.col("copy_no").cast("string")).alias("fact_order_item_sk"),
+        *extra,
         "invoice_number",
         "product_sk",
         "customer_sk",
@@ -115,6 +112,18 @@ def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFra
     )
 
 
+def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFrame = None) -> DataFrame:
+    """``priced_lines`` with the key that the stored line fact needs.
+
+    Identical lines stay separate rows; each gets a key hashed from its batch,
+    its typed fields and its copy number, so the key is unique and identical
+    on every rerun.
+    """
+    numbered = with_copy_numbers(lines, LINE_IDENTITY + ["product_sk"], "copy_no")
+    identity = [F.col(c).cast("string") for c in [*LINE_IDENTITY, "copy_no"]]
+    return priced_lines(numbered, customers, locations, surrogate_key(*identity).alias("fact_order_item_sk"))
+
+
 def attach_products(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Inner lookup of product_sk by exact stock code; unmatched lines drop."""
     keys = products.groupBy("stock_code").agg(F.min("product_sk").alias("product_sk"))
@@ -174,14 +183,13 @@ def first_batch_orders(run_fact: DataFrame) -> DataFrame:
     )
 
 
-def build_star(staged: DataFrame) -> dict:
-    """The whole star schema from staged lines into an empty warehouse, lazily.
+def build_star(staged: DataFrame, products: DataFrame) -> dict:
+    """The star schema of staged lines and their product members, lazily, for reports.
 
-    Returns the six tables (with the stored extra columns) plus
-    ``unmatched_lines``.
+    Returns the six tables (with the stored extra columns, and without the
+    line fact's own key, which no report reads).
     """
-    products = product_members(staged)
-    fact = fact_lines(attach_products(staged, products))
+    fact = priced_lines(attach_products(staged, products))
     return {
         "dim_customer": customer_members(staged),
         "dim_product": products,
@@ -189,5 +197,4 @@ def build_star(staged: DataFrame) -> dict:
         "dim_location": location_members(staged),
         "fact_order_item": fact,
         "fact_order": orders(fact),
-        "unmatched_lines": unmatched(staged, products),
     }

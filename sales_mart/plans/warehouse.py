@@ -25,7 +25,7 @@ from sales_mart.operators.members import new_members, null_safe_anti_join
 from sales_mart.operators.validation import validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.schemas import PUBLIC_COLUMNS, WAREHOUSE_TABLES
-from sales_mart.sources.lines import delivered_lines, first_deliveries
+from sales_mart.sources.lines import first_deliveries
 from sales_mart.sources.tables import (
     append_table,
     overwrite_table,
@@ -199,7 +199,7 @@ def full_etl(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     wh.seed()
     ingest(spark, lines, wh.path("order_items"), wh.path("defected_order_items"))
     staged = read_table(spark, wh.path("order_items"), ORDER_ITEMS)
-    batches = wh._stage_run(RUN_BATCHES, first_deliveries(delivered_lines(lines)))
+    batches = wh._stage_run(RUN_BATCHES, first_deliveries(lines))
     wh.apply(staged, batches, per_batch=False)
     counts = [
         read_table(spark, wh.path("order_items"), ORDER_ITEMS).select(F.lit("order_items").alias("table_name")),

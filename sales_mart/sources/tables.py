@@ -15,23 +15,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A file stored as one Parquet row group is read by a single task, and
-    every narrow step after it (validation, parsing) would run there too. Only
-    then are the rows spread over the cores, hashed on their position in the
-    scan: unlike a round-robin repartition this needs no sort to be
-    repeatable, and copies of one row do not land together. A scan that
-    already has enough splits is returned unchanged, with no shuffle added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        spread = df.withColumn("_scan_row", F.monotonically_increasing_id())
-        return spread.repartition(cores, "_scan_row").drop("_scan_row")
-    return df
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path`` with its declared schema; empty before the first write."""
     try:
