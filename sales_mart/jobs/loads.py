@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.jobs import inputs
+from sales_mart.jobs.files import checked_records, quarantine_records
 from sales_mart.jobs.warehouse_sql import with_stored_warehouse, with_warehouse
 from sales_mart.jobs.reports import THROUGH_MONTH, TOP_N, YEAR, export_reports
 from sales_mart.operators.audit import audit
 from sales_mart.plans import reports as rp
 from sales_mart.plans.warehouse import Warehouse
 from sales_mart.plans.warehouse import full_etl as run_full_etl
-from sales_mart.schemas import PUBLIC_COLUMNS
+from sales_mart.schemas import PUBLIC_COLUMNS, TEXT_FIELDS
 from sales_mart.session import run_dir
 
 # Rules of the constraint audit per table: not-null and unique columns.
@@ -104,6 +105,56 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named["top_products_by_month"]
 
 
+def load_files(wh: Warehouse, files: DataFrame) -> None:
+    """Load uploaded CSV files into a warehouse, each file as one batch, and publish the reports.
+
+    Defective records go to the quarantine instead. A failed load raises
+    before any report is written.
+    """
+    records = checked_records(files)
+    quarantine_records(records, wh.path("defected_order_items"))
+    # A malformed record has no field values, so the load leaves it out like any defective line.
+    wh.load(records.select(*TEXT_FIELDS, "batch_id", "landed_at"))
+    export_reports(wh.spark, rp.reports(wh.star(), YEAR, THROUGH_MONTH, TOP_N), wh.path("reports"))
+
+
+def csv_ingest_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every uploaded CSV file into the stored warehouse; return the order fact."""
+    wh = seeded_warehouse(spark, tables_dir, "csv_ingest_warehouse")
+    load_files(wh, inputs.files(spark, tables_dir))
+    return wh.public("fact_order")
+
+
+def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivered batch only if the stored dimensions keep their declared keys.
+
+    Nothing is written after a refusal. Returns, per warehouse table, whether
+    the load ran, the stored columns that break a rule, and the row count.
+    """
+    stored = inputs.stored_dims(spark, tables_dir)
+    tables = {"dim_customer": stored["customers"], "dim_product": stored["products"], "dim_location": stored["locations"]}
+    violations = audit(tables, {name: AUDIT_RULES[name] for name in tables}).where("violations > 0")
+    # At most one row per rule.
+    broken = {(row["table_name"], row["column_name"]) for row in violations.collect()}
+    if not broken:
+        wh = seeded_warehouse(spark, tables_dir, "guarded_load")
+        wh.load(inputs.lines(spark, tables_dir))
+        tables = {name: wh.public(name) for name in PUBLIC_COLUMNS}
+    rows = []
+    for name in PUBLIC_COLUMNS:
+        columns = F.array(*[F.lit(column) for table, column in sorted(broken) if table == name])
+        counted = tables.get(name, spark.range(0)).agg(F.count(F.lit(1)).alias("rows"))
+        rows.append(
+            counted.select(
+                F.lit(name).alias("table_name"),
+                F.lit(not broken).alias("loaded"),
+                columns.cast("array<string>").alias("broken_columns"),
+                "rows",
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)
+
+
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violation counts of key and not-null rules in a fresh warehouse and the stored dimensions."""
     root = f"{run_dir(spark, 'constraint_audit')}/warehouse"
@@ -188,3 +239,28 @@ CONSTRAINT_AUDIT_SQL = with_warehouse(
         {"fact_order_item": "(SELECT *, row_number() OVER () AS fact_order_item_sk FROM fact_order_item)"},
     )
 )
+
+_STORED_DIMENSIONS = {"dim_customer": "dw_customer", "dim_product": "dw_product", "dim_location": "dw_location"}
+
+GUARDED_LOAD_SQL = with_stored_warehouse(
+    f"""
+, broken AS (
+  SELECT DISTINCT table_name, column_name
+  FROM ({_audit_sql({name: AUDIT_RULES[name] for name in _STORED_DIMENSIONS}, _STORED_DIMENSIONS)})
+  WHERE violations > 0
+)
+SELECT table_name, NOT EXISTS (SELECT 1 FROM broken) AS loaded,
+       coalesce((SELECT list(column_name ORDER BY column_name) FROM broken b WHERE b.table_name = t.table_name),
+                CAST([] AS VARCHAR[])) AS broken_columns,
+       CASE WHEN EXISTS (SELECT 1 FROM broken) THEN stored ELSE loaded_rows END AS rows
+FROM (
+  SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dw_customer) AS stored,
+         (SELECT count(*) FROM inc_customer) AS loaded_rows
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dw_product), (SELECT count(*) FROM inc_product)
+  UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dw_location), (SELECT count(*) FROM inc_location)
+  UNION ALL SELECT 'dim_date', 0, (SELECT count(*) FROM inc_date)
+  UNION ALL SELECT 'fact_order_item', 0, (SELECT count(*) FROM inc_line)
+  UNION ALL SELECT 'fact_order', 0, (SELECT count(*) FROM inc_order)
+) t
+"""
+)

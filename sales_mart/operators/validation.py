@@ -128,8 +128,8 @@ def valid_typed(validated: DataFrame, *extra) -> DataFrame:
     )
 
 
-def defects_as_text(validated: DataFrame) -> DataFrame:
-    """Rejected lines with their raw delivered text and defect reasons.
+def defects_as_text(validated: DataFrame, *extra) -> DataFrame:
+    """Rejected lines with their raw delivered text and defect reasons, plus ``extra`` columns.
 
     Text stays exactly as delivered (tokens and spaces included); a field that
     was truly null stays null.
@@ -138,6 +138,7 @@ def defects_as_text(validated: DataFrame) -> DataFrame:
         *[F.col(f).cast("string").alias(f) for f in TEXT_FIELDS],
         "defect_reasons",
         "batch_id",
+        *extra,
     )
 
 

@@ -69,6 +69,9 @@ DEFECTED_ORDER_ITEMS = _struct(
     ("batch_id", LongType()),
 )
 
+# Rejected records of uploaded files also keep the record as it stood in the file.
+DEFECTED_RECORDS = _struct(*[(f.name, f.dataType) for f in DEFECTED_ORDER_ITEMS.fields], ("record", StringType()))
+
 DIM_CUSTOMER = _struct(("customer_sk", StringType()), ("customer_id", StringType()))
 
 DIM_PRODUCT = _struct(
