@@ -72,9 +72,5 @@ def parse_invoice_time(text: Column) -> Column:
     else. Impossible dates or times give null; the wall-clock value is kept
     whatever the session time zone.
     """
-
-    def part(i):
-        return F.regexp_extract(text, _INVOICE_TIME, i).cast("int")
-
-    stamp = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
-    return F.when(text.rlike(_INVOICE_TIME), stamp)
+    year_first = F.regexp_replace(text, _INVOICE_TIME, "$3-$1-$2 $4:$5:00")
+    return F.when(text.rlike(_INVOICE_TIME), year_first.try_cast("timestamp_ntz"))

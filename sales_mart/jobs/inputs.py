@@ -39,9 +39,13 @@ def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``staged``, validated once and kept in the shared checkpoint folder for plans that read it repeatedly."""
+    """``staged`` for plans that read it repeatedly: validated once and kept in the shared checkpoint folder.
+
+    The lines are kept before the invalid ones are left out, since Spark
+    would work out a line's values a second time to filter by them.
+    """
     work_root(spark)
-    return staged(spark, tables_dir).checkpoint()
+    return valid_typed(validated_delivered(spark, tables_dir).checkpoint())
 
 
 def staged_with_products(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
