@@ -6,6 +6,7 @@ whose free room it fills best, found in a segment tree indexed by free room.
 """
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from struct import pack
@@ -25,10 +26,15 @@ END_ID = 1
 GROUP_WINDOWS = 512
 # Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+# ASCII marks that tokenizers keep apart from a letter or digit before them; an apostrophe may join both.
+MARKS = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, one distinct word at a time."""
+    """Encodes texts one distinct word at a time.
+
+    The tokenizer must drop white space and keep marks apart from the letters before them.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -36,14 +42,28 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> set[str]:
+        """Remember the ids of new words, and of their parts before and after the first closing mark."""
+        cuts = {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            # In lower case a letter can end in an accent of its own, which marks may join.
+            apart = stem[-1:].lower().isalnum()
+            cuts[word] = (stem, word[len(stem) :]) if apart else (word, "")
+        parts = {part for cut in cuts.values() for part in cut}.difference(self.known)
+        new = list(parts)
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = encoding.ids
+            self.known[part] = pack(f"<{len(ids)}I", *ids)
+        for word, (stem, marks) in cuts.items():
+            self.known[word] = self.known[stem] + self.known[marks]
+        return parts | words
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = list(set(words).difference(self.known))
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = encoding.ids
-                self.known[word] = pack(f"<{len(ids)}I", *ids)
+            new = self._learn(set(words).difference(self.known))
             yield b"".join(map(self.known.__getitem__, words))
             # Frequent words come early and stay; later ones make room again.
             if len(self.known) > REMEMBERED_WORDS:
@@ -133,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, e
 
     Adds ``sequence_id`` (the window) and ``offset`` (the piece's place there,
     gapless from 0) to the columns of ``cut_documents``. The tokenizer must
-    drop white space. A null or empty text is the end token alone; repeated
+    suit ``WordEncoder``. A null or empty text is the end token alone; repeated
     rows are packed each on their own; other columns are left out.
     """
     work_root(docs.sparkSession)

@@ -110,6 +110,13 @@ def test_windows_hold_every_token_once(documents, texts, no_documents):
     assert packing.pack_documents(no_documents, vocabulary).count() == 0
 
 
+def test_words_are_encoded_as_in_their_text():
+    encoder = packing.WordEncoder(_tokenizer("word_bpe_49k.json").decode())
+    texts = ["", "Heat, heat$$$ (heat); it's 'll,'s,.", "\u0130$ \u00df. e\u0301, \u00bd! \u4e8c- a\u00a0,b", "heat$$$ <|endoftext|>.\n\n"]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_takes_the_tightest_window():
     windows, offsets = packing.best_fit_decreasing([3, 6, 4, 7, 1], 10)
     assert list(windows) == [0, 1, 1, 0, 2] and list(offsets) == [7, 0, 6, 0, 0]
