@@ -152,6 +152,7 @@ class Encoding:
         # States are only ever added, so looking for garbage among them often is in vain.
         gc.set_threshold(100_000, 50, 50)
         self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.decimal = {rank: str(rank) for rank in self.transducer.bytes_of}
         self.split = regex.compile(pattern).findall
         self.known = Pieces(self.transducer)
 
@@ -179,7 +180,7 @@ def encode_documents(docs: DataFrame, rank_lines: bytes, pattern: str) -> DataFr
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. A null
     text counts as empty and has no ids.
     """
-    return _map_texts(docs, rank_lines, pattern, "ids array<int>, decoded string", lambda ids, text: (ids, text))
+    return _map_texts(docs, rank_lines, pattern, "ids array<int>, decoded string", lambda _, ids, text: (ids, text))
 
 
 def fingerprint_documents(docs: DataFrame, rank_lines: bytes, pattern: str) -> DataFrame:
@@ -190,8 +191,8 @@ def fingerprint_documents(docs: DataFrame, rank_lines: bytes, pattern: str) -> D
     treated as in ``encode_documents``.
     """
 
-    def digest(ids: list[int], text: str):
-        listed = ",".join(map(str, ids))
+    def digest(encoding: Encoding, ids: list[int], text: str):
+        listed = ",".join(map(encoding.decimal.__getitem__, ids))
         return (
             len(ids),
             hashlib.sha256(listed.encode()).hexdigest(),
@@ -213,7 +214,7 @@ def _map_texts(docs: DataFrame, rank_lines: bytes, pattern: str, fields: str, re
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoding.encode(text)
-                rows.append((doc_id, *result(ids, "".join(encoding.decode(ids)))))
+                rows.append((doc_id, *result(encoding, ids, "".join(encoding.decode(ids)))))
             yield pd.DataFrame(rows, columns=names)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
