@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sales_mart.llm.byte_bpe import fingerprint_documents
 from sales_mart.llm.jaccard_join import near_duplicates
 from sales_mart.llm.language_id import identify_languages, labelled_samples
-from sales_mart.llm.ngram_lm import score_texts
+from sales_mart.llm.ngram_lm import score_corpus
 from sales_mart.llm.packing import pack_documents
 from sales_mart.llm.personal_data import BASE_KINDS, find_personal_data
 from sales_mart.llm.quality_rules import judge_documents
@@ -133,5 +133,5 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probabilities of every document under a model of the corpus; a tenth of it is never learned from."""
     docs = _documents(spark, tables_dir)
-    scored = score_texts(docs, docs.where(~_held_out("doc_id", 10)))
+    scored = score_corpus(docs, ~_held_out("doc_id", 10))
     return scored.withColumn("held_out", _held_out("doc_id", 10))

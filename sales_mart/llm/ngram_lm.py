@@ -1,35 +1,41 @@
 """Train an n-gram language model on a corpus and score texts with it.
 
-Words are counted over all training texts. N-grams with a fixed share of all
-tokens go into a compact trie that every Python worker maps into memory; the
-share bounds their number whatever the corpus' size. The counts of all other
-words stay distributed and are joined to the texts that use them.
+The model holds every n-gram of the training texts, however rare, so it grows
+with them. It never lies in one place: n-grams are spread by a hash over parts,
+and the task of each part counts its n-grams over the whole corpus and answers
+the chunks of texts that use them. Each chunk then scores its texts from the
+counts of their own n-grams.
+
+What travels are sorted arrays of hashes and counts, one per chunk and part, in
+which each chunk names an n-gram once.
 """
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from sales_mart.llm.ngram_trie import Level, map_levels, pack_levels
-from sales_mart.llm.workers import per_worker
-from sales_mart.session import work_root
+from xxhash import xxh3_64_intdigest
 
 ORDER = 3
-# A word with this share of all tokens, of which there can be a million at most, is known to every worker.
-WORD_SHARE = 1e-6
-# An n-gram with this share of all tokens, 100,000 per order at most, is part of the trie.
-NGRAM_SHARE = 1e-5
-# Taken from the count of each n-gram in favour of shorter contexts.
-DISCOUNT = 0.5
+# How many observations the estimate from a shorter context counts for.
+PRIOR = 2.0
 # The token that ends a text; words are never empty.
 END = b""
 TEXTS_AT_ONCE = 500
+# A chunk is closed once it has this many tokens; a part serves about this many characters of text.
+CHUNK_TOKENS, PART_CHARS = 1_000_000, 5_000_000
+REMEMBERED_WORDS = 1_000_000
+# Of 10 billion n-grams, one in 7 million shares its hash with another.
+KEY_BITS = 56
+MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+ROWS = "chunk long, part long, data binary, counts binary"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -37,70 +43,6 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-@dataclass
-class Totals:
-    """What is known of all training tokens: their number, the distinct ones, and those seen once and twice."""
-
-    tokens: int
-    distinct: int
-    once: int
-    twice: int
-
-    @property
-    def discount(self) -> float:
-        return self.once / (self.once + 2 * self.twice) if self.once else DISCOUNT
-
-    def base(self, count):
-        """The probability of a word under additive smoothing."""
-        return (count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1))
-
-    def smoothed(self, count):
-        """The probability of a word under absolute discounting; unseen words share one further place."""
-        if not self.tokens:
-            return count * 0 + 1.0
-        unseen = self.discount * self.distinct / self.tokens / (self.distinct + 1)
-        larger = F.greatest if isinstance(count, Column) else np.maximum
-        zero = F.lit(0.0) if isinstance(count, Column) else 0.0
-        return larger(count - self.discount, zero) / self.tokens + unseen
-
-
-class Model:
-    """Frequent words with their counts, and the trie of n-grams over the most frequent of them."""
-
-    def __init__(self, source: dict):
-        self.totals = Totals(*source["totals"])
-        self.counts = np.frombuffer(source["counts"], np.int64)
-        self.ids = dict(zip(source["words"].split(b" "), range(len(self.counts))))
-        self.in_ngrams: int = source["in_ngrams"]
-        self.levels: list[Level] = map_levels(source["levels"])
-        known = np.maximum(self.counts, 1)
-        self.log_base = np.log10(self.totals.base(known))
-        self.log_smoothed = np.log10(self.totals.smoothed(known))
-
-    def places(self, ids: np.ndarray) -> list[np.ndarray]:
-        """For every order, the place in its level of the n-gram that ends at each token, or -1."""
-        places = [np.where(ids < self.in_ngrams, ids, -1)]
-        for level in self.levels:
-            places.append(level.find(self.context(places[-1], ids), places[0]))
-        return places
-
-    def context(self, places: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The n-gram before each token; a text's first token has none."""
-        before = np.append(-1, places[:-1])
-        before[np.append(True, ids[:-1] == self.ids[END])] = -1
-        return before
-
-    def log_p(self, ids: np.ndarray) -> np.ndarray:
-        """Log probabilities of tokens after those before them; for words not known here, only the context's part."""
-        places = self.places(ids)
-        log_p = np.where(ids >= 0, self.log_smoothed[ids], 0.0)
-        for level, shorter, longer in zip(self.levels, places, places[1:]):
-            log_p = np.where(
-                longer >= 0, level.log_p(longer), log_p + level.log_rest(self.context(shorter, ids))
-            )
-        return log_p
-
-
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), TEXTS_AT_ONCE):
@@ -124,72 +66,165 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_ngrams(texts: DataFrame, source: dict) -> DataFrame:
-    """Counts of the n-grams one longer than the model's longest, both of whose shorter parts it holds."""
-    get_model = per_worker(texts.sparkSession, source, Model)
+class WordHashes(dict):
+    """The hash of each word, kept for the words that come early."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = xxh3_64_intdigest(word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = value
+        return value
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = get_model()
-        for batch in _texts(batches):
-            words = list(chain.from_iterable(map(tokens, batch["text"])))
-            ids = np.fromiter(map(model.ids.get, words, repeat(-1)), np.int64, len(words))
-            ends = model.places(ids)[-1]
-            context = model.context(ends, ids)
-            whole = (context >= 0) & (ends >= 0)
-            codes, counts = np.unique((context[whole] << 32) | ids[whole], return_counts=True)
-            yield pd.DataFrame({"code": codes, "count": counts})
-
-    counted = texts.select("text").mapInPandas(count, "code long, count long")
-    return counted.groupBy("code").agg(F.sum("count").alias("count"))
-
-
-def train(texts: DataFrame, counts: DataFrame, order: int = ORDER) -> dict:
-    """What a ``Model`` of order 1 to 3 is made from, learned from all ``texts`` and the counts of their words."""
-    seen = counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)),
-        F.count(F.lit(1)),
-        F.count_if(F.col("count") == 1),
-        F.count_if(F.col("count") == 2),
-    ).first()
-    totals = Totals(*seen)
-    # At most 1 / WORD_SHARE rows.
-    frequent = counts.where(F.col("count") >= WORD_SHARE * totals.tokens).toPandas() if totals.tokens else None
-    words = [] if frequent is None else list(zip(frequent["count"], map(bytes, frequent["word"])))
-    words = sorted((w for w in words if w[1] != END), key=lambda w: (-w[0], w[1]))
-    # The end token is known even if it is rare or there is no text.
-    ends = counts.where(F.col("word") == F.lit(END)).first()
-    words.insert(0, (ends["count"] if ends else 0, END))
-    held = np.array([count for count, _ in words], np.int64)
-    source = {
-        "totals": astuple(totals),
-        "words": b" ".join(word for _, word in words),
-        "counts": held.tobytes(),
-        "in_ngrams": max(1, int((held >= NGRAM_SHARE * totals.tokens).sum())),
-        "levels": pack_levels([]),
-    }
-    parts: list[dict] = []
-    above, log_p = held[: source["in_ngrams"]], np.log10(totals.smoothed(np.maximum(held, 1)))
-    last_words = np.arange(source["in_ngrams"])
-    for _ in range(2, order + 1):
-        # At most 1 / NGRAM_SHARE rows.
-        rows = _count_ngrams(texts, source).where(F.col("count") >= NGRAM_SHARE * totals.tokens).toPandas()
-        rows = rows.sort_values("code")
-        code, count = rows["code"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
-        context, word = code >> 32, code & 0xFFFFFFFF
-        kept = (count - DISCOUNT) / above[context]
-        rest = 1 - np.bincount(context, kept, minlength=len(above))
-        if not parts:
-            lower = 10 ** log_p[word]
-        else:
-            # The same n-gram without its first word.
-            level = map_levels(source["levels"])[-1]
-            places = level.find(last_words[context], word)
-            lower = 10 ** np.where(places >= 0, level.log_p(places), -9.0)
-        new_log_p = np.log10(kept + rest[context] * lower)
-        parts.append(Level.parts(len(above), context, word, new_log_p, np.log10(np.maximum(rest, 1e-9))))
-        source["levels"] = pack_levels(parts)
-        above, last_words = count, word
-    return source
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all lowest bytes first."""
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    size = int.from_bytes(data[:8], "little")
+    planes = pa.Codec("zstd").decompress(data[8:], size, asbytes=True) if size else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def ngram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
+    """For every length up to ``order``, a hash of the n-gram that ends at each token.
+
+    ``words`` has the hashes of all texts' tokens, ``starts`` the place of each
+    text's first. The hash is 0 where a text has too few tokens before.
+    """
+    keys = np.zeros((order, len(words)), np.uint64)
+    keys[0] = words
+    for shorter, longer in zip(keys, keys[1:]):
+        mixed = (shorter[:-1] ^ (shorter[:-1] >> np.uint64(29))) * MIXERS[0] + words[1:]
+        longer[1:] = np.where(shorter[:-1] == 0, 0, (mixed ^ (mixed >> np.uint64(32))) * MIXERS[1])
+        longer[starts] = 0
+    return keys >> np.uint64(64 - KEY_BITS)
+
+
+class Counts:
+    """How often each of a chunk's n-grams occurs in the training texts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.order = len(keys)
+        self.whole = keys != 0
+        self.counts = counts[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+
+    def log_p(self, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log probabilities of all tokens, as single words and after those before them.
+
+        Single words are smoothed by adding 0.1 to each count. A longer context
+        takes the estimate of the one a word shorter as its prior.
+        """
+        base = p = (self.counts[0] + 0.1) / (tokens + 0.1 * (distinct + 1))
+        for n in range(1, self.order):
+            context = np.append(0, self.counts[n - 1][:-1])
+            p = np.where(self.whole[n], (self.counts[n] + PRIOR * p) / (context + PRIOR), p)
+        return np.log10(base), np.log10(p)
+
+
+def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
+    """The texts in chunks: a row of each chunk's hashed words, and one per part with the n-grams it is asked for."""
+    edges = np.array([(part << KEY_BITS) // parts for part in range(1, parts)], np.uint64)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
+        texts, words, held = [], [], 0
+        for batch in chain(_texts(batches), [None]):
+            if batch is not None:
+                found = list(map(tokens, batch["text"]))
+                texts.append(batch[["doc_id", "learned", "scored"]].assign(size=list(map(len, found))))
+                held += int(texts[-1]["size"].sum())
+                words.append(np.fromiter(map(hashes.__getitem__, chain.from_iterable(found)), np.uint64))
+            if held and (batch is None or held >= CHUNK_TOKENS):
+                yield rows_of(number, pd.concat(texts), np.concatenate(words))
+                texts, words, held, number = [], [], 0, number + 1
+
+    def rows_of(chunk: int, texts: pd.DataFrame, words: np.ndarray) -> pd.DataFrame:
+        sizes = texts["size"].to_numpy()
+        keys = ngram_keys(words, np.cumsum(sizes) - sizes, order)
+        # Sorted with the mark of training texts as the lowest bit.
+        marked = np.sort(((keys << np.uint64(1)) | np.repeat(texts["learned"].to_numpy(np.uint64), sizes)).ravel())
+        sorted_keys = marked >> np.uint64(1)
+        first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1]))
+        counts, asked = np.add.reduceat(marked & np.uint64(1), first), sorted_keys[first]
+        bounds = [0, *np.searchsorted(asked, edges).tolist(), len(asked)]
+        out = [
+            (chunk, part, pack(np.diff(asked[start:end], prepend=np.uint64(0))), pack(counts[start:end]))
+            for part, (start, end) in enumerate(zip(bounds, bounds[1:]))
+            if start < end
+        ]
+        if texts["scored"].any():
+            distinct, places = np.unique(words, return_inverse=True)
+            scored = texts["scored"].to_numpy(bool)
+            own = (texts["doc_id"].tolist(), scored, sizes, distinct, pack(places))
+            out.append((chunk, -1 - chunk, pickle.dumps(own), None))
+        return pd.DataFrame(out, columns=["chunk", "part", "data", "counts"])
+
+    return rows.mapInPandas(split, ROWS)
+
+
+def _answer(asked: pd.DataFrame) -> pd.DataFrame:
+    """Count a part's n-grams over all chunks, and tell each chunk the counts of those it has."""
+    if asked["part"].iloc[0] < 0:
+        return asked
+    keys = [np.cumsum(unpack(data), dtype=np.uint64) for data in asked["data"]]
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, np.concatenate([unpack(data) for data in asked["counts"]])).astype(np.uint64)
+    answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
+    return asked.assign(data=None, counts=[pack(answer) for answer in answers])
+
+
+def _score(rows: DataFrame, order: int) -> DataFrame:
+    """Score the texts marked ``scored`` with a model of those marked ``learned``.
+
+    ``rows`` has ``doc_id``, ``text`` and the two marks.
+    """
+    id_type = rows.schema["doc_id"].dataType
+    rows = rows.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "learned", "scored")
+    seen = count_words(rows.where("learned")).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
+    n_tokens, n_distinct = seen
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    # Enough to spread over all tasks evenly.
+    parts = max(chars // PART_CHARS + 1, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def score(answers: pd.DataFrame) -> pd.DataFrame:
+        answers = answers.sort_values("part")
+        own = answers[answers["part"] < 0]
+        if own.empty:
+            return pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        ids, scored, sizes, distinct, places = pickle.loads(own["data"].iloc[0])
+        starts = np.cumsum(sizes) - sizes
+        keys = ngram_keys(distinct[unpack(places)], starts, order)
+        counts = Counts(keys, np.concatenate([unpack(data) for data in answers["counts"].iloc[1:]]).astype(np.int64))
+        base, log_p = counts.log_p(n_tokens, n_distinct)
+        return pd.DataFrame(
+            {
+                "doc_id": ids,
+                "n_tokens": sizes,
+                "n_known": np.add.reduceat((counts.counts[0] > 0).astype(np.int64), starts),
+                "base_score": np.add.reduceat(base, starts),
+                "score": np.add.reduceat(log_p, starts),
+            }
+        )[scored]
+
+    return (
+        _chunks(rows, parts, order)
+        .groupBy("part")
+        .applyInPandas(_answer, ROWS)
+        .groupBy("chunk")
+        .applyInPandas(score, "doc_id string, n_tokens long, n_known long, base_score double, score double")
+        .select(
+            F.col("doc_id").cast(id_type),
+            "n_tokens",
+            "n_known",
+            F.lit(n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
+        )
+    )
 
 
 def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> DataFrame:
@@ -202,71 +237,17 @@ def score_texts(docs: DataFrame, training: DataFrame, order: int = ORDER) -> Dat
     A null text counts as empty: its end token alone. Repeated rows get equal
     scores.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    texts = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    counts = count_words(texts).checkpoint()
-    source = train(texts, counts, order)
-    totals = Totals(*source["totals"])
-    get_model = per_worker(spark, source, Model)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = get_model()
-        for batch in _texts(batches):
-            split = list(map(tokens, batch["text"]))
-            words = list(chain.from_iterable(split))
-            ids = np.fromiter(map(model.ids.get, words, repeat(-1)), np.int64, len(words))
-            sizes = np.fromiter(map(len, split), np.int64, len(split))
-            starts = np.cumsum(sizes) - sizes
-            known = ids >= 0
-            documents = batch[["doc_id", "text_key"]].assign(
-                # Spreads these rows over the join; no word contains a space.
-                word=[b" %d" % i for i in range(len(batch))],
-                copies=1,
-                n_tokens=sizes,
-                n_known=np.add.reduceat((known & (model.counts[ids] > 0)).astype(np.int64), starts),
-                base_score=np.add.reduceat(np.where(known, model.log_base[ids], 0.0), starts),
-                score=np.add.reduceat(model.log_p(ids), starts),
-            )
-            yield documents
-            rare = np.flatnonzero(~known)
-            owner = np.searchsorted(starts, rare, side="right") - 1
-            yield batch[["doc_id", "text_key"]].iloc[owner].assign(
-                word=[words[i] for i in rare], copies=0, n_tokens=0, n_known=0, base_score=0.0, score=0.0
-            )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = (
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-        .mapInPandas(
-            score,
-            f"doc_id {id_type}, text_key long, word binary, copies int, n_tokens long, n_known long, "
-            "base_score double, score double",
-        )
-    )
-    rare_counts = counts.where(F.col("count") < WORD_SHARE * totals.tokens)
-    count = F.coalesce("count", F.lit(0))
-    is_word = F.col("copies") == 0
-    summed = (
-        parts.join(rare_counts, "word", "left")
-        .groupBy("doc_id", "text_key")
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(is_word & (count > 0), 1).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + F.when(is_word, F.log10(totals.base(count))).otherwise(0.0)).alias(
-                "base_score"
-            ),
-            F.sum(F.col("score") + F.when(is_word, F.log10(totals.smoothed(count))).otherwise(0.0)).alias("score"),
-        )
-    )
-    # Repeated rows were summed up together: share the sums out again.
-    return summed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
-        "doc_id",
-        (F.col("n_tokens") / F.col("copies")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("copies")).cast("long").alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") / F.col("copies")).alias("base_score"),
-        (F.col("score") / F.col("copies")).alias("score"),
+    scored = docs.select("doc_id", "text", F.lit(False).alias("learned"), F.lit(True).alias("scored"))
+    learned = training.select(
+        F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"),
+        "text",
+        F.lit(True).alias("learned"),
+        F.lit(False).alias("scored"),
     )
+    return _score(scored.union(learned), order)
+
+
+def score_corpus(docs: DataFrame, learned: Column, order: int = ORDER) -> DataFrame:
+    """As ``score_texts``, with the rows of ``docs`` that meet a condition as training texts; reads them once."""
+    marks = F.coalesce(learned, F.lit(False)).alias("learned"), F.lit(True).alias("scored")
+    return _score(docs.select("doc_id", "text", *marks), order)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from sales_mart.llm import byte_bpe, jobs, packing
 from sales_mart.llm.jaccard_join import first_of_each_group, near_duplicates
 from sales_mart.llm.language_id import count_phrases, identify_languages, suffix_automaton
-from sales_mart.llm.ngram_lm import score_texts
+from sales_mart.llm.ngram_lm import score_corpus, score_texts
 from sales_mart.llm.ngram_trie import Level, map_levels, pack_levels
 from sales_mart.llm.personal_data import find_personal_data, mask
 from sales_mart.llm.quality_rules import judge_documents
@@ -178,6 +178,34 @@ def test_language_model_scores(documents, texts, no_documents):
     assert score_texts(no_documents, no_documents).count() == 0
 
 
+def test_language_model_holds_rare_ngrams_of_a_large_corpus(spark):
+    pick = np.random.default_rng(3)
+    # Made-up words; one pair among 400,000 tokens occurs in its order twice, its words also apart.
+    noise = [" ".join(f"w{k}" for k in pick.integers(0, 2000, 4000)) for _ in range(100)]
+    texts = [*noise, "left right", "left right", "left", "right", "right left"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    learned = F.col("doc_id") < 104
+    rows = {r["doc_id"]: r for r in score_corpus(table, learned).collect()}
+    assert rows[100]["score"] > rows[104]["score"] + 2 and rows[100]["base_score"] == pytest.approx(rows[104]["base_score"])
+    # The same from two tables, and as stated plainly.
+    apart = {r["doc_id"]: r["score"] for r in score_texts(table, table.where(learned)).collect()}
+    assert apart == pytest.approx({i: r["score"] for i, r in rows.items()})
+    counts, total = Counter(), 0
+    for text in texts[:104]:
+        words = [*text.split(), ""]
+        total += len(words)
+        counts.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    distinct = sum(len(gram) == 1 for gram in counts)
+    for doc_id in (0, 100, 104):
+        words, expected = [*texts[doc_id].split(), ""], 0.0
+        for i in range(len(words)):
+            p = (counts[(words[i],)] + 0.1) / (total + 0.1 * (distinct + 1))
+            for n in range(1, min(i, 2) + 1):
+                p = (counts[tuple(words[i - n : i + 1])] + 2 * p) / (counts[tuple(words[i - n : i])] + 2)
+            expected += np.log10(p)
+        assert rows[doc_id]["score"] == pytest.approx(expected)
+
+
 def test_trie_finds_its_ngrams_and_no_others():
     pick = np.random.default_rng(5)
     held = np.unique(pick.integers(0, 200, (3000, 2)), axis=0)
