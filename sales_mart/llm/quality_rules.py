@@ -1,7 +1,7 @@
 """Judge documents by the lines they share with others of their host.
 
-Lines are normalised and hashed, the documents that hold each line are counted
-per host, lines above the limits are taken out, and documents that keep too
+Lines are normalised and hashed, the different documents that hold each line are
+counted per host, lines above the limits are taken out, and documents that keep too
 little of their text are rejected. Simple measures of each text reject the
 plainly broken ones first.
 """
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.llm.texts import WORD_GAP, bind, words
+from sales_mart.session import work_root
 
 WINDOW = 8
-# A line is common once this many documents of its host hold it, and this share of them.
+# A line is common once this many different documents of its host hold it, and this share of them.
 MIN_DOCUMENTS = 10
 MIN_SHARE = 0.001
 # Share of a document's words that must remain when common lines are gone.
@@ -88,18 +89,53 @@ def hashed_lines(text: Column) -> Column:
 
 
 def common_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
-    """The lines (``host``, ``line``) that too many documents of one host hold.
+    """The lines that too many different documents of one host hold: rows ``row_key``, ``common``.
 
-    ``rows`` has ``host`` and ``lines``, the hashed lines of a document.
+    ``rows`` has ``row_key``, ``host``, ``text_key`` and ``lines``, the hashed
+    lines of a document. Copies of a text count once. So do near copies:
+    documents that consist mostly of lines held by many count once for all that
+    have the same rarest of these lines.
     """
-    held = rows.select("host", F.explode(F.array_distinct("lines.hash")).alias("line")).where("line is not null")
-    counted = held.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("all_documents"))
+    work_root(rows.sparkSession)
+    own = F.filter(F.array_distinct("lines"), lambda line: line["hash"].isNotNull())
+    lines = rows.select("row_key", "host", "text_key", own.alias("own"))
+    counted = (
+        lines.select("host", F.explode("own.hash").alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("documents"))
+        .where(F.col("documents") >= min_documents)
+    )
+    hosts = rows.groupBy(F.col("host").alias("_host")).agg(F.count_distinct("text_key").alias("texts"))
+    often = counted.join(hosts, F.expr("host <=> _host")).where(F.col("documents") >= min_share * F.col("texts"))
+    often = often.select("_host", F.col("line").alias("_line"), "documents", "texts")
+    all_words = F.reduce("own", F.lit(0), lambda total, line: total + line["words"])
+    held = (
+        lines.select("row_key", "host", "text_key", all_words.alias("all_words"), F.explode("own").alias("line"))
+        .join(often, F.expr("host <=> _host and line.hash = _line"))
+        .groupBy("row_key")
+        .agg(
+            *[F.first(name).alias(name) for name in ("host", "text_key", "all_words", "texts")],
+            F.collect_set(F.struct("documents", "_line", "line.words")).alias("often"),
+        )
+        .checkpoint()
+    )
+    other_words = F.reduce("often", F.col("all_words"), lambda rest, line: rest - line["words"])
+    same = F.when(other_words >= MIN_KEPT * F.col("all_words"), F.col("text_key")).otherwise(
+        F.array_min("often")["_line"]
+    )
+    common = (
+        held.select("host", "texts", same.alias("same"), F.explode("often._line").alias("line"))
+        .distinct()
+        .groupBy("host", "line")
+        .agg(F.count(F.lit(1)).alias("different"), F.first("texts").alias("texts"))
+        .where((F.col("different") >= min_documents) & (F.col("different") >= min_share * F.col("texts")))
+        .select(F.col("host").alias("_host"), F.col("line").alias("_line"))
+    )
     return (
-        counted.where(F.col("documents") >= min_documents)
-        .join(hosts.withColumnRenamed("host", "_host"), F.expr("host <=> _host"))
-        .where(F.col("documents") >= min_share * F.col("all_documents"))
-        .select("host", "line")
+        held.select("row_key", "host", F.explode("often._line").alias("line"))
+        .join(common, F.expr("host <=> _host and line = _line"))
+        .groupBy("row_key")
+        .agg(F.collect_set("line").alias("common"))
     )
 
 
@@ -109,8 +145,8 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -
     One row per input row: the input's columns inside the struct ``doc``,
     ``measures``, ``base_failed``, ``cleaned`` (the text without common lines)
     and ``kept``. A null text has no words and is rejected; rows without a host
-    count as one host; repeated rows count as documents of their own and all
-    get the same verdict.
+    count as one host; copies of a text count as one document, and repeated
+    rows all get the same verdict.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
@@ -119,14 +155,9 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -
         F.col(text).alias("text"),
         hashed_lines(body).alias("lines"),
         F.xxhash64(F.struct("*")).alias("row_key"),
+        F.xxhash64(body).alias("text_key"),
     )
-    held = rows.select("row_key", "host", F.explode(F.array_distinct("lines.hash")).alias("line"))
-    found = common_lines(rows).withColumnsRenamed({"host": "_host", "line": "_line"})
-    shared = (
-        held.join(found, F.expr("host <=> _host and line = _line"))
-        .groupBy("row_key")
-        .agg(F.collect_set("line").alias("common"))
-    )
+    shared = common_lines(rows)
     failed = (F.col("measures.n_words") < MIN_WORDS) | (
         F.col("measures.n_repeat_words") > MAX_REPEATED * F.col("measures.n_words")
     )
