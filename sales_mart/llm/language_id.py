@@ -102,7 +102,9 @@ class Parser:
 
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(lang for lang, text in samples.items() if text)
-        self.weights = [log2(len(samples[lang]) + 1) for lang in self.languages]
+        # With little labelled text most phrases are single letters: one costs no less than a letter of any language.
+        letter = log2(len(set().union(*samples.values())) + 1)
+        self.weights = [max(letter, log2(len(samples[lang]) + 1)) for lang in self.languages]
         self.phrases = WordPhrases([suffix_automaton(samples[lang]) for lang in self.languages])
 
     def predict(self, text: str) -> tuple[str, float]:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from sales_mart.llm import byte_bpe, jobs, packing
 from sales_mart.llm.jaccard_join import first_of_each_group, near_duplicates
-from sales_mart.llm.language_id import count_phrases, identify_languages, suffix_automaton
+from sales_mart.llm.language_id import count_phrases, identify_languages, labelled_samples, suffix_automaton
 from sales_mart.llm.ngram_lm import score_corpus, score_texts
 from sales_mart.llm.ngram_trie import Level, map_levels, pack_levels
 from sales_mart.llm.personal_data import find_personal_data, mask
@@ -150,6 +150,14 @@ def test_languages_are_told_from_text(documents, no_documents):
     assert identify_languages(no_documents, samples).count() == 0
 
 
+def test_a_language_with_one_short_text_does_not_win(spark, texts):
+    # The second language has one made-up document of two letters.
+    rows = [(1, texts[9], "aa"), (2, "ok", "xx"), (3, texts[1], None), (4, texts[2], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    told = {r["doc"]["doc_id"]: r["lang_pred"] for r in identify_languages(docs, labelled_samples(docs)).collect()}
+    assert told[1] == told[3] == told[4] == "aa"
+
+
 def test_near_duplicates_are_grouped(documents, no_documents):
     rows = {r["doc_id"]: r for r in near_duplicates(documents).collect()}
     assert rows[2]["class_id"] == rows[3]["class_id"] == rows[4]["class_id"] == 2
