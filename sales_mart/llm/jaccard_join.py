@@ -14,7 +14,7 @@ it has members.
 
 from collections.abc import Iterator
 from itertools import batched
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -189,17 +189,25 @@ def _shared_bits(lists: list[np.ndarray]) -> np.ndarray:
     return bits
 
 
-def _likely(sketches: np.ndarray, items: np.ndarray, i: int, similarity: float) -> np.ndarray:
-    """The members after ``i`` that look similar to it, by their sketches and sizes.
+def least_alike(similarity: float, recall: float = RECALL) -> int:
+    """How many of ``VALUES`` sketch bytes agree at least, but for half of the pairs that the recall lets go."""
+    missed, least = 0.0, 0
+    while least < VALUES:
+        missed += comb(VALUES, least) * similarity**least * (1 - similarity) ** (VALUES - least)
+        if missed > (1 - recall) / 2:
+            break
+        least += 1
+    return least
 
-    Estimates from 64 values lie within 0.2 of a similarity of 0.8 in all but one of 10,000 cases.
-    """
+
+def _likely(sketches: np.ndarray, items: np.ndarray, i: int, similarity: float, least: int) -> np.ndarray:
+    """The members after ``i`` that look similar to it, by their sketches and sizes."""
     near = np.minimum(items[i + 1 :], items[i]) >= similarity * np.maximum(items[i + 1 :], items[i])
-    alike = (sketches[i + 1 :] == sketches[i]).sum(axis=1) >= (similarity - 0.2) * VALUES
+    alike = (sketches[i + 1 :] == sketches[i]).sum(axis=1) >= least
     return np.flatnonzero(near & alike) + i + 1
 
 
-def link_bucket(sets: list[np.ndarray], paths: list[np.ndarray], bucket: int, similarity: float):
+def link_bucket(sets: list[np.ndarray], paths: list[np.ndarray], bucket: int, similarity: float, least: int):
     """Links within a bucket: each member's number of them, and the first member it is tied to.
 
     Pairs that already meet in a bucket with a smaller id are left to that bucket.
@@ -208,7 +216,7 @@ def link_bucket(sets: list[np.ndarray], paths: list[np.ndarray], bucket: int, si
     bits, met = _shared_bits(sets), _shared_bits([path[path < bucket] for path in paths])
     links, group = np.zeros(len(sets), np.int64), np.arange(len(sets))
     for i in range(len(sets) - 1):
-        later = _likely(sketches, items, i, similarity)
+        later = _likely(sketches, items, i, similarity, least)
         later = later[~(met[later] & met[i]).any(axis=1)]
         shared = np.bitwise_count(bits[later] & bits[i]).sum(axis=1, dtype=np.int64)
         linked = later[shared >= similarity * (items[later] + items[i] - shared)]
@@ -220,13 +228,16 @@ def link_bucket(sets: list[np.ndarray], paths: list[np.ndarray], bucket: int, si
     return links, group
 
 
-def similar_sets(sets: DataFrame, docs: DataFrame, similarity: float, runs: int, size: int = SHINGLE) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, docs: DataFrame, similarity: float, runs: int, least: int, size: int = SHINGLE
+) -> DataFrame:
     """Links between sets with at least the given Jaccard similarity, summed up by bucket.
 
     ``sets`` describes each distinct set once, with the document that
     represents it; ``docs`` has the texts. Rows ``set_id``, ``n_links`` and
     ``leader``: over all buckets the links of a set add up to their number, and
-    the pairs of ``set_id`` and ``leader`` connect what links connect.
+    the pairs of ``set_id`` and ``leader`` connect what links connect. Pairs
+    are compared where ``least`` bytes of their sketches agree.
     """
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in batched(_groups(batches), 1000):
@@ -236,7 +247,7 @@ def similar_sets(sets: DataFrame, docs: DataFrame, similarity: float, runs: int,
                 sketches = np.frombuffer(b"".join(group["sketch"]), np.uint8).reshape(len(ids), VALUES)
                 likely = np.zeros(len(ids), bool)
                 for i in range(len(ids) - 1):
-                    partners = _likely(sketches, items, i, similarity)
+                    partners = _likely(sketches, items, i, similarity, least)
                     likely[partners] = True
                     likely[i] |= len(partners) > 0
                 found += [(group["bucket"][0], set_id) for set_id in ids[likely]]
@@ -249,7 +260,7 @@ def similar_sets(sets: DataFrame, docs: DataFrame, similarity: float, runs: int,
         for group in _groups(batches):
             ids = group["set_id"]
             full = [shingler.shingles(text) for text in group["text"]]
-            links, leaders = link_bucket(full, list(group["paths"]), group["bucket"][0], similarity)
+            links, leaders = link_bucket(full, list(group["paths"]), group["bucket"][0], similarity, least)
             some = links > 0
             yield pd.DataFrame({"set_id": ids[some], "n_links": links[some], "leader": ids[leaders[some]]})
 
@@ -303,7 +314,8 @@ def near_duplicates(
     """
     work_root(docs.sparkSession)
     # One run finds a pair with the probability of its similarity, less what splits may lose.
-    runs = ceil(log(1 - recall) / log(1 - similarity * (1 - (1 - similarity) ** BRANCHES) ** 2))
+    # Half of the pairs that may be missed are left to the sketches.
+    runs = ceil(log((1 - recall) / 2) / log(1 - similarity * (1 - (1 - similarity) ** BRANCHES) ** 2))
     described = describe(docs, size).checkpoint()
     sets = (
         described.where("set_id is not null")
@@ -317,7 +329,7 @@ def near_duplicates(
         )
         .checkpoint()
     )
-    links = similar_sets(sets, docs, similarity, runs, size).checkpoint()
+    links = similar_sets(sets, docs, similarity, runs, least_alike(similarity, recall), size).checkpoint()
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_groups(links.select(F.col("set_id").alias("a"), F.col("leader").alias("b")))
     led = groups.join(sets.select(F.col("set_id").alias("member"), "first"), "member")

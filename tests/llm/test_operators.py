@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sales_mart.llm import byte_bpe, jobs, packing
-from sales_mart.llm.jaccard_join import first_of_each_group, near_duplicates
+from sales_mart.llm.jaccard_join import RECALL, VALUES, _likely, first_of_each_group, least_alike, near_duplicates
 from sales_mart.llm.language_id import count_phrases, identify_languages, labelled_samples, suffix_automaton
 from sales_mart.llm.ngram_lm import score_corpus, score_texts
 from sales_mart.llm.ngram_trie import Level, map_levels, pack_levels
@@ -169,6 +169,16 @@ def test_near_duplicates_are_grouped(documents, no_documents):
     assert near_duplicates(no_documents).count() == 0
 
 
+def test_sketches_let_similar_pairs_pass():
+    # One in 12,000 pairs with a similarity of 0.8 has just 38 equal bytes.
+    sketches = np.zeros((2, VALUES), np.uint8)
+    sketches[1, 38:] = 1
+    least = least_alike(0.8, RECALL)
+    assert _likely(sketches, np.array([100, 100]), 0, 0.8, least).tolist() == [1]
+    agreeing = np.random.default_rng(1).binomial(VALUES, 0.8, 3_000_000)
+    assert (agreeing < least).mean() < 1 - RECALL
+
+
 def test_language_model_scores(documents, texts, no_documents):
     training = documents.where("doc_id in (1, 2)")
     rows = score_texts(documents, training).collect()
