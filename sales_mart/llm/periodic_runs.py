@@ -13,6 +13,7 @@ them that occurs nowhere else.
 """
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,27 +126,51 @@ class WaveletTree:
         return value
 
 
-def _candidates(ranks: SuffixRanks, tree: WaveletTree, level: int) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def block_windows(level: int, min_length: int) -> list[tuple[int, int]]:
+    """Where blocks of 2^level words are looked for again: distances (first, end), at most a block's width apart.
+
+    A run with period ``q`` repeats at least ``q`` and ``min_length - q`` words.
+    It belongs to the widest blocks of which such a stretch always holds one.
+    """
+    width, windows = 1 << level, []
+    for period in range(1, max(4 * width, min_length)):
+        repeated = max(min_length - period, period)
+        if 2 * width - 1 <= repeated < 4 * width - 1:
+            if windows and windows[-1][1] == period and period - windows[-1][0] < width:
+                windows[-1] = (windows[-1][0], period + 1)
+            else:
+                windows.append((period, period + 1))
+    return windows
+
+
+def _candidates(ranks: SuffixRanks, tree: WaveletTree, level: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     """Blocks of 2^level words and the distances at which they occur again nearby."""
     width, count = 1 << level, len(ranks.suffixes)
+    windows = block_windows(level, min_length)
     blocks = np.arange(0, count, width)
     low = ranks.levels[level][blocks]
     again = ranks.sizes[level][low] > 1
-    blocks, low = np.repeat(blocks[again], 2), np.repeat(low[again], 2)
+    blocks, low = blocks[again], low[again]
+    if not windows or not len(blocks):
+        return blocks[:0], blocks[:0]
     high = low + ranks.sizes[level][low]
-    # Periods from 2 * width - 1 to 4 * width - 2, in two windows as long as the block.
-    near = blocks + 2 * width - 1 + width * (np.arange(len(blocks)) % 2)
-    before = tree.count_below(low, high, np.minimum(near, count))
-    members = tree.count_below(low, high, np.minimum(near + width, count)) - before
-    blocks, low, high, before, members = (x[members > 0] for x in (blocks, low, high, before, members))
+    below = {
+        distance: tree.count_below(low, high, np.minimum(blocks + distance, count))
+        for distance in sorted({distance for window in windows for distance in window})
+    }
+    before = np.concatenate([below[first] for first, _ in windows])
+    members = np.concatenate([below[end] for _, end in windows]) - before
+    found = members > 0
+    blocks, low, high = (np.tile(values, len(windows))[found] for values in (blocks, low, high))
+    before, members = before[found], members[found]
     first = tree.successor(low, high, before)
-    second = tree.successor(low, high, before + (members > 1))
-    step = second - first
+    step = tree.successor(low, high, before + (members > 1)) - first
     place = np.arange(members.sum()) - np.repeat(np.cumsum(members) - members, members)
     period = np.repeat(first - blocks, members) + place * np.repeat(step, members)
     blocks, step = np.repeat(blocks, members), np.repeat(step, members)
     # Where the block's own short period lasts up to its next place, the longer one is not the smallest.
-    shorter = step > 0
+    shorter = (step > 0) & (step < period)
     lasting = np.zeros(len(blocks), np.int64)
     lasting[shorter] = step[shorter] + ranks.common_after(blocks[shorter], blocks[shorter] + step[shorter])
     keep = lasting < period + width
@@ -162,7 +187,7 @@ def find_runs(words: np.ndarray, longest: int, min_length: int = MIN_LENGTH) ->
         ranks = SuffixRanks(words, longest)
         tree = WaveletTree(ranks.suffixes)
         for level in range(len(ranks.levels)):
-            blocks, period = _candidates(ranks, tree, level)
+            blocks, period = _candidates(ranks, tree, level, min_length)
             start = blocks - ranks.common_before(blocks, blocks + period)
             length = blocks + period + ranks.common_after(blocks, blocks + period) - start
             long = length >= np.maximum(min_length, 2 * period)
