@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.llm.byte_bpe import fingerprint_documents
+from sales_mart.llm.decontamination import find_contamination
 from sales_mart.llm.jaccard_join import near_duplicates
 from sales_mart.llm.language_id import identify_languages, labelled_samples
 from sales_mart.llm.ngram_lm import score_corpus
@@ -135,3 +136,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     scored = score_corpus(docs, ~_held_out("doc_id", 10))
     return scored.withColumn("held_out", _held_out("doc_id", 10))
+
+
+def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that belong to a passage of a benchmark item, and a digest of those items."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    found = find_contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    hit = F.reduce("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc.doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
