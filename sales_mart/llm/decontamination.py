@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,8 @@ WINDOW = 10
 GRAM = 5
 # The bit map of fingerprints takes 8 MB, however large the benchmark is.
 MAP_BITS = 26
-# Texts are hashed together up to about this many words.
-BATCH_WORDS = 1 << 18
+# Texts are hashed together up to about this size.
+BATCH_BYTES = 1 << 18
 # ASCII letters in lower case, digits and all other characters make up words; the rest of ASCII separates them.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256)
@@ -55,6 +54,31 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+class SplitTexts:
+    """Texts laid side by side, split into words."""
+
+    # A word's hash is a polynomial in its bytes, taken from running sums over all texts.
+    BASE = 0x9E3779B97F4A7C15
+    INVERSE = pow(BASE, -1, 1 << 64)
+
+    def __init__(self, texts: list[bytes]):
+        self.bytes = b" ".join([b"", *texts, b""]).translate(WORD_BYTES)
+        codes = np.frombuffer(self.bytes, np.uint8)
+        edges = np.flatnonzero(np.diff(codes != 32)) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+        # The number of the first word of every text, and of the word after the last.
+        self.first = np.searchsorted(self.starts, text_starts)
+        powers = np.full(len(codes), self.BASE, np.uint64)
+        sums = np.append(np.uint64(0), np.cumsum(np.cumprod(powers, out=powers) * codes))
+        powers = np.cumprod(np.full(len(codes), self.INVERSE, np.uint64), out=powers)
+        self.hashes = _mixed((sums[self.ends] - sums[self.starts]) * powers[self.starts])
+
+    def words(self, start: int, length: int) -> bytes:
+        """Some words in a row, joined by one space."""
+        return b" ".join(self.bytes[self.starts[start] : self.ends[start + length - 1]].split())
+
+
 class Fingerprinter:
     """Finds the windows of texts whose fingerprint is in a bit map."""
 
@@ -69,39 +93,46 @@ class Fingerprinter:
         bit = fingerprints & np.uint64((1 << MAP_BITS) - 1)
         return (self.known[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1) > 0
 
-    def windows(self, texts: list[list[bytes]]) -> Iterator[list[dict]]:
-        """Each split text's different windows that pass, with their places."""
-        listed = [word for words in texts for word in words]
+    def windows(self, texts: list[bytes]) -> tuple[list[int], list[list[dict]]]:
+        """How many words each text has, and its different windows that pass, with their places."""
+        split = SplitTexts(texts)
+        sizes, ends = np.diff(split.first), split.first[1:]
         found: list[dict] = [{} for _ in texts]
-        numbered = pa.array(listed, pa.binary()).dictionary_encode()
-        hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbered.dictionary.to_pylist()], np.uint64)
-        hashes = hashes[numbered.indices.to_numpy()]
-        sizes = np.array([len(words) for words in texts], np.int64)
-        ends = np.cumsum(sizes)
         text_of_word = np.repeat(np.arange(len(texts)), sizes)
         for length in self.lengths:
-            if length > len(listed):
+            if length > len(split.hashes):
                 continue
             gram = min(GRAM, length)
-            count = len(listed) - gram + 1
+            count = len(split.hashes) - gram + 1
             rolled = np.full(count, length, np.uint64)
             for k in range(gram):
-                rolled = _mixed(rolled + hashes[k : k + count])
+                rolled = _mixed(rolled + split.hashes[k : k + count])
             prints = _smallest(rolled, length - gram + 1)
-            inside = np.arange(len(prints)) + length <= ends[text_of_word[: len(prints)]]
+            places = np.flatnonzero(self._passes(prints))
+            places = places[places + length <= ends[text_of_word[places]]]
             if self.known is None and length < WINDOW:
-                inside &= sizes[text_of_word[: len(prints)]] == length
-            places = np.flatnonzero(inside & self._passes(prints))
+                places = places[sizes[text_of_word[places]] == length]
             for at, text, fingerprint in zip(
                 places.tolist(), text_of_word[places].tolist(), prints[places].view(np.int64).tolist()
             ):
-                words = b" ".join(listed[at : at + length])
+                words = split.words(at, length)
                 window = found[text].setdefault(
                     (length, words), {"fingerprint": fingerprint, "words": words.decode(), "length": length, "starts": []}
                 )
-                window["starts"].append(at - int(ends[text] - sizes[text]))
-        for windows in found:
-            yield list(windows.values())
+                window["starts"].append(at - int(split.first[text]))
+        return sizes.tolist(), [list(windows.values()) for windows in found]
+
+
+def _batches(texts: pa.Array) -> Iterator[list[bytes]]:
+    """Texts in groups of about ``BATCH_BYTES``."""
+    group, size = [], 0
+    for text in texts.cast(pa.binary()):
+        group.append(text.as_py() or b"")
+        size += len(group[-1])
+        if size >= BATCH_BYTES:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def _with_windows(texts: DataFrame, text: str, known: bytes | None, lengths: list[int]) -> DataFrame:
@@ -112,15 +143,11 @@ def _with_windows(texts: DataFrame, text: str, known: bytes | None, lengths: lis
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fingerprinter = get_fingerprinter()
         for batch in batches:
-            counts, found, group, size = [], [], [], 0
-            for text in batch.cast(pa.binary()):
-                group.append((text.as_py() or b"").translate(WORD_BYTES).split())
-                counts.append(len(group[-1]))
-                size += counts[-1]
-                if size >= BATCH_WORDS:
-                    found += fingerprinter.windows(group)
-                    group, size = [], 0
-            found += fingerprinter.windows(group)
+            counts, found = [], []
+            for group in _batches(batch):
+                more_counts, more_found = fingerprinter.windows(group)
+                counts += more_counts
+                found += more_found
             yield pa.StructArray.from_arrays(
                 [pa.array(counts, pa.int64()), pa.array(found, pa.list_(FOUND))], ["n_words", "found"]
             )
@@ -134,7 +161,7 @@ def _bit_map(windows: DataFrame) -> bytes:
     """A bit for every fingerprint, in at most 2^(MAP_BITS - 6) rows of 64."""
     bit = F.col("fingerprint").bitwiseAND((1 << MAP_BITS) - 1)
     rows = (
-        windows.select(F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, int(fingerprint & 63))").alias("bit"))
+        windows.select(F.shiftright(bit, 6).alias("at"), F.expr("shiftleft(1L, int(fingerprint & 63))").alias("bit"))
         .groupBy("at")
         .agg(F.bit_or("bit").alias("bits"))
         .toArrow()
