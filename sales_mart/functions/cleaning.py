@@ -34,6 +34,7 @@ NULL_TOKENS = [
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
 _INVOICE_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def null_token_to_null(col: Column) -> Column:
@@ -74,3 +75,8 @@ def parse_invoice_time(text: Column) -> Column:
     """
     year_first = F.regexp_replace(text, _INVOICE_TIME, "$3-$1-$2 $4:$5:00")
     return F.when(text.rlike(_INVOICE_TIME), year_first.try_cast("timestamp_ntz"))
+
+
+def parse_iso_time(text: Column) -> Column:
+    """Year-first time 'yyyy-MM-dd HH:mm:ss', written out in full, as a zone-less timestamp; else null."""
+    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))

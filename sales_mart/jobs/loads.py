@@ -11,10 +11,13 @@ from sales_mart.jobs.warehouse_sql import with_stored_warehouse, with_warehouse
 from sales_mart.jobs.reports import THROUGH_MONTH, TOP_N, YEAR, export_reports
 from sales_mart.operators.audit import audit
 from sales_mart.plans import reports as rp
+from sales_mart.plans.recovery import recover_quarantined, recovered_lines
+from sales_mart.plans.staging import ingest
 from sales_mart.plans.warehouse import Warehouse
 from sales_mart.plans.warehouse import full_etl as run_full_etl
-from sales_mart.schemas import PUBLIC_COLUMNS, TEXT_FIELDS
+from sales_mart.schemas import ORDER_ITEMS, PUBLIC_COLUMNS, TEXT_FIELDS
 from sales_mart.session import run_dir
+from sales_mart.sources.tables import read_table
 
 # Rules of the constraint audit per table: not-null and unique columns.
 AUDIT_RULES = {
@@ -65,14 +68,14 @@ def insert_only_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every batch, snapshot the tables, load every batch again and compare."""
+    """Load every batch, snapshot the tables, load every batch once more from its lines and compare."""
     wh = seeded_warehouse(spark, tables_dir, "replay_load")
     lines = inputs.lines(spark, tables_dir)
     wh.load(lines)
     snap = f"{wh.root}_first"
     for name in PUBLIC_COLUMNS:
         wh.public(name).write.mode("overwrite").parquet(f"{snap}/{name}")
-    wh.load(lines)
+    wh.load(lines, again=True)
     rows = []
     for name in PUBLIC_COLUMNS:
         first = spark.read.parquet(f"{snap}/{name}")
@@ -155,6 +158,20 @@ def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all deliveries, recover quarantined lines with a year-first time and build the warehouse over both.
+
+    Returns the recovered lines.
+    """
+    wh = Warehouse(spark, f"{run_dir(spark, 'quarantine_recovery')}/warehouse")
+    lines = inputs.lines(spark, tables_dir)
+    staging, quarantine = wh.path("order_items"), wh.path("defected_order_items")
+    ingest(spark, lines, staging, quarantine)
+    recover_quarantined(spark, staging, quarantine)
+    wh.build(read_table(spark, staging, ORDER_ITEMS), lines)
+    return recovered_lines(spark, staging).drop("id")
+
+
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violation counts of key and not-null rules in a fresh warehouse and the stored dimensions."""
     root = f"{run_dir(spark, 'constraint_audit')}/warehouse"
@@ -215,6 +232,18 @@ FROM (
 )
 
 
+QUARANTINE_RECOVERY_SQL = with_warehouse(
+    """
+SELECT invoice AS invoice_number, stock_code, description, quantity_value AS quantity,
+       raw_invoice_date AS invoice_date, TRY_CAST(raw_invoice_date AS TIMESTAMP) AS full_date, price_value AS price,
+       customer_id, country, batch_id
+FROM delivered
+WHERE defect_reasons = ['bad_date'] AND TRY_CAST(raw_invoice_date AS TIMESTAMP) IS NOT NULL
+  AND regexp_full_match(raw_invoice_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-9]{2}:[0-9]{2}')
+"""
+)
+
+
 def _audit_sql(rules: dict, sources: dict) -> str:
     parts = []
     for table, by_rule in rules.items():

@@ -4,24 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_per_key(df: DataFrame, key: str, value: str, time: Column, order_prefix=()) -> DataFrame:
     """For each ``key``, the ``value`` of its latest ``time``; ties to the smallest value.
 
-    Written as one aggregate over a struct (earliest prefix, latest time,
-    smallest value), so a key holding a large share of rows is combined
-    map-side instead of being sorted in one window partition. ``order_prefix``
-    columns, when given, are minimised first (used to pick the first batch).
-    Returns ``key``, ``value`` and the prefix columns.
+    ``order_prefix`` columns, when given, are minimised first (used to pick the
+    first batch). Rows are first combined to the latest time of each different
+    value, by hashing and before the shuffle; only these few rows per key are
+    then put in order. Returns ``key``, ``value`` and the prefix columns.
     """
-    prefix = [F.col(c).alias(f"p{i}") for i, c in enumerate(order_prefix)]
-    best = F.min(F.struct(*prefix, (-time).alias("t"), F.col(value).alias("v")))
-    out = df.groupBy(key).agg(best.alias("_best"))
-    return out.select(
-        key,
-        F.col("_best.v").alias(value),
-        *[F.col(f"_best.p{i}").alias(c) for i, c in enumerate(order_prefix)],
-    )
+    latest = df.groupBy(key, *order_prefix, value).agg(F.max(time).alias("_latest"))
+    best = top_n_per_group(latest, [key], [*order_prefix, F.desc("_latest"), value], 1, "_n")
+    return best.select(key, value, *order_prefix)
 
 
 def rank_within(df: DataFrame, partition, order, out: str = "rank") -> DataFrame:

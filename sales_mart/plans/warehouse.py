@@ -176,6 +176,11 @@ class Warehouse:
             WAREHOUSE_TABLES["loaded_batches"],
         )
 
+    def build(self, staged: DataFrame, lines: DataFrame) -> None:
+        """Build the whole star schema anew from the staged lines of all deliveries of ``lines``."""
+        self.seed()
+        self.apply(staged, self._stage_run(RUN_BATCHES, first_deliveries(lines)), per_batch=False)
+
     def load_all(self, lines: DataFrame, batches_per_run: int = None, **options) -> int:
         """Load runs of at most ``batches_per_run`` batches until none is left."""
         total = 0
@@ -196,11 +201,8 @@ def full_etl(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     from sales_mart.schemas import ORDER_ITEMS, DEFECTED_ORDER_ITEMS
 
     wh = Warehouse(spark, root)
-    wh.seed()
     ingest(spark, lines, wh.path("order_items"), wh.path("defected_order_items"))
-    staged = read_table(spark, wh.path("order_items"), ORDER_ITEMS)
-    batches = wh._stage_run(RUN_BATCHES, first_deliveries(lines))
-    wh.apply(staged, batches, per_batch=False)
+    wh.build(read_table(spark, wh.path("order_items"), ORDER_ITEMS), lines)
     counts = [
         read_table(spark, wh.path("order_items"), ORDER_ITEMS).select(F.lit("order_items").alias("table_name")),
         read_table(spark, wh.path("defected_order_items"), DEFECTED_ORDER_ITEMS).select(
