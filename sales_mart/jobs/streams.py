@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sales_mart.jobs.loads import seeded_warehouse
+from sales_mart.jobs import inputs
 from sales_mart.jobs.warehouse_sql import with_warehouse
 from sales_mart.session import run_dir
 from sales_mart.streaming import ingest, load, revenue
 
 
 def _source(tables_dir: str) -> str:
-    # A glob, so the file stream source accepts a single table file too.
-    return f"{tables_dir}/invoice_lines*.parquet"
+    # A pattern that only this table matches: the file stream source takes a single file by a pattern only.
+    return f"{tables_dir}/invoice_lines.parque[t]"
 
 
 def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream deliveries into the stored warehouse; return the order fact."""
-    wh = seeded_warehouse(spark, tables_dir, "streaming_load")
+    wh = load.StreamedWarehouse(spark, f"{run_dir(spark, 'streaming_load')}/warehouse")
+    wh.seed(**inputs.stored_dims(spark, tables_dir))
     load.load_stream(spark, _source(tables_dir), wh, f"{wh.root}_checkpoint")
     return wh.public("fact_order")
 

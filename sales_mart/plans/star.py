@@ -112,18 +112,21 @@ def priced_lines(lines: DataFrame, customers: DataFrame = None, locations: DataF
     )
 
 
-def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFrame = None) -> DataFrame:
-    """``priced_lines`` with the key that the stored line fact needs.
+def keyed_lines(numbered: DataFrame, customers: DataFrame = None, locations: DataFrame = None) -> DataFrame:
+    """``priced_lines`` with the key that the stored line fact needs, from lines with a ``copy_no``.
 
-    Identical lines stay separate rows; each gets a key hashed from its batch,
-    its typed fields and its copy number, so the key is unique and identical
-    on every rerun.
+    The key is hashed from the line's batch, typed fields and copy number, so
+    it is unique and the same on every rerun.
     """
-    numbered = with_copy_numbers(lines, LINE_IDENTITY + ["product_sk"], "copy_no")
     identity = [F.col(c).cast("string") for c in [*LINE_IDENTITY, "copy_no"]]
     return priced_lines(numbered, customers, locations, surrogate_key(*identity).alias("fact_order_item_sk"))
 
 
+def fact_lines(lines: DataFrame, customers: DataFrame = None, locations: DataFrame = None) -> DataFrame:
+    """The stored line fact of ``lines``; identical lines stay separate rows."""
+    return keyed_lines(with_copy_numbers(lines, LINE_IDENTITY + ["product_sk"], "copy_no"), customers, locations)
+
+
 def attach_products(staged: DataFrame, products: DataFrame) -> DataFrame:
     """Inner lookup of product_sk by exact stock code; unmatched lines drop."""
     keys = products.groupBy("stock_code").agg(F.min("product_sk").alias("product_sk"))
@@ -135,17 +138,11 @@ def unmatched(staged: DataFrame, products: DataFrame) -> DataFrame:
     return staged.join(products.select("stock_code"), "stock_code", "left_anti")
 
 
-def orders(fact: DataFrame) -> DataFrame:
-    """Roll line fact rows up to orders (invoice, customer, location).
-
-    Null keys form their own groups. First and last minutes are compared as
-    times; the date keys are those of these minutes. Hot orders are combined
-    map-side by the partial aggregate.
-    """
-    grouped = fact.groupBy(*ORDER_KEYS).agg(
-        F.min("full_date").alias("min_full_date"),
-        F.max("full_date").alias("max_full_date"),
-        F.sum("amount").cast(TOTAL).alias("total_amount"),
+def _order_rows(rows: DataFrame, first: str, last: str, amount: str) -> DataFrame:
+    grouped = rows.groupBy(*ORDER_KEYS).agg(
+        F.min(first).alias("min_full_date"),
+        F.max(last).alias("max_full_date"),
+        F.sum(amount).cast(TOTAL).alias("total_amount"),
     )
     return grouped.select(
         surrogate_key(*[F.col(k) for k in ORDER_KEYS]).alias("fact_order_sk"),
@@ -158,6 +155,21 @@ def orders(fact: DataFrame) -> DataFrame:
     )
 
 
+def orders(fact: DataFrame) -> DataFrame:
+    """Roll line fact rows up to orders (invoice, customer, location).
+
+    Null keys form their own groups. First and last minutes are compared as
+    times; the date keys are those of these minutes. Hot orders are combined
+    map-side by the partial aggregate.
+    """
+    return _order_rows(fact, "full_date", "full_date", "amount")
+
+
+def merge_orders(parts: DataFrame) -> DataFrame:
+    """Whole orders from rows of ``orders`` that each cover some of an order's lines."""
+    return _order_rows(parts, "min_full_date", "max_full_date", "total_amount")
+
+
 def first_batch_orders(run_fact: DataFrame) -> DataFrame:
     """Orders as they stand after the first batch (in landing order) that has them.
 
