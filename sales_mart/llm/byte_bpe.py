@@ -18,11 +18,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sales_mart.llm.workers import per_worker
+from sales_mart.llm.workers import per_worker, worth_remembering
 
-# States, and pieces of text, that a Python worker remembers.
+# States that a Python worker remembers.
 REMEMBERED_STATES = 400_000
-REMEMBERED_PIECES = 1_000_000
 
 
 class Transducer:
@@ -138,8 +137,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
         tokens = tuple(self.transducer.encode(piece.encode()))
-        # Frequent pieces come early.
-        if len(self) < REMEMBERED_PIECES:
+        if worth_remembering(piece, self):
             self[piece] = tokens
         return tokens
 
@@ -217,7 +215,7 @@ def _map_texts(docs: DataFrame, rank_lines: bytes, pattern: str, fields: str, re
                 rows.append((doc_id, *result(encoding, ids, "".join(encoding.decode(ids)))))
             yield pd.DataFrame(rows, columns=names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        encode, f"doc_id {id_type}, {fields}"
-    )
+    # Pandas would round large ids beside a null one, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    encoded = texts.mapInPandas(encode, f"doc_id string, {fields}")
+    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from sales_mart.llm.components import connected_groups
-from sales_mart.llm.workers import per_worker
+from sales_mart.llm.workers import per_worker, worth_remembering
 from sales_mart.session import work_root
 
 SIMILARITY = 0.8
@@ -35,7 +35,6 @@ BUCKET, BUCKET_ITEMS = 2000, 2_000_000
 SPLITS, BRANCHES = 4, 2
 # Min-hash values per set: all are used to estimate similarity, the first ones as tokens to split on.
 VALUES, TOKENS = 64, 24
-REMEMBERED_WORDS = 1_000_000
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, VALUES, dtype=np.uint64) * 2 + 1
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,8 +53,8 @@ class Shingler:
         for word in new:
             self.known[word] = xxh3_64_intdigest(word)
         hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in new:
+        for word in new:
+            if not worth_remembering(word, self.known):
                 del self.known[word]
         size = min(self.size, len(hashes))
         if not size:
@@ -102,12 +101,12 @@ def describe(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
                 ids = [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
                 yield out.assign(set_id=ids, tokens=tokens, sketch=sketches)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
-        rows,
-        f"doc_id {id_type}, text_key long, set_id binary, items int, tokens array<long>, sketch binary",
+    # Pandas would round large ids beside a null one, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    described = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        rows, "doc_id string, text_key long, set_id binary, items int, tokens array<long>, sketch binary"
     )
+    return described.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def _branch(pending: DataFrame) -> DataFrame:

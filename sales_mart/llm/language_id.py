@@ -7,6 +7,7 @@ normalised by the amount of its labelled text, wins.
 """
 
 import re
+import sys
 from collections.abc import Iterator
 from math import log2
 
@@ -14,15 +15,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sales_mart.llm.workers import per_worker
+from sales_mart.llm.workers import per_worker, worth_remembering
 
 UNKNOWN = "und"
-NO_LETTERS = re.compile(r"[\W\d_]+")
-# Labelled text per language: this many excerpts of at most this many characters.
-EXCERPTS = 60
-EXCERPT_CHARS = 500
-# Words whose phrases a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+# Word characters of regular expressions that are numbers, such as fractions and Roman numerals, but no digits.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+# Labelled text per language: whole texts of at most this many documents, until they have this many characters.
+SAMPLES = 60
+SAMPLE_CHARS = 30_000
+# The languages to tell apart: those with most labelled documents.
+LANGUAGES = 200
 
 
 def suffix_automaton(text: str) -> dict:
@@ -91,8 +94,7 @@ class WordPhrases(dict):
 
     def __missing__(self, word: str) -> int:
         packed = sum(count_phrases(word + " ", start) << 32 * i for i, start in enumerate(self.automata))
-        # Frequent words come early.
-        if len(self) < REMEMBERED_WORDS:
+        if worth_remembering(word, self):
             self[word] = packed
         return packed
 
@@ -121,33 +123,39 @@ class Parser:
         return costs[0][1], max(0.0, 1 - costs[0][0] / rival)
 
 
-def labelled_samples(labelled: DataFrame, excerpts: int = EXCERPTS, chars: int = EXCERPT_CHARS) -> dict[str, str]:
-    """Text of every language, from at most ``excerpts`` documents each, of ``chars`` characters at most.
+def labelled_samples(labelled: DataFrame, samples: int = SAMPLES, chars: int = SAMPLE_CHARS) -> dict[str, str]:
+    """Whole labelled texts of every language, from at most ``samples`` documents each.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``lang``. The documents are
-    picked by a hash of their id, so that a rerun learns the same.
+    ``labelled`` has ``doc_id``, ``text`` and ``lang``. The documents are picked
+    by a hash of their id and text, so that a rerun learns the same, until they
+    have ``chars`` characters; a longer text is only learned from where no
+    shorter one exists. Of more than ``LANGUAGES`` languages, those with most
+    documents count, ties to the first in the alphabet.
     """
-    excerpt = labelled.where("lang is not null and length(text) > 0").select(
-        "lang", F.xxhash64("doc_id").alias("pick"), F.left("text", F.lit(chars)).alias("excerpt")
+    texts = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", (F.length("text") > chars).alias("long"), F.xxhash64("doc_id", "text").alias("pick"), "text"
     )
-    order = Window.partitionBy("lang").orderBy("pick", "excerpt")
-    rows = excerpt.withColumn("place", F.row_number().over(order)).where(F.col("place") <= excerpts)
-    # Bounded by the number of languages.
-    samples: dict[str, str] = {}
-    for row in sorted(rows.collect(), key=lambda r: (r["lang"], r["place"])):
-        samples[row["lang"]] = samples.get(row["lang"], "") + letters_only(row["excerpt"]) + " "
-    return samples
+    main = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    order = Window.partitionBy("lang").orderBy("long", "pick", "text")
+    picked = texts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= samples)
+    before = F.coalesce(F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = picked.join(F.broadcast(main), "lang", "left_semi").withColumn("before", before)
+    learned: dict[str, str] = {}
+    for row in sorted(rows.where(F.col("before") < chars).collect(), key=lambda r: (r["lang"], r["place"])):
+        learned[row["lang"]] = learned.get(row["lang"], "") + letters_only(row["text"]) + " "
+    return learned
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
     """Predict every row's language: all columns of ``docs`` inside ``doc``, ``lang_pred`` and ``score``.
 
     Only the text is read. Null texts and texts without a letter are ``und``
-    with score 0, as is every text when there is no labelled sample.
+    with score 0, as is every text when there is no labelled sample. Between
+    languages that fit equally well the first in the alphabet wins, with score
+    0. Repeated rows get equal results.
     """
     get_parser = per_worker(docs.sparkSession, samples, Parser)
 
-    @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         parser = get_parser()
         for texts in batches:
@@ -155,7 +163,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
                 [parser.predict(text) for text in texts], columns=["lang_pred", "score"]
             )
 
-    predicted = docs.select(
-        F.struct("*").alias("doc"), predict(F.coalesce(text, F.lit(""))).alias("predicted")
-    )
+    # Otherwise Spark would work out every prediction a second time for a filter on it.
+    once = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
+    predicted = docs.select(F.struct("*").alias("doc"), once(F.coalesce(text, F.lit(""))).alias("predicted"))
     return predicted.select("doc", "predicted.*")

@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sales_mart.llm.workers import per_worker
+from sales_mart.llm.workers import per_worker, worth_remembering
 from sales_mart.session import work_root
 
 WINDOW = 2048
 END_ID = 1
 # Pieces are packed in groups of about this many windows, side by side.
 GROUP_WINDOWS = 512
-# Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
 # ASCII marks that tokenizers keep apart from a letter or digit before them; an apostrophe may join both.
 MARKS = string.punctuation.replace("'", "")
 
@@ -65,9 +63,8 @@ class WordEncoder:
             words = text.replace("\n", " ").split(" ")
             new = self._learn(set(words).difference(self.known))
             yield b"".join(map(self.known.__getitem__, words))
-            # Frequent words come early and stay; later ones make room again.
-            if len(self.known) > REMEMBERED_WORDS:
-                for word in new:
+            for word in new:
+                if not worth_remembering(word, self.known):
                     del self.known[word]
 
 
@@ -142,10 +139,10 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, en
                 ]
             yield pd.DataFrame(pieces, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long"
-    )
+    # Pandas would round large ids beside a null one, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    pieces = texts.mapInPandas(cut, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -165,15 +162,18 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW, e
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     groups = tokens // (window * GROUP_WINDOWS) + 1
 
+    id_type = pieces.schema["doc_id"].dataType
+
     def pack_group(group: pd.DataFrame) -> pd.DataFrame:
         windows, offsets = best_fit_decreasing(group["length"].to_numpy(), window)
         return group.assign(sequence_id=(group["part"].to_numpy() << 32) + windows, offset=offsets).drop(
             columns=["part", "piece"]
         )
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema if f.name != "piece")
+    fields = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return (
-        pieces.withColumn("part", F.pmod(F.xxhash64("piece"), F.lit(groups)))
+        pieces.withColumns({"part": F.pmod(F.xxhash64("piece"), F.lit(groups)), "doc_id": F.col("doc_id").cast("string")})
         .groupBy("part")
-        .applyInPandas(pack_group, f"{fields}, sequence_id long, offset long")
+        .applyInPandas(pack_group, fields)
+        .withColumn("doc_id", F.col("doc_id").cast(id_type))
     )

@@ -18,6 +18,8 @@ MIN_DOCUMENTS = 10
 MIN_SHARE = 0.001
 # Share of a document's words that must remain when common lines are gone.
 MIN_KEPT = 0.3
+# Near copies have at most this share of their words in lines of their own: what a similarity of 0.8 allows.
+MAX_OWN = 1 / 9
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
 
@@ -93,8 +95,8 @@ def common_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share:
 
     ``rows`` has ``row_key``, ``host``, ``text_key`` and ``lines``, the hashed
     lines of a document. Copies of a text count once. So do near copies:
-    documents that consist mostly of lines held by many count once for all that
-    have the same rarest of these lines.
+    documents that consist almost wholly of lines held by many count once for
+    all that have the same rarest of these lines.
     """
     work_root(rows.sparkSession)
     own = F.filter(F.array_distinct("lines"), lambda line: line["hash"].isNotNull())
@@ -120,7 +122,7 @@ def common_lines(rows: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share:
         .checkpoint()
     )
     other_words = F.reduce("often", F.col("all_words"), lambda rest, line: rest - line["words"])
-    same = F.when(other_words >= MIN_KEPT * F.col("all_words"), F.col("text_key")).otherwise(
+    same = F.when(other_words > MAX_OWN * F.col("all_words"), F.col("text_key")).otherwise(
         F.array_min("often")["_line"]
     )
     common = (
@@ -170,6 +172,8 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -
         lambda l: l["line"],
     )
     remaining = F.reduce(F.filter("lines", stays), F.lit(0), lambda total, line: total + line["words"])
+    # One comparison: Spark would measure each text a second time to filter by ``failed`` before the join.
+    needed = F.when(failed, float("inf")).otherwise(MIN_KEPT * F.col("measures.n_words"))
     return (
         rows.withColumn("measures", text_measures(F.coalesce("text", F.lit(""))))
         .join(shared, "row_key", "left")
@@ -181,6 +185,6 @@ def judge_documents(docs: DataFrame, host: str = "source", text: str = "text") -
             F.when(F.size("common") == 0, F.col("text"))
             .otherwise(F.array_join(kept_lines, "\n"))
             .alias("cleaned"),
-            (~failed & (remaining >= MIN_KEPT * F.col("measures.n_words"))).alias("kept"),
+            (remaining >= needed).alias("kept"),
         )
     )

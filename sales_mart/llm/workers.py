@@ -4,6 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# A worker remembers results for this many words, none longer than this.
+REMEMBERED, LONGEST = 1_000_000, 64
+
+
+def worth_remembering(word: str | bytes, known: dict) -> bool:
+    """Whether a worker keeps what it worked out for a word: frequent words are short and come early."""
+    return len(word) <= LONGEST and len(known) < REMEMBERED
+
 
 def per_worker(spark: SparkSession, source, build: Callable) -> Callable:
     """A function that returns ``build(source)``, built once in each Python worker.

@@ -245,3 +245,34 @@ def test_search_matches_all_products(spark):
         expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores, start=1)]
     assert got == expected
     assert top_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_null_one(spark):
+    ids = {None, 2**60 + 1}
+    docs = spark.createDataFrame([(i, f"a text of {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    packed = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json").decode())
+    encoded = byte_bpe.encode_documents(docs, _tokenizer("byte_bpe_multi_50k.tiktoken"), jobs.PIECES)
+    for result in (packed, encoded, near_duplicates(docs)):
+        assert {r["doc_id"] for r in result.collect()} == ids
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([("\u00bd = 10.0.0.1 \u00b2 \u2167",), ("ba ne li",)], "text string")
+    told = {r["doc"]["text"][:2]: r["lang_pred"] for r in identify_languages(docs, {"aa": "ba ne li ro "}).collect()}
+    assert told == {"\u00bd ": "und", "ba": "aa"}
+
+
+def test_samples_are_whole_texts_of_a_bounded_number_of_documents(spark):
+    rows = [(i, f"lang{i % 300}", "x" * 50 + " end") for i in range(900)] + [(i, "aa", "a" * 70 + " end") for i in range(9)]
+    rows.append((0, "bb", "b" * 500 + " end"))
+    rows += [(i, "bb", None) for i in range(9)] + [(i, "cc", "c" * 500 + " end") for i in range(4)]
+    samples = labelled_samples(spark.createDataFrame(rows, "doc_id long, lang string, text string"), samples=5, chars=100)
+    assert len(samples) == 200 and samples["aa"] == ("a" * 70 + " end ") * 2 and samples["cc"] == "c" * 500 + " end "
+
+
+def test_pages_that_are_mostly_menu_are_rejected(spark):
+    # Made-up pages of one host: 24 words of menu and 5 words of their own.
+    menu = "\n".join(" ".join(f"menu{chr(97 + i)}{chr(97 + k)}" for k in range(6)) for i in range(4))
+    rows = [(menu + "\n" + " ".join(f"own{chr(97 + i % 26)}{chr(97 + i // 26)}{k}x" for k in "abcde"), "host") for i in range(200)]
+    judged = judge_documents(spark.createDataFrame(rows, "text string, source string"))
+    assert judged.where("kept or cleaned like '%menu%'").count() == 0
