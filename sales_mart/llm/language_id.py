@@ -7,7 +7,6 @@ normalised by the amount of its labelled text, wins.
 """
 
 import re
-import sys
 from collections.abc import Iterator
 from math import log2
 
@@ -18,9 +17,8 @@ from pyspark.sql import functions as F
 from sales_mart.llm.workers import per_worker, worth_remembering
 
 UNKNOWN = "und"
-# Word characters of regular expressions that are numbers, such as fractions and Roman numerals, but no digits.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-NO_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+# Runs of letters; regular expressions also count numbers such as fractions and Roman numerals as letters.
+WORDS = re.compile(r"[^\W\d_]+")
 # Labelled text per language: whole texts of at most this many documents, until they have this many characters.
 SAMPLES = 60
 SAMPLE_CHARS = 30_000
@@ -77,9 +75,14 @@ def count_phrases(text: str, start: dict) -> int:
     return phrases + (state is not start)
 
 
+def letter_runs(word: str) -> list[str]:
+    """The parts of a word that are letters only."""
+    return [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
+
+
 def letters_only(text: str) -> str:
     """A text in lower case with one space for everything between letters."""
-    return NO_LETTERS.sub(" ", text.lower())
+    return " ".join(run for word in WORDS.findall(text.lower()) for run in letter_runs(word))
 
 
 class WordPhrases(dict):
@@ -93,7 +96,9 @@ class WordPhrases(dict):
         self.automata = automata
 
     def __missing__(self, word: str) -> int:
-        packed = sum(count_phrases(word + " ", start) << 32 * i for i, start in enumerate(self.automata))
+        packed = sum(
+            count_phrases(run + " ", start) << 32 * i for run in letter_runs(word) for i, start in enumerate(self.automata)
+        )
         if worth_remembering(word, self):
             self[word] = packed
         return packed
@@ -111,10 +116,10 @@ class Parser:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and how clearly it wins: 0 for a tie, nearing 1 the more phrases the next one needs."""
-        words = letters_only(text).split()
-        if not self.languages or not words:
+        # No phrases: no languages, or no letters.
+        packed = sum(map(self.phrases.__getitem__, WORDS.findall(text.lower())))
+        if not packed:
             return UNKNOWN, 0.0
-        packed = sum(map(self.phrases.__getitem__, words))
         costs = sorted(
             ((packed >> 32 * i & 0xFFFFFFFF) * weight, lang)
             for i, (lang, weight) in enumerate(zip(self.languages, self.weights))
