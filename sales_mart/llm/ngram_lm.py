@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from sales_mart.llm.workers import worth_remembering
+
 ORDER = 3
 # How many observations the estimate from a shorter context counts for.
 PRIOR = 2.0
@@ -31,9 +33,8 @@ END = b""
 TEXTS_AT_ONCE = 500
 # A chunk is closed once it has this many tokens; a part serves about this many characters of text.
 CHUNK_TOKENS, PART_CHARS = 1_000_000, 5_000_000
-REMEMBERED_WORDS = 1_000_000
-# Of 10 billion n-grams, one in 7 million shares its hash with another.
-KEY_BITS = 56
+# Of 10 billion n-grams, one in 28,000 shares its hash with another.
+KEY_BITS = 48
 MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 ROWS = "chunk long, part long, data binary, counts binary"
 
@@ -57,7 +58,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         for batch in _texts(batches):
             for text in batch["text"]:
                 counts.update(tokens(text))
-            if len(counts) > 400_000:
+            if len(counts) > 800_000:
                 yield pd.DataFrame(counts.items(), columns=["word", "count"])
                 counts.clear()
         yield pd.DataFrame(counts.items(), columns=["word", "count"])
@@ -71,7 +72,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxh3_64_intdigest(word)
-        if len(self) < REMEMBERED_WORDS:
+        if worth_remembering(word, self):
             self[word] = value
         return value
 
@@ -157,7 +158,10 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
             if start < end
         ]
         if texts["scored"].any():
-            distinct, places = np.unique(words, return_inverse=True)
+            distinct, places, uses = np.unique(words, return_inverse=True, return_counts=True)
+            # Frequent words first: most places are small numbers then.
+            order_of_use = np.argsort(-uses)
+            distinct, places = distinct[order_of_use], np.argsort(order_of_use)[places]
             scored = texts["scored"].to_numpy(bool)
             own = (texts["doc_id"].tolist(), scored, sizes, distinct, pack(places))
             out.append((chunk, -1 - chunk, pickle.dumps(own), None))
