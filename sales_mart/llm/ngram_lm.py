@@ -11,7 +11,6 @@ which each chunk names an n-gram once.
 """
 
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -32,7 +31,7 @@ PRIOR = 2.0
 END = b""
 TEXTS_AT_ONCE = 500
 # A chunk is closed once it has this many tokens; a part serves about this many characters of text.
-CHUNK_TOKENS, PART_CHARS = 1_000_000, 5_000_000
+CHUNK_TOKENS, PART_CHARS = 1_250_000, 5_000_000
 # Of 10 billion n-grams, one in 28,000 shares its hash with another.
 KEY_BITS = 48
 MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -50,28 +49,15 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[at : at + TEXTS_AT_ONCE]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word, and the end token, occurs: rows ``word``, ``count``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for batch in _texts(batches):
-            for text in batch["text"]:
-                counts.update(tokens(text))
-            if len(counts) > 800_000:
-                yield pd.DataFrame(counts.items(), columns=["word", "count"])
-                counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["word", "count"])
-
-    counted = texts.select("text").mapInPandas(count, "word binary, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+def word_hash(word: bytes) -> int:
+    return xxh3_64_intdigest(word) >> 64 - KEY_BITS
 
 
 class WordHashes(dict):
     """The hash of each word, kept for the words that come early."""
 
     def __missing__(self, word: bytes) -> int:
-        value = xxh3_64_intdigest(word)
+        value = word_hash(word)
         if worth_remembering(word, self):
             self[word] = value
         return value
@@ -90,6 +76,48 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
+def pack_sorted(numbers: np.ndarray) -> bytes:
+    """Sorted numbers as the compressed steps between them."""
+    return pack(np.diff(numbers, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data), dtype=np.uint64)
+
+
+def part_bounds(keys: np.ndarray, parts: int) -> list[int]:
+    """Where each part starts and ends in sorted hashes."""
+    edges = np.array([(part << KEY_BITS) // parts for part in range(1, parts)], np.uint64)
+    return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+
+
+def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
+    """How many tokens all texts have together, and how many different ones."""
+
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, n = set(), 0
+        for batch in chain(_texts(batches), [None]):
+            if batch is not None:
+                for text in batch["text"]:
+                    words = tokens(text)
+                    found.update(words)
+                    n += len(words)
+            if len(found) > 800_000 or batch is None:
+                keys = np.sort(np.fromiter(map(word_hash, found), np.uint64, len(found)))
+                bounds = part_bounds(keys, parts)
+                rows = [(p, 0, pack_sorted(keys[i:j])) for p, (i, j) in enumerate(zip(bounds, bounds[1:])) if i < j]
+                yield pd.DataFrame([(0, n, pack_sorted(keys[:0])), *rows], columns=["part", "tokens", "words"])
+                found, n = set(), 0
+
+    def distinct(part: pd.DataFrame) -> pd.DataFrame:
+        words = np.unique(np.concatenate([unpack_sorted(data) for data in part["words"]]))
+        return pd.DataFrame({"tokens": [part["tokens"].sum()], "distinct": [len(words)]})
+
+    collected = texts.select("text").mapInPandas(collect, "part long, tokens long, words binary")
+    counted = collected.groupBy("part").applyInPandas(distinct, "tokens long, distinct long")
+    return tuple(n or 0 for n in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
+
+
 def ngram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     """For every length up to ``order``, a hash of the n-gram that ends at each token.
 
@@ -102,7 +130,8 @@ def ngram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
         mixed = (shorter[:-1] ^ (shorter[:-1] >> np.uint64(29))) * MIXERS[0] + words[1:]
         longer[1:] = np.where(shorter[:-1] == 0, 0, (mixed ^ (mixed >> np.uint64(32))) * MIXERS[1])
         longer[starts] = 0
-    return keys >> np.uint64(64 - KEY_BITS)
+    keys[1:] >>= np.uint64(64 - KEY_BITS)
+    return keys
 
 
 class Counts:
@@ -128,7 +157,6 @@ class Counts:
 
 def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
     """The texts in chunks: a row of each chunk's hashed words, and one per part with the n-grams it is asked for."""
-    edges = np.array([(part << KEY_BITS) // parts for part in range(1, parts)], np.uint64)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
@@ -151,9 +179,9 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
         sorted_keys = marked >> np.uint64(1)
         first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1]))
         counts, asked = np.add.reduceat(marked & np.uint64(1), first), sorted_keys[first]
-        bounds = [0, *np.searchsorted(asked, edges).tolist(), len(asked)]
+        bounds = part_bounds(asked, parts)
         out = [
-            (chunk, part, pack(np.diff(asked[start:end], prepend=np.uint64(0))), pack(counts[start:end]))
+            (chunk, part, pack_sorted(asked[start:end]), pack(counts[start:end]))
             for part, (start, end) in enumerate(zip(bounds, bounds[1:]))
             if start < end
         ]
@@ -163,7 +191,7 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
             order_of_use = np.argsort(-uses)
             distinct, places = distinct[order_of_use], np.argsort(order_of_use)[places]
             scored = texts["scored"].to_numpy(bool)
-            own = (texts["doc_id"].tolist(), scored, sizes, distinct, pack(places))
+            own = (texts["doc_id"].tolist(), scored, sizes, pack(distinct), pack(places))
             out.append((chunk, -1 - chunk, pickle.dumps(own), None))
         return pd.DataFrame(out, columns=["chunk", "part", "data", "counts"])
 
@@ -174,7 +202,7 @@ def _answer(asked: pd.DataFrame) -> pd.DataFrame:
     """Count a part's n-grams over all chunks, and tell each chunk the counts of those it has."""
     if asked["part"].iloc[0] < 0:
         return asked
-    keys = [np.cumsum(unpack(data), dtype=np.uint64) for data in asked["data"]]
+    keys = [unpack_sorted(data) for data in asked["data"]]
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, np.concatenate([unpack(data) for data in asked["counts"]])).astype(np.uint64)
     answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
@@ -188,11 +216,10 @@ def _score(rows: DataFrame, order: int) -> DataFrame:
     """
     id_type = rows.schema["doc_id"].dataType
     rows = rows.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"), "learned", "scored")
-    seen = count_words(rows.where("learned")).agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    n_tokens, n_distinct = seen
     chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     # Enough to spread over all tasks evenly.
     parts = max(chars // PART_CHARS + 1, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tokens, n_distinct = count_words(rows.where("learned"), parts)
 
     def score(answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("part")
@@ -201,7 +228,7 @@ def _score(rows: DataFrame, order: int) -> DataFrame:
             return pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
         ids, scored, sizes, distinct, places = pickle.loads(own["data"].iloc[0])
         starts = np.cumsum(sizes) - sizes
-        keys = ngram_keys(distinct[unpack(places)], starts, order)
+        keys = ngram_keys(unpack(distinct)[unpack(places)], starts, order)
         counts = Counts(keys, np.concatenate([unpack(data) for data in answers["counts"].iloc[1:]]).astype(np.int64))
         base, log_p = counts.log_p(n_tokens, n_distinct)
         return pd.DataFrame(
