@@ -1,11 +1,14 @@
-"""Jobs on returns, baskets, customers and product texts of all delivered lines."""
+"""Jobs on returns, baskets, customers, products, prices and late files of all delivered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart.jobs import inputs
-from sales_mart.jobs.warehouse_sql import with_warehouse
+from sales_mart.jobs.warehouse_sql import WAREHOUSE_CTES, with_warehouse
 from sales_mart.plans import selling
 from sales_mart.plans.star import attach_products
+from sales_mart.plans.warehouse import Warehouse
+from sales_mart.session import run_dir
+from sales_mart.sources.lines import first_deliveries
 
 
 def return_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,6 +32,32 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selling.score_customers(star["fact_order"], star["dim_customer"])
 
 
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, invoices and customers per month and country with every subtotal, as the base of a pivot table."""
+    return selling.sales_cube(attach_products(*inputs.staged_with_products(spark, tables_dir)))
+
+
+def revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue grew as late files landed, to decide when a month can be closed."""
+    lines = attach_products(*inputs.staged_with_products(spark, tables_dir))
+    return selling.restated_revenue(lines, first_deliveries(inputs.lines(spark, tables_dir)))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales charged far from the product's usual price, with the amount at stake, to correct mistaken invoices."""
+    return selling.price_outliers(attach_products(*inputs.staged_with_products(spark, tables_dir)))
+
+
+def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse over lines that take a missing customer or country from their invoice; return its orders."""
+    staged = inputs.staged_once(spark, tables_dir)
+    for column in ("customer_id", "country"):
+        staged = selling.fill_from_invoice(staged, column)
+    wh = Warehouse(spark, f"{run_dir(spark, 'order_attribution')}/warehouse")
+    wh.build(staged, inputs.lines(spark, tables_dir))
+    return wh.public("fact_order")
+
+
 # What the jobs above return, stated in SQL over the same tables.
 
 RETURN_MATCHING_SQL = with_warehouse(
@@ -115,3 +144,70 @@ SELECT customer_id, recency_days, purchases, total_spent,
 FROM buyer
 """
 )
+
+SALES_CUBE_SQL = with_warehouse(
+    """
+SELECT CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS time_level,
+       year, month, CASE WHEN grouping(country) = 0 THEN 'country' ELSE 'all' END AS country_level, country,
+       CAST(ROUND(sum(amount), 2) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(DISTINCT invoice_number) AS invoices, count(DISTINCT customer_id) AS customers
+FROM (
+  SELECT *, CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month FROM fact_order_item
+)
+GROUP BY GROUPING SETS ((year, month, country), (year, country), (country), (year, month), (year), ())
+"""
+)
+
+REVENUE_RESTATEMENT_SQL = with_warehouse(
+    """
+, landed AS (
+  SELECT f.year_month AS sales_month, strftime(b.first_landed_at, '%Y-%m') AS landing_month,
+         count(*) AS lines, CAST(sum(f.amount) AS DECIMAL(38,4)) AS added
+  FROM fact_order_item f JOIN first_landing b ON f.batch_id = b.batch_id GROUP BY 1, 2
+)
+SELECT sales_month, landing_month, lines, added,
+       CAST((SELECT sum(added) FROM landed e WHERE e.sales_month = l.sales_month
+             AND e.landing_month <= l.landing_month) AS DECIMAL(38,4)) AS known,
+       CAST(coalesce((SELECT sum(added) FROM landed e WHERE e.sales_month = l.sales_month
+             AND e.landing_month > l.landing_month), 0) AS DECIMAL(38,4)) AS outstanding
+FROM landed l
+"""
+)
+
+PRICE_OUTLIERS_SQL = with_warehouse(
+    """
+, sold AS (
+  SELECT * FROM fact_order_item WHERE quantity > 0 AND price > 0
+),
+usual AS (
+  SELECT stock_code, min(price) AS usual_price FROM (
+    SELECT stock_code, price, row_number() OVER (PARTITION BY stock_code ORDER BY price) AS place,
+           count(*) OVER (PARTITION BY stock_code) AS sales
+    FROM sold
+  ) WHERE 2 * place >= sales GROUP BY stock_code
+)
+SELECT invoice_number, stock_code, customer_id, full_date, quantity, price, usual_price,
+       CAST((price - usual_price) * quantity AS DECIMAL(38,4)) AS difference
+FROM sold JOIN usual USING (stock_code)
+WHERE 2 * price >= 3 * usual_price OR 2 * price <= usual_price
+"""
+)
+
+_FILLED_LINES = """
+staged AS (
+  SELECT u.* REPLACE (coalesce(u.customer_id, k.customer) AS customer_id, coalesce(u.country, k.place) AS country)
+  FROM unfilled u JOIN (
+    SELECT invoice_number, CASE WHEN count(DISTINCT customer_id) = 1 THEN min(customer_id) END AS customer,
+           CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS place
+    FROM unfilled GROUP BY invoice_number
+  ) k ON u.invoice_number = k.invoice_number
+),
+dim_customer AS ("""
+
+ORDER_ATTRIBUTION_SQL = (
+    "WITH "
+    + WAREHOUSE_CTES.strip().replace("\nstaged AS (", "\nunfilled AS (").replace("\ndim_customer AS (", _FILLED_LINES)
+    + """
+SELECT fact_order_sk, invoice_number, customer_sk, location_sk, min_date_sk, max_date_sk, total_amount FROM fact_order
+"""
+)

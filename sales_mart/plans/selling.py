@@ -1,4 +1,4 @@
-"""What the line and order facts tell about returns, baskets, customers and product texts."""
+"""What the line and order facts tell about returns, baskets, customers, products, prices and late files."""
 
 from decimal import Decimal
 from math import ceil
@@ -10,6 +10,7 @@ from sales_mart.functions.money import line_amount, round_money
 from sales_mart.operators.asof import latest_up_to
 from sales_mart.operators.ranking import top_n_per_group
 from sales_mart.operators.scoring import relative_score
+from sales_mart.schemas import MONEY, TOTAL
 from sales_mart.session import run_dir
 
 
@@ -152,3 +153,97 @@ def score_customers(fact_order: DataFrame, dim_customer: DataFrame) -> DataFrame
         relative_score(buyers, "purchases").alias("frequency_score"),
         relative_score(buyers, "total_spent").alias("spend_score"),
     )
+
+
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Revenue, units, invoices and customers per month and country, with every subtotal.
+
+    ``time_level`` and ``country_level`` tell what a row sums up; columns that
+    it sums over are null. Lines of unknown country form a group of their own.
+    An invoice or customer of several groups counts once in their subtotal, so
+    lines are first added up per invoice, customer, month and country.
+    """
+    sums = lines.groupBy(
+        F.year("full_date").alias("year"), F.month("full_date").alias("month"), "country", "invoice_number", "customer_id"
+    ).agg(
+        F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("amount"), F.sum("quantity").alias("units")
+    )
+    year, month, country = F.col("year"), F.col("month"), F.col("country")
+    times = [[year, month], [year], []]
+    cube = sums.groupingSets([[*time, *place] for time in times for place in ([country], [])], year, month, country)
+    totals = cube.agg(
+        F.when(F.grouping("month") == 0, "month").when(F.grouping("year") == 0, "year").otherwise("all").alias("time_level"),
+        F.when(F.grouping("country") == 0, "country").otherwise("all").alias("country_level"),
+        F.round(F.sum("amount"), 2).cast(MONEY).alias("revenue"),
+        F.sum("units").alias("units"),
+        F.count_distinct("invoice_number").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    return totals.select(
+        "time_level", "year", "month", "country_level", "country", "revenue", "units", "invoices", "customers"
+    )
+
+
+def restated_revenue(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """How each sales month's revenue grew with the months in which its lines landed.
+
+    ``batches`` has the first landing time of every batch. ``known`` is the
+    revenue by the end of a landing month, ``outstanding`` what landed later.
+    """
+    per_batch = lines.groupBy(F.date_format("full_date", "yyyy-MM").alias("sales_month"), "batch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("added")
+    )
+    landed = per_batch.join(batches, "batch_id").groupBy(
+        "sales_month", F.date_format("first_landed_at", "yyyy-MM").alias("landing_month")
+    )
+    months = landed.agg(F.sum("lines").alias("lines"), F.sum("added").cast(TOTAL).alias("added"))
+    # At most one row per pair of months from here on.
+    whole = Window.partitionBy("sales_month")
+    so_far = whole.orderBy("landing_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum("added").over(so_far)
+    return months.select(
+        "sales_month",
+        "landing_month",
+        "lines",
+        "added",
+        known.cast(TOTAL).alias("known"),
+        (F.sum("added").over(whole) - known).cast(TOTAL).alias("outstanding"),
+    )
+
+
+def price_outliers(lines: DataFrame, high: Decimal = Decimal("1.5"), low: Decimal = Decimal("0.5")) -> DataFrame:
+    """Sales at ``high`` times a product's usual price or more, or at ``low`` times it or less.
+
+    The usual price is the smallest one that at least half of the product's
+    sales cost at most: an exact median, from counts per price. ``difference``
+    is what the customer paid too much. Returns and prices below zero don't count.
+    """
+    sold = lines.where("quantity > 0 AND price > 0")
+    prices = sold.groupBy("stock_code", "price").agg(F.count(F.lit(1)).alias("sales"))
+    whole = Window.partitionBy("stock_code")
+    up_to = F.sum("sales").over(whole.orderBy("price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    half = prices.withColumn("reached", 2 * up_to >= F.sum("sales").over(whole)).where("reached")
+    # One row per product, written first so that Spark knows its size: the sales of a frequent product stay spread.
+    path = f"{run_dir(lines.sparkSession, 'price_outliers')}/usual"
+    half.groupBy("stock_code").agg(F.min("price").alias("usual_price")).write.parquet(path)
+    usual = F.col("usual_price")
+    off = (F.col("price") >= usual * F.lit(high)) | (F.col("price") <= usual * F.lit(low))
+    return sold.join(lines.sparkSession.read.parquet(path), "stock_code").where(off).select(
+        "invoice_number",
+        "stock_code",
+        "customer_id",
+        "full_date",
+        "quantity",
+        "price",
+        "usual_price",
+        ((F.col("price") - usual) * F.col("quantity").cast("decimal(10,0)")).cast(TOTAL).alias("difference"),
+    )
+
+
+def fill_from_invoice(staged: DataFrame, column: str) -> DataFrame:
+    """Staged lines whose missing ``column`` is that of their invoice, if the invoice has exactly one known value."""
+    known = staged.where(F.col(column).isNotNull())
+    values = known.select("invoice_number", F.col(column).alias("value")).distinct().groupBy("invoice_number")
+    single = values.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias(column)).where("n = 1").drop("n")
+    missing = staged.where(F.col(column).isNull()).drop(column).join(single, "invoice_number", "left")
+    return known.unionByName(missing)

@@ -111,3 +111,26 @@ def test_latest_value_needs_no_sorted_aggregate(spark, capsys):
     assert sorted(map(tuple, latest.collect())) == [("a", "x"), ("b", "z")]
     latest.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_missing_values_come_from_the_own_invoice_only(spark):
+    rows = [("1", "a"), ("1", "a"), ("1", None), ("2", "a"), ("2", "A"), ("2", None), ("3", None), ("4", ""), ("4", None)]
+    filled = selling.fill_from_invoice(spark.createDataFrame(rows, "invoice_number string, country string"), "country")
+    expected = [("1", "a")] * 3 + [("2", "a"), ("2", "A"), ("2", None), ("3", None), ("4", ""), ("4", "")]
+    assert Counter(map(tuple, filled.collect())) == Counter(expected)
+
+
+def test_prices_at_the_limits_are_outliers(spark):
+    def sale(price, quantity=2):
+        return ("i", "A", None, quantity, datetime(2010, 1, 1), Decimal(price), "c")
+
+    rows = [sale(p) for p in ("1", "1", "2", "2", "3", "3.0001", "0.9999", "2.9999")] + [sale("9", -1), sale("-9")]
+    found = selling.price_outliers(spark.createDataFrame(rows, STAGED)).collect()
+    assert {r["usual_price"] for r in found} == {Decimal("2.0000")}
+    assert sorted((str(r["price"]), str(r["difference"])) for r in found) == [
+        ("0.9999", "-2.0002"), ("1.0000", "-2.0000"), ("1.0000", "-2.0000"), ("3.0000", "2.0000"), ("3.0001", "2.0002"),
+    ]
+
+
+def test_an_empty_cube_has_no_grand_total(spark):
+    assert selling.sales_cube(spark.createDataFrame([], f"{STAGED}, country string")).count() == 0
