@@ -1,13 +1,14 @@
 """Train an n-gram language model on a corpus and score texts with it.
 
-The model holds every n-gram of the training texts, however rare, so it grows
-with them. It never lies in one place: n-grams are spread by a hash over parts,
-and the task of each part counts its n-grams over the whole corpus and answers
-the chunks of texts that use them. Each chunk then scores its texts from the
-counts of their own n-grams.
-
-What travels are sorted arrays of hashes and counts, one per chunk and part, in
-which each chunk names an n-gram once.
+The model is a trie of every n-gram of the training texts, however rare, so it
+grows with them. It never lies in one place: each level is spread over parts by
+a hash of the context. The task of a part counts its n-grams over the whole
+corpus, codes them as trie levels and looks up what the chunks of texts ask for.
+Each chunk then scores its texts from the answers.
+
+What travels are sorted arrays of hashes and counts, one per chunk, part and
+order, in which each chunk names an n-gram once. Answers for more than single
+words are one-byte codes.
 """
 
 import pickle
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from sales_mart.llm.ngram_trie import FREQUENCIES, Level, map_levels, pack_levels, quantise
 from sales_mart.llm.workers import worth_remembering
 
 ORDER = 3
@@ -34,8 +36,12 @@ TEXTS_AT_ONCE = 500
 CHUNK_TOKENS, PART_CHARS = 1_250_000, 5_000_000
 # Of 10 billion n-grams, one in 28,000 shares its hash with another.
 KEY_BITS = 48
-MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-ROWS = "chunk long, part long, data binary, counts binary"
+# The lower bits tell the last word within its context, which the upper bits tell.
+WORD_BITS = 24
+# The last words of a context are dealt to so many groups, lest one frequent word fill a part.
+SPREAD = 32
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+ROWS = "chunk long, part long, data array<binary>, counts array<binary>"
 
 
 def tokens(text: str) -> list[bytes]:
@@ -64,16 +70,17 @@ class WordHashes(dict):
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers as compressed bytes, all lowest bytes first."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+    """Whole numbers of any width as compressed bytes, all lowest bytes first."""
+    width = numbers.itemsize
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T.tobytes()
+    return bytes([width]) + len(planes).to_bytes(7, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given."""
-    size = int.from_bytes(data[:8], "little")
+    """The numbers that ``pack`` was given, unsigned."""
+    width, size = data[0], int.from_bytes(data[1:8], "little")
     planes = pa.Codec("zstd").decompress(data[8:], size, asbytes=True) if size else b""
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def pack_sorted(numbers: np.ndarray) -> bytes:
@@ -85,9 +92,14 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data), dtype=np.uint64)
 
 
+def first_context(part: int, parts: int) -> int:
+    """The first of the contexts that a part holds."""
+    return (part << KEY_BITS - WORD_BITS) // parts
+
+
 def part_bounds(keys: np.ndarray, parts: int) -> list[int]:
     """Where each part starts and ends in sorted hashes."""
-    edges = np.array([(part << KEY_BITS) // parts for part in range(1, parts)], np.uint64)
+    edges = np.array([first_context(part, parts) << WORD_BITS for part in range(1, parts)], np.uint64)
     return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
 
 
@@ -118,6 +130,11 @@ def count_words(texts: DataFrame, parts: int) -> tuple[int, int]:
     return tuple(n or 0 for n in counted.agg(F.sum("tokens"), F.sum("distinct")).first())
 
 
+def _mix(numbers: np.ndarray) -> np.ndarray:
+    mixed = (numbers ^ (numbers >> np.uint64(32))) * MIXER
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def ngram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     """For every length up to ``order``, a hash of the n-gram that ends at each token.
 
@@ -127,20 +144,22 @@ def ngram_keys(words: np.ndarray, starts: np.ndarray, order: int) -> np.ndarray:
     keys = np.zeros((order, len(words)), np.uint64)
     keys[0] = words
     for shorter, longer in zip(keys, keys[1:]):
-        mixed = (shorter[:-1] ^ (shorter[:-1] >> np.uint64(29))) * MIXERS[0] + words[1:]
-        longer[1:] = np.where(shorter[:-1] == 0, 0, (mixed ^ (mixed >> np.uint64(32))) * MIXERS[1])
+        context, word = shorter[:-1], words[1:]
+        group = _mix(context * np.uint64(SPREAD) + word % np.uint64(SPREAD)) >> np.uint64(64 - KEY_BITS + WORD_BITS)
+        last = _mix(_mix(context) + word) >> np.uint64(64 - WORD_BITS)
+        longer[1:] = np.where(context == 0, 0, (group << np.uint64(WORD_BITS)) | last)
         longer[starts] = 0
-    keys[1:] >>= np.uint64(64 - KEY_BITS)
     return keys
 
 
 class Counts:
     """How often each of a chunk's n-grams occurs in the training texts."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, found: list[np.ndarray]):
+        """``found`` has, per order, the counts of the sorted distinct keys."""
         self.order = len(keys)
         self.whole = keys != 0
-        self.counts = counts[np.unique(keys, return_inverse=True)[1]].reshape(keys.shape)
+        self.counts = [counts[np.unique(own, return_inverse=True)[1]] for own, counts in zip(keys, found)]
 
     def log_p(self, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
         """Log probabilities of all tokens, as single words and after those before them.
@@ -155,6 +174,15 @@ class Counts:
         return np.log10(base), np.log10(p)
 
 
+def distinct_keys(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and how many of each are marked as ``learned``."""
+    # Sorted with the mark as the lowest bit.
+    marked = np.sort((keys << np.uint64(1)) | learned)
+    found = marked >> np.uint64(1)
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+    return found[first], np.add.reduceat(marked & np.uint64(1), first)
+
+
 def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
     """The texts in chunks: a row of each chunk's hashed words, and one per part with the n-grams it is asked for."""
 
@@ -174,17 +202,15 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
     def rows_of(chunk: int, texts: pd.DataFrame, words: np.ndarray) -> pd.DataFrame:
         sizes = texts["size"].to_numpy()
         keys = ngram_keys(words, np.cumsum(sizes) - sizes, order)
-        # Sorted with the mark of training texts as the lowest bit.
-        marked = np.sort(((keys << np.uint64(1)) | np.repeat(texts["learned"].to_numpy(np.uint64), sizes)).ravel())
-        sorted_keys = marked >> np.uint64(1)
-        first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1]))
-        counts, asked = np.add.reduceat(marked & np.uint64(1), first), sorted_keys[first]
-        bounds = part_bounds(asked, parts)
-        out = [
-            (chunk, part, pack_sorted(asked[start:end]), pack(counts[start:end]))
-            for part, (start, end) in enumerate(zip(bounds, bounds[1:]))
-            if start < end
-        ]
+        learned = np.repeat(texts["learned"].to_numpy(np.uint64), sizes)
+        asked, counts = zip(*(distinct_keys(own, learned) for own in keys))
+        bounds = [part_bounds(own, parts) for own in asked]
+        out = []
+        for part in range(parts):
+            places = [slice(*ends[part : part + 2]) for ends in bounds]
+            if any(place.start < place.stop for place in places):
+                names = [pack_sorted(own[place]) for own, place in zip(asked, places)]
+                out.append((chunk, part, names, [pack(own[place]) for own, place in zip(counts, places)]))
         if texts["scored"].any():
             distinct, places, uses = np.unique(words, return_inverse=True, return_counts=True)
             # Frequent words first: most places are small numbers then.
@@ -192,21 +218,37 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
             distinct, places = distinct[order_of_use], np.argsort(order_of_use)[places]
             scored = texts["scored"].to_numpy(bool)
             own = (texts["doc_id"].tolist(), scored, sizes, pack(distinct), pack(places))
-            out.append((chunk, -1 - chunk, pickle.dumps(own), None))
+            out.append((chunk, -1 - chunk, [pickle.dumps(own)], None))
         return pd.DataFrame(out, columns=["chunk", "part", "data", "counts"])
 
     return rows.mapInPandas(split, ROWS)
 
 
-def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """Count a part's n-grams over all chunks, and tell each chunk the counts of those it has."""
-    if asked["part"].iloc[0] < 0:
+def _split(keys: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of n-grams, numbered from a part's first, and their last words."""
+    return (keys >> np.uint64(WORD_BITS)).astype(np.int64) - start, (keys & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+
+
+def _level(keys: list[np.ndarray], counts: list[np.ndarray], start: int, end: int, exact: bool) -> dict:
+    """A part's level of one order, from the n-grams and counts of every chunk."""
+    held = [own > 0 for own in counts]
+    distinct, place = np.unique(np.concatenate([k[h] for k, h in zip(keys, held)]), return_inverse=True)
+    totals = np.bincount(place, np.concatenate([c[h] for c, h in zip(counts, held)]), len(distinct)).astype(np.uint64)
+    return Level.parts(end - start, *_split(distinct, start), totals if exact else quantise(totals))
+
+
+def _answer(asked: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Build a part of the trie from the counts of all chunks, and tell each chunk what it holds on its n-grams."""
+    part = int(asked["part"].iloc[0])
+    if part < 0:
         return asked
-    keys = [unpack_sorted(data) for data in asked["data"]]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, np.concatenate([unpack(data) for data in asked["counts"]])).astype(np.uint64)
-    answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
-    return asked.assign(data=None, counts=[pack(answer) for answer in answers])
+    start, end = first_context(part, parts), first_context(part + 1, parts)
+    keys = [[unpack_sorted(data) for data in order] for order in zip(*asked["data"])]
+    counts = [[unpack(data) for data in order] for order in zip(*asked["counts"])]
+    built = [_level(k, c, start, end, exact=n == 0) for n, (k, c) in enumerate(zip(keys, counts))]
+    trie = map_levels(pack_levels(built))
+    answers = [[pack(level.look_up(*_split(k, start))) for k in own] for level, own in zip(trie, keys)]
+    return asked.assign(data=None, counts=list(map(list, zip(*answers))))
 
 
 def _score(rows: DataFrame, order: int) -> DataFrame:
@@ -226,10 +268,11 @@ def _score(rows: DataFrame, order: int) -> DataFrame:
         own = answers[answers["part"] < 0]
         if own.empty:
             return pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "base_score", "score"])
-        ids, scored, sizes, distinct, places = pickle.loads(own["data"].iloc[0])
+        ids, scored, sizes, distinct, places = pickle.loads(own["data"].iloc[0][0])
         starts = np.cumsum(sizes) - sizes
         keys = ngram_keys(unpack(distinct)[unpack(places)], starts, order)
-        counts = Counts(keys, np.concatenate([unpack(data) for data in answers["counts"].iloc[1:]]).astype(np.int64))
+        words, *longer = ([unpack(data) for data in own] for own in zip(*answers["counts"].iloc[1:]))
+        counts = Counts(keys, [np.concatenate(words), *(FREQUENCIES[np.concatenate(codes)] for codes in longer)])
         base, log_p = counts.log_p(n_tokens, n_distinct)
         return pd.DataFrame(
             {
@@ -244,7 +287,7 @@ def _score(rows: DataFrame, order: int) -> DataFrame:
     return (
         _chunks(rows, parts, order)
         .groupBy("part")
-        .applyInPandas(_answer, ROWS)
+        .applyInPandas(lambda asked: _answer(asked, parts), ROWS)
         .groupBy("chunk")
         .applyInPandas(score, "doc_id string, n_tokens long, n_known long, base_score double, score double")
         .select(

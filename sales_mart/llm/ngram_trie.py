@@ -1,7 +1,7 @@
-"""A compact, read-only trie of n-grams with quantised log probabilities.
+"""A compact, read-only trie of n-grams with quantised probabilities.
 
-Every level lists the last words of its n-grams, grouped by the n-gram they
-extend (their context) and sorted within it. Both the words, made monotone by
+Every level lists the last words of its n-grams, grouped by the words before
+them (their context) and sorted within it. Both the words, made monotone by
 adding each group's last value to the next group, and the pointers to the
 groups are Elias-Fano coded. All levels lie in one buffer that is mapped into
 memory, not decoded.
@@ -12,8 +12,10 @@ import pickle
 
 import numpy as np
 
-# Codes for the probabilities of a level.
-CODES = 256
+# Numbers coded or searched at once, so that what is in work stays small.
+BLOCK = 1 << 16
+# How often an n-gram may occur per one-byte code: exact while rare, then in steps of 15 %.
+FREQUENCIES = np.append(0, np.unique(np.round(1.15 ** np.arange(265)))[:255])
 
 
 class Bits:
@@ -34,10 +36,16 @@ class Bits:
         """The places of the ones (or zeros) number ``n``, from 0."""
         before = self.before if one else np.arange(len(self.before), dtype=np.int64) * 64 - self.before
         word = np.searchsorted(before, n, side="right") - 1
-        picked = self.words[word] if one else ~self.words[word]
-        bits = np.unpackbits(picked.view(np.uint8), bitorder="little").reshape(-1, 64)
-        inside = np.cumsum(bits, axis=1, dtype=np.uint8) == (n - before[word] + 1).astype(np.uint8)[:, None]
-        return word * 64 + inside.argmax(axis=1)
+        rest, left = self.words[word] if one else ~self.words[word], (n - before[word]).astype(np.uint8)
+        place = word * 64
+        # Halve the word, and go on in the half that has the bit.
+        for half in (32, 16, 8, 4, 2, 1):
+            ones = np.bitwise_count(rest & np.uint64((1 << half) - 1))
+            upper = left >= ones
+            left = left - ones * upper
+            rest = rest >> (upper * np.uint64(half))
+            place += upper * half
+        return place
 
 
 class Monotone:
@@ -50,9 +58,10 @@ class Monotone:
     def parts(values: np.ndarray) -> dict:
         """The arrays that code a sequence, with the lower bits packed and the upper ones in unary."""
         width = max(0, int(values[-1] // len(values)).bit_length() - 1) if len(values) else 0
-        low = (values[:, None] >> np.arange(width)) & 1
-        packed = np.packbits(np.append(low.astype(np.uint8).ravel(), np.zeros(128, np.uint8)), bitorder="little")
-        packed = np.append(packed, np.zeros(-len(packed) % 8, np.uint8)).view(np.uint64)
+        # A block has a multiple of 8 values, so each starts with a new byte.
+        blocks = [values[at : at + BLOCK, None] >> np.arange(width) & 1 for at in range(0, len(values), BLOCK)]
+        packed = b"".join(np.packbits(block.astype(bool), bitorder="little").tobytes() for block in blocks)
+        packed = np.frombuffer(packed + bytes(16 + -len(packed) % 8), np.uint64)
         high = values >> width
         size = int(high[-1]) + len(values) + 2 if len(values) else 2
         words, before = Bits.parts(high + np.arange(len(values)), size)
@@ -89,71 +98,54 @@ class Monotone:
         return found
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One-byte codes of the values, and the value of each code: the mean of an equal share of them."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(1)
-    book = np.array([part.mean() for part in np.array_split(np.sort(values), min(CODES, len(values)))])
-    return np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint8), book
+def quantise(counts: np.ndarray) -> np.ndarray:
+    """One-byte codes of counts: the place in ``FREQUENCIES`` of the largest that isn't above."""
+    return (np.searchsorted(FREQUENCIES, counts, side="right") - 1).astype(np.uint8)
 
 
 class Level:
-    """The n-grams of one order."""
+    """The n-grams of one order, each with a value."""
 
     def __init__(self, parts: dict):
         self.words = Monotone(**parts["words"])
         self.pointers = Monotone(**parts["pointers"])
         self.largest = parts["largest"]
-        self.codes, self.book = parts["codes"], parts["book"]
-        self.rest_codes, self.rest_book = parts["rest_codes"], parts["rest_book"]
+        self.values = parts["values"]
 
     @staticmethod
-    def parts(contexts: int, context: np.ndarray, word: np.ndarray, log_p: np.ndarray, log_rest: np.ndarray) -> dict:
-        """A level's arrays, from n-grams sorted by context and word.
-
-        ``log_rest`` has, per context, the logarithm of what it leaves to shorter contexts.
-        """
+    def parts(contexts: int, context: np.ndarray, word: np.ndarray, values: np.ndarray) -> dict:
+        """A level's arrays, from n-grams sorted by context (a number below ``contexts``) and word."""
         pointers = np.searchsorted(context, np.arange(contexts + 1))
         last = np.flatnonzero(np.append(context[1:] != context[:-1], len(context) > 0))
         # What each group adds to the next, so that values never fall.
-        ends = np.cumsum(word[last])
-        group = np.searchsorted(last, np.arange(len(word)))
-        values = word + np.append(0, ends)[group]
-        codes, book = quantise(log_p)
-        rest_codes, rest_book = quantise(log_rest)
+        ends = np.append(0, np.cumsum(word[last]))
+        monotone = word + np.repeat(ends[:-1], np.diff(last, prepend=-1))
         return {
-            "words": Monotone.parts(values),
+            "words": Monotone.parts(monotone),
             "pointers": Monotone.parts(pointers),
-            "largest": int(values[-1]) if len(values) else -1,
-            "codes": codes,
-            "book": book,
-            "rest_codes": rest_codes,
-            "rest_book": rest_book,
+            "largest": int(monotone[-1]) if len(monotone) else -1,
+            "values": values,
         }
 
     def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The places of n-grams given by context and last word; -1 for those not held or not asked (-1)."""
+        """The places of n-grams given by context and last word; -1 for those not held."""
         found = np.full(len(word), -1)
-        asked = np.flatnonzero((context >= 0) & (word >= 0))
-        if not len(asked) or self.largest < 0:
+        if self.largest < 0:
             return found
-        pairs, back = np.unique((context[asked] << 32) | word[asked], return_inverse=True)
-        context, word = pairs >> 32, pairs & 0xFFFFFFFF
         start, end = self.pointers.get(context), self.pointers.get(context + 1)
-        base = np.where(start > 0, self.words.get(np.maximum(start - 1, 0)), 0)
-        places = np.full(len(pairs), -1)
-        some = (start < end) & (base + word <= self.largest)
-        places[some] = self.words.find((base + word)[some], start[some], end[some])
-        found[asked] = places[back]
+        wanted = word + np.where(start > 0, self.words.get(np.maximum(start - 1, 0)), 0)
+        some = np.flatnonzero((start < end) & (wanted <= self.largest))
+        found[some] = self.words.find(wanted[some], start[some], end[some])
         return found
 
-    def log_p(self, places: np.ndarray) -> np.ndarray:
-        """The log probabilities of n-grams, given their contexts."""
-        return self.book[self.codes[places]]
-
-    def log_rest(self, contexts: np.ndarray) -> np.ndarray:
-        """What contexts leave to shorter ones; 0 for no context (-1)."""
-        return np.where(contexts >= 0, self.rest_book[self.rest_codes[contexts]], 0.0)
+    def look_up(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The values of n-grams, 0 for those not held."""
+        found = np.zeros(len(word), self.values.dtype)
+        for at in range(0, len(word), BLOCK):
+            places = self.find(context[at : at + BLOCK], word[at : at + BLOCK])
+            held = np.flatnonzero(places >= 0)
+            found[at + held] = self.values[places[held]]
+        return found
 
 
 def pack_levels(levels: list[dict]) -> bytes:

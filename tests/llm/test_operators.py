@@ -15,7 +15,7 @@ from sales_mart.llm import byte_bpe, jobs, packing
 from sales_mart.llm.jaccard_join import RECALL, VALUES, _likely, first_of_each_group, least_alike, near_duplicates
 from sales_mart.llm.language_id import count_phrases, identify_languages, labelled_samples, suffix_automaton
 from sales_mart.llm.ngram_lm import score_corpus, score_texts
-from sales_mart.llm.ngram_trie import Level, map_levels, pack_levels
+from sales_mart.llm.ngram_trie import FREQUENCIES, Level, map_levels, pack_levels, quantise
 from sales_mart.llm.personal_data import find_personal_data, mask
 from sales_mart.llm.quality_rules import judge_documents
 from sales_mart.llm.secret_scan import ALL_RULES, find_secrets, trigram_query
@@ -196,6 +196,10 @@ def test_language_model_scores(documents, texts, no_documents):
     assert score_texts(no_documents, no_documents).count() == 0
 
 
+def _coded(count):
+    return FREQUENCIES[quantise(np.array([count]))][0]
+
+
 def test_language_model_holds_rare_ngrams_of_a_large_corpus(spark):
     pick = np.random.default_rng(3)
     # Made-up words; one pair among 400,000 tokens occurs in its order twice, its words also apart.
@@ -219,7 +223,9 @@ def test_language_model_holds_rare_ngrams_of_a_large_corpus(spark):
         for i in range(len(words)):
             p = (counts[(words[i],)] + 0.1) / (total + 0.1 * (distinct + 1))
             for n in range(1, min(i, 2) + 1):
-                p = (counts[tuple(words[i - n : i + 1])] + 2 * p) / (counts[tuple(words[i - n : i])] + 2)
+                # Longer n-grams are held as one-byte codes, single words exactly.
+                seen, before = (counts[tuple(words[i - n : i + k])] for k in (1, 0))
+                p = (_coded(seen) + 2 * p) / ((before if n == 1 else _coded(before)) + 2)
             expected += np.log10(p)
         assert rows[doc_id]["score"] == pytest.approx(expected)
 
@@ -227,10 +233,22 @@ def test_language_model_holds_rare_ngrams_of_a_large_corpus(spark):
 def test_trie_finds_its_ngrams_and_no_others():
     pick = np.random.default_rng(5)
     held = np.unique(pick.integers(0, 200, (3000, 2)), axis=0)
-    level = map_levels(pack_levels([Level.parts(200, held[:, 0], held[:, 1], -held[:, 1] / 50, np.zeros(200))]))[0]
+    values = quantise(held[:, 1] % 7 + 1)
+    level = map_levels(pack_levels([Level.parts(200, held[:, 0], held[:, 1], values)]))[0]
     context, word = np.divmod(np.arange(40_000), 200)
     place = {tuple(pair): i for i, pair in enumerate(held.tolist())}
-    assert level.find(context, word).tolist() == [place.get(pair, -1) for pair in zip(context.tolist(), word.tolist())]
+    expected = [place.get(pair, -1) for pair in zip(context.tolist(), word.tolist())]
+    assert level.find(context, word).tolist() == expected
+    counts = [pair[1] % 7 + 1 if pair in place else 0 for pair in zip(context.tolist(), word.tolist())]
+    assert FREQUENCIES[level.look_up(context, word)].tolist() == counts
+    empty = map_levels(pack_levels([Level.parts(9, held[:0, 0], held[:0, 1], values[:0])]))[0]
+    assert not empty.look_up(np.arange(9), np.arange(9)).any()
+
+
+def test_codes_stay_within_a_seventh_below_the_count():
+    counts = np.unique(np.append(np.arange(1, 5000), 10 ** np.arange(4, 14)))
+    coded = FREQUENCIES[quantise(counts)]
+    assert (coded <= counts).all() and (coded > counts / 1.2).all() and (coded[:4] == counts[:4]).all()
 
 
 def test_search_matches_all_products(spark):
