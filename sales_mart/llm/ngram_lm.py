@@ -38,6 +38,7 @@ CHUNK_TOKENS, PART_CHARS = 1_250_000, 5_000_000
 KEY_BITS = 48
 # The lower bits tell the last word within its context, which the upper bits tell.
 WORD_BITS = 24
+WORD_MASK = np.uint64((1 << WORD_BITS) - 1)
 # The last words of a context are dealt to so many groups, lest one frequent word fill a part.
 SPREAD = 32
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -224,17 +225,16 @@ def _chunks(rows: DataFrame, parts: int, order: int) -> DataFrame:
     return rows.mapInPandas(split, ROWS)
 
 
-def _split(keys: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts of n-grams, numbered from a part's first, and their last words."""
-    return (keys >> np.uint64(WORD_BITS)).astype(np.int64) - start, (keys & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
-
-
-def _level(keys: list[np.ndarray], counts: list[np.ndarray], start: int, end: int, exact: bool) -> dict:
-    """A part's level of one order, from the n-grams and counts of every chunk."""
-    held = [own > 0 for own in counts]
-    distinct, place = np.unique(np.concatenate([k[h] for k, h in zip(keys, held)]), return_inverse=True)
-    totals = np.bincount(place, np.concatenate([c[h] for c, h in zip(counts, held)]), len(distinct)).astype(np.uint64)
-    return Level.parts(end - start, *_split(distinct, start), totals if exact else quantise(totals))
+def _look_up(keys: list[np.ndarray], counts: list[np.ndarray], start: int, end: int, exact: bool) -> list[bytes]:
+    """Build a part's level of one order from what every chunk counted, and tell each what the level holds on its n-grams."""
+    asked, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, np.concatenate(counts), len(asked)).astype(np.uint64)
+    held = totals > 0
+    context, word = (asked >> np.uint64(WORD_BITS)).astype(np.int64) - start, (asked & WORD_MASK).astype(np.int64)
+    values = totals[held] if exact else quantise(totals[held])
+    level = map_levels(pack_levels([Level.parts(end - start, context[held], word[held], values)]))[0]
+    found = level.look_up(context, word)[place]
+    return list(map(pack, np.split(found, np.cumsum([len(own) for own in keys])[:-1])))
 
 
 def _answer(asked: pd.DataFrame, parts: int) -> pd.DataFrame:
@@ -242,12 +242,10 @@ def _answer(asked: pd.DataFrame, parts: int) -> pd.DataFrame:
     part = int(asked["part"].iloc[0])
     if part < 0:
         return asked
-    start, end = first_context(part, parts), first_context(part + 1, parts)
-    keys = [[unpack_sorted(data) for data in order] for order in zip(*asked["data"])]
-    counts = [[unpack(data) for data in order] for order in zip(*asked["counts"])]
-    built = [_level(k, c, start, end, exact=n == 0) for n, (k, c) in enumerate(zip(keys, counts))]
-    trie = map_levels(pack_levels(built))
-    answers = [[pack(level.look_up(*_split(k, start))) for k in own] for level, own in zip(trie, keys)]
+    answers = []
+    for order, (keys, counts) in enumerate(zip(zip(*asked["data"]), zip(*asked["counts"])), start=1):
+        keys, counts = list(map(unpack_sorted, keys)), list(map(unpack, counts))
+        answers.append(_look_up(keys, counts, first_context(part, parts), first_context(part + 1, parts), order == 1))
     return asked.assign(data=None, counts=list(map(list, zip(*answers))))
 
 

@@ -14,6 +14,9 @@ import numpy as np
 
 # Numbers coded or searched at once, so that what is in work stays small.
 BLOCK = 1 << 16
+# The place of the n-th one in every byte, at 8 times the byte plus n.
+BYTE_SELECT = np.argsort(~np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") & 1, kind="stable")
+BYTE_SELECT = BYTE_SELECT.astype(np.uint8).ravel()
 # How often an n-gram may occur per one-byte code: exact while rare, then in steps of 15 %.
 FREQUENCIES = np.append(0, np.unique(np.round(1.15 ** np.arange(265)))[:255])
 
@@ -22,7 +25,9 @@ class Bits:
     """A bit vector that finds its n-th one or zero."""
 
     def __init__(self, words: np.ndarray, before: np.ndarray):
-        self.words, self.before = words, before
+        """``before`` has the number of ones before each word."""
+        self.words, self.ones = words, before
+        self.zeros = np.arange(len(before), dtype=np.int64) * 64 - before
 
     @staticmethod
     def parts(ones: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,22 +35,22 @@ class Bits:
         bits = np.zeros((size // 64 + 1) * 64, np.uint8)
         bits[ones] = 1
         counts = bits.reshape(-1, 64).sum(axis=1, dtype=np.int64)
-        return np.packbits(bits, bitorder="little").view(np.uint64), (np.cumsum(counts) - counts).astype(np.uint32)
+        return np.packbits(bits, bitorder="little").view(np.uint64), np.cumsum(counts) - counts
 
     def select(self, n: np.ndarray, one: bool) -> np.ndarray:
         """The places of the ones (or zeros) number ``n``, from 0."""
-        before = self.before if one else np.arange(len(self.before), dtype=np.int64) * 64 - self.before
+        before = self.ones if one else self.zeros
         word = np.searchsorted(before, n, side="right") - 1
         rest, left = self.words[word] if one else ~self.words[word], (n - before[word]).astype(np.uint8)
         place = word * 64
-        # Halve the word, and go on in the half that has the bit.
-        for half in (32, 16, 8, 4, 2, 1):
+        # Halve the word, and go on in the half that has the bit, down to a byte.
+        for half in (32, 16, 8):
             ones = np.bitwise_count(rest & np.uint64((1 << half) - 1))
             upper = left >= ones
             left = left - ones * upper
             rest = rest >> (upper * np.uint64(half))
             place += upper * half
-        return place
+        return place + BYTE_SELECT[(rest & np.uint64(255)).astype(np.int64) * 8 + left]
 
 
 class Monotone:
