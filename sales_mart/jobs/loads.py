@@ -19,6 +19,9 @@ from sales_mart.schemas import ORDER_ITEMS, PUBLIC_COLUMNS, TEXT_FIELDS
 from sales_mart.session import run_dir
 from sales_mart.sources.tables import read_table
 
+# The id under which an upload's batch is registered beside the web shop's.
+UPLOAD_BATCH = "~batch_id"
+
 # Rules of the constraint audit per table: not-null and unique columns.
 AUDIT_RULES = {
     "dim_customer": {"not_null": ["customer_sk", "customer_id"], "unique": ["customer_sk", "customer_id"]},
@@ -108,16 +111,17 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named["top_products_by_month"]
 
 
-def load_files(wh: Warehouse, files: DataFrame) -> None:
+def load_files(wh: Warehouse, files: DataFrame, batch: str = "batch_id") -> None:
     """Load uploaded CSV files into a warehouse, each file as one batch, and publish the reports.
 
+    ``batch`` is SQL for the id that a file's batch gets in the warehouse.
     Defective records go to the quarantine instead. A failed load raises
     before any report is written.
     """
     records = checked_records(files)
     quarantine_records(records, wh.path("defected_order_items"))
     # A malformed record has no field values, so the load leaves it out like any defective line.
-    wh.load(records.select(*TEXT_FIELDS, "batch_id", "landed_at"))
+    wh.load(records.select(*TEXT_FIELDS, F.expr(batch).alias("batch_id"), "landed_at"))
     export_reports(wh.spark, rp.reports(wh.star(), YEAR, THROUGH_MONTH, TOP_N), wh.path("reports"))
 
 
@@ -128,6 +132,24 @@ def csv_ingest_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.public("fact_order")
 
 
+def load_web_shop(wh: Warehouse, lines: DataFrame) -> None:
+    """Load the web shop's deliveries into a warehouse and publish the reports."""
+    wh.load(lines)
+    export_reports(wh.spark, rp.reports(wh.star(), YEAR, THROUGH_MONTH, TOP_N), wh.path("reports"))
+
+
+def two_feed_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load web-shop deliveries, then CSV uploads, into one stored warehouse; return the orders of the whole business.
+
+    Both feeds number their batches from the same range, so uploads are
+    registered under the complement of their number, which is negative.
+    """
+    root = seeded_warehouse(spark, tables_dir, "two_feed_warehouse").root
+    load_web_shop(Warehouse(spark, root), inputs.lines(spark, tables_dir))
+    load_files(Warehouse(spark, root), inputs.files(spark, tables_dir), UPLOAD_BATCH)
+    return Warehouse(spark, root).public("fact_order")
+
+
 def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every delivered batch only if the stored dimensions keep their declared keys.
 

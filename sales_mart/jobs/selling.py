@@ -1,5 +1,7 @@
 """Jobs on returns, baskets, customers, products, prices and late files of all delivered lines."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sales_mart.jobs import inputs
@@ -10,6 +12,9 @@ from sales_mart.plans.warehouse import Warehouse
 from sales_mart.session import run_dir
 from sales_mart.sources.lines import first_deliveries
 
+# The month whose demand is forecast.
+FORECAST_MONTH = date(2011, 11, 1)
+
 
 def return_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each returned line with the customer's latest earlier sale of the product, to charge it to the month of sale."""
@@ -58,6 +63,11 @@ def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.public("fact_order")
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The units of each product that next month's orders will need, to buy stock in time."""
+    return selling.forecast_units(inputs.staged(spark, tables_dir), FORECAST_MONTH)
+
+
 # What the jobs above return, stated in SQL over the same tables.
 
 RETURN_MATCHING_SQL = with_warehouse(
@@ -211,3 +221,18 @@ ORDER_ATTRIBUTION_SQL = (
 SELECT fact_order_sk, invoice_number, customer_sk, location_sk, min_date_sk, max_date_sk, total_amount FROM fact_order
 """
 )
+
+DEMAND_FORECAST_SQL = with_warehouse(
+    f"""
+, sold AS (
+  SELECT stock_code, quantity, datediff('month', full_date, TIMESTAMP '{FORECAST_MONTH}') AS ago FROM staged WHERE quantity > 0
+)
+SELECT stock_code,
+       (SELECT median(units) FROM (
+          SELECT coalesce(sum(s.quantity), 0) AS units
+          FROM unnest([1, 2, 3, 12]) m(ago) LEFT JOIN sold s ON s.ago = m.ago AND s.stock_code = p.stock_code GROUP BY m.ago
+       )) AS forecast_units,
+       CAST((SELECT coalesce(sum(quantity), 0) FROM sold s WHERE ago = 0 AND s.stock_code = p.stock_code) AS BIGINT) AS actual_units
+FROM (SELECT DISTINCT stock_code FROM sold WHERE ago > 0) p
+"""
+)

@@ -1,9 +1,10 @@
 """What the line and order facts tell about returns, baskets, customers, products, prices and late files."""
 
+from datetime import date
 from decimal import Decimal
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions.money import line_amount, round_money
@@ -13,6 +14,9 @@ from sales_mart.operators.scoring import relative_score
 from sales_mart.schemas import MONEY, TOTAL
 from sales_mart.session import run_dir
 
+# How many months before the forecast one its sales are told from.
+FORECAST_MONTHS = (1, 2, 3, 12)
+
 
 def match_returns(lines: DataFrame) -> DataFrame:
     """Every returned line with the customer's latest earlier sale of its product.
@@ -247,3 +251,28 @@ def fill_from_invoice(staged: DataFrame, column: str) -> DataFrame:
     single = values.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias(column)).where("n = 1").drop("n")
     missing = staged.where(F.col(column).isNull()).drop(column).join(single, "invoice_number", "left")
     return known.unionByName(missing)
+
+
+def forecast_units(lines: DataFrame, month: date) -> DataFrame:
+    """The units of each product that the orders of ``month`` will need, from sales before it, and those they did.
+
+    The forecast is the median of the three months before and the same month a
+    year earlier, a month without sales counting as 0: a single bulk order, or
+    a season that has passed, doesn't carry over. Products first sold in the
+    month or later are left out.
+    """
+    start = F.lit(month).cast("timestamp_ntz")
+
+    def units(months_before: int) -> Column:
+        since = start - F.make_ym_interval(F.lit(0), F.lit(months_before))
+        until = start - F.make_ym_interval(F.lit(0), F.lit(months_before - 1))
+        sold = F.when((F.col("full_date") >= since) & (F.col("full_date") < until), F.col("quantity"))
+        return F.coalesce(F.sum(sold), F.lit(0)).cast("long")
+
+    sold = lines.where("quantity > 0").groupBy("stock_code").agg(
+        F.min("full_date").alias("first_sold"),
+        F.sort_array(F.array(*map(units, FORECAST_MONTHS))).alias("before"),
+        units(0).alias("actual_units"),
+    )
+    middle = (F.col("before")[1].cast("double") + F.col("before")[2]) / 2
+    return sold.where(F.col("first_sold") < start).select("stock_code", middle.alias("forecast_units"), "actual_units")

@@ -69,7 +69,7 @@ class Warehouse:
             parts = LINE_PARTITIONS if name == "fact_order_item" else ()
             overwrite_table(df if df is not None else empty[name], self.path(name), schema, parts)
 
-    def _stage_run(self, name: str, df: DataFrame) -> DataFrame:
+    def stage_run(self, name: str, df: DataFrame) -> DataFrame:
         """Write a run's working table and read it back (cuts lineage)."""
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
@@ -92,17 +92,17 @@ class Warehouse:
         ``orders_mode="insert_only"`` never updates a stored order.
         """
         pending = first_deliveries(lines) if again else self.pending_batches(lines, max_batches)
-        batches = self._stage_run(RUN_BATCHES, pending)
+        batches = self.stage_run(RUN_BATCHES, pending)
         n = batches.count()
         if n == 0:
             return 0
         first = batches.withColumnRenamed("first_landed_at", "landed_at")
         delivered = lines.join(first, ["batch_id", "landed_at"], "left_semi")
         staged = valid_typed(validate(delivered), F.col("landed_at").alias("first_landed_at"))
-        staged = self._stage_run(STAGED_RUN, staged)
+        staged = self.stage_run(STAGED_RUN, staged)
         if again:
             # Products that these batches brought are described anew from all their lines.
-            kept = self._stage_run(KEPT_PRODUCTS, self.table("dim_product").join(batches, "batch_id", "left_anti"))
+            kept = self.stage_run(KEPT_PRODUCTS, self.table("dim_product").join(batches, "batch_id", "left_anti"))
             overwrite_table(kept, self.path("dim_product"), WAREHOUSE_TABLES["dim_product"])
         self.apply(staged, batches, per_batch=per_batch, orders_mode=orders_mode)
         return n
@@ -179,7 +179,7 @@ class Warehouse:
     def build(self, staged: DataFrame, lines: DataFrame) -> None:
         """Build the whole star schema anew from the staged lines of all deliveries of ``lines``."""
         self.seed()
-        self.apply(staged, self._stage_run(RUN_BATCHES, first_deliveries(lines)), per_batch=False)
+        self.apply(staged, self.stage_run(RUN_BATCHES, first_deliveries(lines)), per_batch=False)
 
     def load_all(self, lines: DataFrame, batches_per_run: int = None, **options) -> int:
         """Load runs of at most ``batches_per_run`` batches until none is left."""
