@@ -1,8 +1,9 @@
 """Upkeep of a stored warehouse: merge members spelled in several ways, and forget customers of old deliveries.
 
 Both jobs read the tables as stored and rewrite only what changes: the line
-fact by partition, then orders and dimensions. Each step gives the same result
-when repeated, so a stopped run is finished by running it again.
+fact by partition, then orders and dimensions. A run repeated over the whole
+tables changes nothing. Tables replaced as a whole are first written to a copy
+inside the warehouse, which holds their rows should a run stop while replacing.
 """
 
 from functools import reduce
