@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sales_mart.operators.validation import validate, valid_typed
 from sales_mart.plans.star import build_star, product_members
 from sales_mart.schemas import DIM_CUSTOMER, DIM_LOCATION, DIM_PRODUCT, INVOICE_FILES
-from sales_mart.sources.lines import delivered_lines, read_invoice_lines
+from sales_mart.sources.lines import delivered_lines, read_invoice_lines, spread_evenly
 from sales_mart.session import run_dir, work_root
 from sales_mart.sources.tables import conform, overwrite_table, read_table
 
@@ -45,7 +45,7 @@ def staged_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     would work out a line's values a second time to filter by them.
     """
     work_root(spark)
-    return valid_typed(validated_delivered(spark, tables_dir).checkpoint())
+    return valid_typed(validate(spread_evenly(delivered_lines(lines(spark, tables_dir)))).checkpoint())
 
 
 def staged_with_products(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

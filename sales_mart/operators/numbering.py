@@ -5,11 +5,11 @@ combined aggregate), so that a group of copies, however large, never lands in
 a single task; numbers are then expanded again in bounded chunks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_mart.functions.keys import as_key_text, surrogate_key
-from sales_mart.session import work_root
+from sales_mart.session import run_dir, work_root
 
 COUNT = "_copies"
 CHUNK = 1 << 20
@@ -84,3 +84,28 @@ def with_sequential_id(df: DataFrame, out: str = "id", buckets: int = BUCKETS) -
     )
     out_df = _expand(numbered, "_start", COUNT, out)
     return out_df.select(F.col(out).cast("long").alias(out), *columns)
+
+
+def place_in_table() -> list[Column]:
+    """Where a row of a stored Parquet table lies: its file, and its row number there."""
+    return [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+
+
+def with_stored_id(stored: DataFrame, out: str = "id") -> DataFrame:
+    """Number the rows of whole stored files 1..n densely, file by file.
+
+    ``stored`` holds every row of its files with the columns of
+    ``place_in_table``, which the ids replace. No row is sorted or moved: a
+    row's id is its number in its file plus the rows of the files before. Where
+    ids must not depend on how a table was written, use ``with_sequential_id``.
+    """
+    spark = stored.sparkSession
+    # One row per file, so one task can add the sizes up. They are written, so
+    # that Spark knows how small they are when it joins them to the rows.
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    files = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    path = f"{run_dir(spark, 'stored_ids')}/files"
+    files.write.parquet(path)
+    placed = stored.join(spark.read.schema(files.schema).parquet(path), "_file")
+    return placed.withColumn(out, F.col("_before") + F.col("_row") + 1).drop("_file", "_row", "_before")

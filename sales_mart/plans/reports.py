@@ -48,7 +48,7 @@ def monthly_product_revenue(fact_order_item: DataFrame, dim_product: DataFrame,
     """Exact revenue per (year, month, stock_code, description) of line time.
 
     ``first_month``/``last_month`` ('YYYY-MM') restrict the scan to those
-    line months; on a table partitioned by year_month this prunes files.
+    line months; on the stored line fact, sorted by month, this skips row groups.
     """
     lines = fact_order_item
     if first_month:

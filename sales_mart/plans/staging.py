@@ -3,26 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_mart.operators.numbering import with_sequential_id
+from sales_mart.operators.numbering import place_in_table, with_stored_id
 from sales_mart.operators.validation import defects_as_text, validate, valid_typed
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS
-from sales_mart.session import work_root
-from sales_mart.sources.lines import delivered_lines
+from sales_mart.session import run_dir
+from sales_mart.sources.lines import delivered_lines, spread_evenly
 from sales_mart.sources.tables import overwrite_table, read_table
 
 
-def stage_valid(lines: DataFrame) -> DataFrame:
-    """Valid delivered lines, typed, numbered 1..n (``order_items`` layout)."""
-    staged = valid_typed(validate(delivered_lines(lines)))
-    return with_sequential_id(staged).select(*ORDER_ITEMS.fieldNames())
-
-
-def stage_defects(lines: DataFrame) -> DataFrame:
-    """Rejected delivered lines with raw text and reasons, numbered 1..n."""
-    rejected = defects_as_text(validate(delivered_lines(lines)))
-    return with_sequential_id(rejected).select(*DEFECTED_ORDER_ITEMS.fieldNames())
-
-
 def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
     """Validate delivered lines and replace the staging and quarantine tables.
 
@@ -31,11 +19,14 @@ def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_
     counts (total_rows, valid_rows, defective_rows) read from what was written.
     """
     # Both tables come from one validation of the delivered lines, kept in the
-    # shared checkpoint folder instead of being derived from the raw lines twice.
-    work_root(spark)
-    validated = validate(delivered_lines(lines)).checkpoint(eager=True)
-    overwrite_table(with_sequential_id(valid_typed(validated)), staging_path, ORDER_ITEMS)
-    overwrite_table(with_sequential_id(defects_as_text(validated)), quarantine_path, DEFECTED_ORDER_ITEMS)
+    # shared folder by outcome, so that each side's files hold its lines only.
+    validated = validate(spread_evenly(delivered_lines(lines)))
+    path = f"{run_dir(spark, 'validated_lines')}/lines"
+    validated.write.partitionBy("is_valid").parquet(path)
+    stored = spark.read.schema(validated.schema).parquet(path)
+    valid, rejected = valid_typed(stored, *place_in_table()), defects_as_text(stored, *place_in_table())
+    overwrite_table(with_stored_id(valid), staging_path, ORDER_ITEMS)
+    overwrite_table(with_stored_id(rejected), quarantine_path, DEFECTED_ORDER_ITEMS)
     staged = read_table(spark, staging_path, ORDER_ITEMS).select(F.lit(True).alias("ok"))
     rejected = read_table(spark, quarantine_path, DEFECTED_ORDER_ITEMS).select(F.lit(False).alias("ok"))
     return staged.unionByName(rejected).agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.plans import star
-from sales_mart.plans.warehouse import LINE_PARTITIONS, Warehouse
+from sales_mart.plans.warehouse import LINE_ORDER, LINE_PARTITIONS, Warehouse
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS, TOTAL, WAREHOUSE_TABLES
 from sales_mart.sources.lines import first_deliveries
 from sales_mart.sources.tables import overwrite_table, read_table, replace_partitions
@@ -53,7 +53,7 @@ def merged_members(members: DataFrame, natural: str, key: str, lines: DataFrame)
 def _rewrite_lines(wh: Warehouse, changed: DataFrame) -> None:
     """Replace the partitions of the line fact that ``changed`` holds whole, then build all orders anew."""
     schema = WAREHOUSE_TABLES["fact_order_item"]
-    replace_partitions(changed, wh.path("fact_order_item"), schema, LINE_PARTITIONS)
+    replace_partitions(changed, wh.path("fact_order_item"), schema, LINE_PARTITIONS, LINE_ORDER)
     overwrite_table(star.orders(wh.table("fact_order_item")), wh.path("fact_order"), WAREHOUSE_TABLES["fact_order"])
 
 

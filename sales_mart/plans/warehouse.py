@@ -13,7 +13,7 @@ then batch_id), but as one set of Spark jobs rather than a loop per batch:
   once with the totals of the first batch that has them).
 
 Every step is safe to repeat: dimensions append only members they lack, line
-partitions (year_month, batch_id) are replaced rather than appended, orders
+partitions (one per batch) are replaced rather than appended, orders
 are overwritten, and the batch is registered last. Recovery after a stop is a
 rerun.
 """
@@ -25,7 +25,7 @@ from sales_mart.operators.members import new_members, null_safe_anti_join
 from sales_mart.operators.validation import validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.schemas import PUBLIC_COLUMNS, WAREHOUSE_TABLES
-from sales_mart.sources.lines import first_deliveries
+from sales_mart.sources.lines import first_deliveries, spread_evenly
 from sales_mart.sources.tables import (
     append_table,
     overwrite_table,
@@ -33,9 +33,13 @@ from sales_mart.sources.tables import (
     replace_partitions,
 )
 
-LINE_PARTITIONS = ["year_month", "batch_id"]
+# A batch is loaded, replaced and listed as one folder. Late lines put many months
+# into a batch, so months are kept apart by the order of lines, not by folders.
+LINE_PARTITIONS = ["batch_id"]
+LINE_ORDER = ["year_month"]
 STAGED_RUN = "_run_lines"
 RUN_BATCHES = "_run_batches"
+RUN_PRODUCTS = "_run_products"
 KEPT_PRODUCTS = "_kept_products"
 
 
@@ -98,8 +102,10 @@ class Warehouse:
             return 0
         first = batches.withColumnRenamed("first_landed_at", "landed_at")
         delivered = lines.join(first, ["batch_id", "landed_at"], "left_semi")
-        staged = valid_typed(validate(delivered), F.col("landed_at").alias("first_landed_at"))
-        staged = self.stage_run(STAGED_RUN, staged)
+        # Kept before the invalid lines are left out: Spark would move that filter, and with it
+        # the validation, to where the lines are not spread yet.
+        validated = self.stage_run(STAGED_RUN, validate(spread_evenly(delivered)))
+        staged = valid_typed(validated, F.col("landed_at").alias("first_landed_at"))
         if again:
             # Products that these batches brought are described anew from all their lines.
             kept = self.stage_run(KEPT_PRODUCTS, self.table("dim_product").join(batches, "batch_id", "left_anti"))
@@ -139,6 +145,8 @@ class Warehouse:
             products = products.join(loaded, "batch_id", "left")
             best = F.min(F.struct("product_sk", "_loaded", "batch_landed_at", "batch_id"))
             products = products.groupBy("stock_code").agg(best.alias("_p")).select("stock_code", "_p.*")
+            # Written first, so that Spark knows its size and need not bring each product's lines together.
+            products = self.stage_run(RUN_PRODUCTS, products)
             lines = staged.join(
                 products.withColumnsRenamed({"batch_id": "_p_batch", "batch_landed_at": "_p_landed"}),
                 "stock_code",
@@ -155,7 +163,7 @@ class Warehouse:
         else:
             lines = star.attach_products(staged, products)
         fact = star.fact_lines(lines, self.table("dim_customer"), self.table("dim_location"))
-        replace_partitions(fact, self.path("fact_order_item"), WAREHOUSE_TABLES["fact_order_item"], LINE_PARTITIONS)
+        replace_partitions(fact, self.path("fact_order_item"), WAREHOUSE_TABLES["fact_order_item"], LINE_PARTITIONS, LINE_ORDER)
 
         # 3. orders
         stored_lines = self.table("fact_order_item")

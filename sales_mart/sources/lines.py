@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.schemas import TEXT_FIELDS
+from sales_mart.session import run_dir
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +25,21 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 def delivered_lines(lines: DataFrame) -> DataFrame:
     """Lines of the first delivery of each batch; later repeats add nothing.
 
-    Identical lines within one delivery all stay.
+    Identical lines within one delivery all stay. The list of batches is
+    written first, so that Spark knows how short it is and sends it to the
+    lines, rather than bringing each batch's lines together in one task.
     """
+    path = f"{run_dir(lines.sparkSession, 'first_deliveries')}/batches"
     first = first_deliveries(lines).withColumnRenamed("first_landed_at", "landed_at")
-    return lines.join(first, ["batch_id", "landed_at"], "left_semi")
+    first.write.parquet(path)
+    return lines.join(lines.sparkSession.read.schema(first.schema).parquet(path), ["batch_id", "landed_at"], "left_semi")
+
+
+def spread_evenly(lines: DataFrame) -> DataFrame:
+    """The same lines in partitions of even size.
+
+    Deliveries come in files of any size, and a Parquet file with one row group
+    is read by one task. Lines that are about to be validated and stored are
+    spread before that work, while they are still narrow.
+    """
+    return lines.hint("rebalance")

@@ -60,11 +60,16 @@ def append_table(df: DataFrame, path: str, schema: StructType, partition_by=())
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by) -> None:
-    """Overwrite only the partitions present in ``df`` (idempotent re-runs)."""
+def replace_partitions(df: DataFrame, path: str, schema: StructType, partition_by, order_by=()) -> None:
+    """Overwrite only the partitions present in ``df`` (idempotent re-runs).
+
+    Files are sorted by ``order_by``, so that a filter on it skips row groups.
+    """
+    rows = _by_partition(conform(df, schema), partition_by)
+    if order_by:
+        rows = rows.sortWithinPartitions(*partition_by, *order_by)
     (
-        _by_partition(conform(df, schema), partition_by)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

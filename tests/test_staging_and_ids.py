@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from sales_mart.jobs import staging, star
 from sales_mart.jobs.warehouse_sql import with_warehouse
+from sales_mart.operators.numbering import place_in_table, with_stored_id
 from sales_mart.plans.staging import ingest
 from sales_mart.schemas import INVOICE_LINES, ORDER_ITEMS
+from sales_mart.sources.lines import delivered_lines
 from sales_mart.sources.tables import read_table
 from sql_compare import differences, duck_tables
 
@@ -73,6 +75,25 @@ def test_sequential_id_is_repeatable_under_any_partitioning(spark, odd_tables):
     assert before == after
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_stored_rows_are_numbered_densely_over_uneven_files(spark, scratch, files):
+    path = f"{scratch}/stored_{files}"
+    for number in range(files):
+        spark.range(10**number).withColumn("odd", F.col("id") % 2 == 1).coalesce(1).write.partitionBy("odd").mode("append").parquet(path)
+    stored = spark.read.parquet(path)
+    for odd in (True, False):
+        side = stored.where(F.col("odd") == odd)
+        numbered = with_stored_id(side.select(F.col("id").alias("value"), *place_in_table()))
+        assert sorted(numbered.columns) == ["id", "value"]
+        assert sorted(r["value"] for r in numbered.collect()) == sorted(r["id"] for r in side.collect())
+        _assert_dense(numbered, "id")
+
+
+def test_batches_delivered_again_add_nothing(spark):
+    lines = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, 6, "b"), (2, 6, "c")], "batch_id long, landed_at long, invoice string")
+    assert sorted(r["invoice"] for r in delivered_lines(lines).collect()) == ["a", "a", "c"]
+
+
 def test_identical_lines_get_different_ids(spark, odd_tables):
     numbered = staging.sequential_id(spark, odd_tables)
     content = [c for c in numbered.columns if c != "id"]
