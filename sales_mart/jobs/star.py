@@ -53,7 +53,7 @@ def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_order_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the line fact."""
-    fact = builders.fact_lines(builders.attach_products(*inputs.staged_with_products(spark, tables_dir)))
+    fact = builders.fact_lines(*inputs.staged_with_products(spark, tables_dir))
     return _written(spark, "fact_order_item", fact, FACT_ORDER_ITEM)
 
 

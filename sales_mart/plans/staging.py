@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sales_mart.operators.numbering import place_in_table, with_stored_id
-from sales_mart.operators.validation import defects_as_text, validate, valid_typed
+from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS
 from sales_mart.session import run_dir
 from sales_mart.sources.lines import delivered_lines, spread_evenly
-from sales_mart.sources.tables import overwrite_table, read_table
+from sales_mart.sources.tables import COMPRESSION, overwrite_table, read_table
 
 
 def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
@@ -20,9 +20,9 @@ def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_
     """
     # Both tables come from one validation of the delivered lines, kept in the
     # shared folder by outcome, so that each side's files hold its lines only.
-    validated = validate(spread_evenly(delivered_lines(lines)))
+    validated = kept_by_outcome(validate(spread_evenly(delivered_lines(lines))))
     path = f"{run_dir(spark, 'validated_lines')}/lines"
-    validated.write.partitionBy("is_valid").parquet(path)
+    validated.write.partitionBy("is_valid").option("compression", COMPRESSION).parquet(path)
     stored = spark.read.schema(validated.schema).parquet(path)
     valid, rejected = valid_typed(stored, *place_in_table()), defects_as_text(stored, *place_in_table())
     overwrite_table(with_stored_id(valid), staging_path, ORDER_ITEMS)

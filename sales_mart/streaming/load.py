@@ -19,12 +19,13 @@ from sales_mart.functions.keys import surrogate_key
 from sales_mart.operators.members import new_members
 from sales_mart.operators.numbering import with_copy_numbers
 from sales_mart.operators.ranking import top_n_per_group
-from sales_mart.operators.validation import validate, valid_typed
+from sales_mart.operators.validation import typed, validate
 from sales_mart.plans import star
 from sales_mart.plans.warehouse import Warehouse
 from sales_mart.schemas import ORDER_ITEMS, WAREHOUSE_TABLES
-from sales_mart.sources.lines import first_deliveries
-from sales_mart.sources.tables import conform, read_table, replace_partitions
+from sales_mart.session import run_dir
+from sales_mart.sources.lines import first_deliveries, spread_evenly
+from sales_mart.sources.tables import COMPRESSION, conform, read_table, replace_partitions
 from sales_mart.streaming.deliveries import line_stream, run_stream
 
 LINES = StructType(
@@ -74,7 +75,9 @@ class StreamedWarehouse(Warehouse):
     def _write(self, name: str, rows: DataFrame, epoch: int) -> DataFrame:
         """Write the rows of a micro-batch and read them back."""
         schema = StructType([*STREAMED[name].fields, StructField("epoch", LongType())])
-        replace_partitions(rows.withColumn("epoch", F.lit(epoch)), self.path(f"stream/{name}"), schema, ["epoch"])
+        rows = rows.withColumn("epoch", F.lit(epoch))
+        # All rows go to one partition, so they are written where they are.
+        replace_partitions(rows, self.path(f"stream/{name}"), schema, ["epoch"], gathered=True)
         return self._streamed(name).where(F.col("epoch") == epoch)
 
     def _last(self, before: int = None) -> tuple[int, int]:
@@ -135,8 +138,13 @@ class StreamedWarehouse(Warehouse):
 
     def _new_lines(self, micro: DataFrame, firsts: DataFrame, last: int, continued: bool) -> DataFrame:
         """Valid lines of first deliveries, identical ones numbered on from those stored before."""
-        taken = micro.join(firsts, ["batch_id", "landed_at"], "left_semi")
-        lines = with_copy_numbers(valid_typed(validate(taken), "landed_at"), [*star.LINE_IDENTITY, "landed_at"], "copy_no")
+        # One row per delivery. Sent to the lines, it leaves them where they are.
+        taken = micro.join(F.broadcast(firsts), ["batch_id", "landed_at"], "left_semi")
+        checked = typed(validate(spread_evenly(taken)), "landed_at", "is_valid").drop("invoice_date")
+        path = f"{run_dir(self.spark, 'streamed_lines')}/lines"
+        checked.write.option("compression", COMPRESSION).parquet(path)
+        valid = self.spark.read.schema(checked.schema).parquet(path).where("is_valid")
+        lines = with_copy_numbers(valid, [*star.LINE_IDENTITY, "landed_at"], star.LINE_PLACE)
         if not continued:
             return lines
         line = surrogate_key(*[F.col(c).cast("string") for c in [*star.LINE_IDENTITY, "landed_at"]]).alias("line")
