@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sales_mart.plans import star
-from sales_mart.plans.warehouse import LINE_ORDER, LINE_PARTITIONS, Warehouse
+from sales_mart.plans.warehouse import LINE_PARTITIONS, Warehouse
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS, TOTAL, WAREHOUSE_TABLES
 from sales_mart.sources.lines import first_deliveries
-from sales_mart.sources.tables import overwrite_table, read_table, replace_partitions
+from sales_mart.sources.tables import overwrite_table, read_table
 
 # Natural and surrogate key of each dimension whose members people type.
 TYPED_MEMBERS = {
@@ -51,9 +51,11 @@ def merged_members(members: DataFrame, natural: str, key: str, lines: DataFrame)
 
 
 def _rewrite_lines(wh: Warehouse, changed: DataFrame) -> None:
-    """Replace the partitions of the line fact that ``changed`` holds whole, then build all orders anew."""
-    schema = WAREHOUSE_TABLES["fact_order_item"]
-    replace_partitions(changed, wh.path("fact_order_item"), schema, LINE_PARTITIONS, LINE_ORDER)
+    """Replace the partitions of the line fact that ``changed`` holds whole, then build all orders anew.
+
+    ``changed`` holds lines as they are read from the stored fact, batch by batch.
+    """
+    wh.replace_lines(changed)
     overwrite_table(star.orders(wh.table("fact_order_item")), wh.path("fact_order"), WAREHOUSE_TABLES["fact_order"])
 
 
@@ -76,11 +78,12 @@ def merge_spellings(wh: Warehouse) -> DataFrame:
     changed, touched = lines, F.lit(False)
     for name, (_, key) in TYPED_MEMBERS.items():
         keys = merged.where(F.col("table_name") == name).select(F.col("old_sk").alias(key), F.col("new_sk").alias(f"_{key}"))
-        changed = changed.join(keys, key, "left")
+        # Few members go. Sent to the lines, they leave them where they are, however many a member has.
+        changed = changed.join(F.broadcast(keys), key, "left")
         touched = touched | F.col(f"_{key}").isNotNull()
-    partitions = changed.where(touched).select(*LINE_PARTITIONS).distinct()
+    partitions = wh.stage_run("_touched_batches", changed.where(touched).select(*LINE_PARTITIONS).distinct())
     new_keys = {key: F.coalesce(f"_{key}", key) for _, key in TYPED_MEMBERS.values()}
-    _rewrite_lines(wh, changed.withColumns(new_keys).join(partitions, LINE_PARTITIONS, "left_semi"))
+    _rewrite_lines(wh, changed.withColumns(new_keys).join(F.broadcast(partitions), LINE_PARTITIONS, "left_semi"))
     for name, (_, key) in TYPED_MEMBERS.items():
         gone = merged.where(F.col("table_name") == name).select(F.col("old_sk").alias(key))
         _keep_members(wh, name, wh.table(name).join(gone, key, "left_anti"))
@@ -99,10 +102,10 @@ def forget_customers(wh: Warehouse, deliveries: DataFrame, keep_days: int) -> No
     old = first_deliveries(deliveries).join(F.broadcast(latest)).where(F.col("first_landed_at") < cut_off)
     old = wh.stage_run("_old_batches", old.select("batch_id", F.lit(True).alias("_old")))
     for name, schema in {"order_items": ORDER_ITEMS, "defected_order_items": DEFECTED_ORDER_ITEMS}.items():
-        rows = read_table(wh.spark, wh.path(name), schema).join(old, "batch_id", "left")
+        rows = read_table(wh.spark, wh.path(name), schema).join(F.broadcast(old), "batch_id", "left")
         stripped = rows.withColumn("customer_id", F.when(F.col("_old").isNull(), F.col("customer_id")))
         overwrite_table(wh.stage_run(f"_stripped_{name}", stripped.drop("_old")), wh.path(name), schema)
-    lines = wh.table("fact_order_item").join(old, "batch_id", "left_semi")
+    lines = wh.table("fact_order_item").join(F.broadcast(old), "batch_id", "left_semi")
     _rewrite_lines(wh, lines.withColumn("customer_sk", F.lit(None).cast("string")))
-    named = read_table(wh.spark, wh.path("order_items"), ORDER_ITEMS).select("customer_id")
+    named = read_table(wh.spark, wh.path("order_items"), ORDER_ITEMS).select("customer_id").distinct()
     _keep_members(wh, "dim_customer", wh.table("dim_customer").join(named, "customer_id", "left_semi"))
