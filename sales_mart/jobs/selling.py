@@ -55,11 +55,11 @@ def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse over lines that take a missing customer or country from their invoice; return its orders."""
-    staged = inputs.staged_once(spark, tables_dir)
-    for column in ("customer_id", "country"):
-        staged = selling.fill_from_invoice(staged, column)
+    staged = inputs.staged_once(spark, tables_dir).drop("invoice_date")
     wh = Warehouse(spark, f"{run_dir(spark, 'order_attribution')}/warehouse")
-    wh.build(staged, inputs.lines(spark, tables_dir))
+    # Kept as a table: every dimension and the line fact read the filled lines.
+    filled = wh.stage_run("_filled_lines", selling.fill_from_invoice(staged, "customer_id", "country"))
+    wh.build(filled, inputs.lines(spark, tables_dir))
     return wh.public("fact_order")
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -244,13 +245,18 @@ def price_outliers(lines: DataFrame, high: Decimal = Decimal("1.5"), low: Decima
     )
 
 
-def fill_from_invoice(staged: DataFrame, column: str) -> DataFrame:
-    """Staged lines whose missing ``column`` is that of their invoice, if the invoice has exactly one known value."""
-    known = staged.where(F.col(column).isNotNull())
-    values = known.select("invoice_number", F.col(column).alias("value")).distinct().groupBy("invoice_number")
-    single = values.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias(column)).where("n = 1").drop("n")
-    missing = staged.where(F.col(column).isNull()).drop(column).join(single, "invoice_number", "left")
-    return known.unionByName(missing)
+def fill_from_invoice(staged: DataFrame, *columns: str) -> DataFrame:
+    """Staged lines whose missing ``columns`` are those of their invoice.
+
+    Each column is decided on its own: it is filled if the invoice has exactly
+    one known value. Only lines that miss one are sent to the lookup.
+    """
+    single = [F.when(F.min(c) == F.max(c), F.min(c)).alias(f"_{c}") for c in columns]
+    values = staged.select("invoice_number", *columns).distinct().groupBy("invoice_number").agg(*single)
+    whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
+    missing = staged.where(~whole).join(values, "invoice_number", "left")
+    filled = missing.withColumns({c: F.coalesce(c, f"_{c}") for c in columns})
+    return staged.where(whole).unionByName(filled.select(*staged.columns))
 
 
 def forecast_units(lines: DataFrame, month: date) -> DataFrame:
