@@ -8,6 +8,7 @@ from sales_mart.operators.validation import defects_as_text, kept_by_outcome, va
 from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
 from sales_mart.schemas import INVOICE_LINES
+from sales_mart.sources.lines import spread_evenly
 from sql_compare import spark_rows
 
 AT = datetime(2010, 1, 5)
@@ -37,6 +38,18 @@ def test_line_fact_moves_lines_once_and_numbers_copies(spark):
     assert sorted((row["product_sk"], row["customer_sk"] or "") for row in found) == [("a", "own")] * 4 + [("b", "")]
 
 
+def test_only_lines_that_lie_unevenly_are_spread(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    lines = _lines(spark, [("i", "A", "c", "France", b) for b in range(8 * cores)])
+    lines.repartition(2 * cores).write.parquet(f"{scratch}/even")
+    lines.coalesce(1).write.parquet(f"{scratch}/one_file")
+    for name, moves in (("even", 0), ("one_file", 1 if cores > 2 else 0)):
+        spread = spread_evenly(spark.read.parquet(f"{scratch}/{name}"))
+        assert len(_moves(spread, "batch_id")) == moves
+        assert spark_rows(spread.orderBy("batch_id")) == spark_rows(lines.orderBy("batch_id"))
+    assert spread_evenly(lines.where("batch_id < 0")).isEmpty()
+
+
 def test_stored_lines_hold_only_what_their_outcome_needs(spark):
     checked = validate(_lines(spark, [("i", "A", "NA", "France", 1), (None, "B", "c", "NA", 1)]))
     kept = kept_by_outcome(checked)
