@@ -3,7 +3,7 @@
 import re
 from datetime import datetime
 
-from sales_mart.operators.audit import contents
+from sales_mart.operators.audit import audit_table, contents
 from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
@@ -50,6 +50,15 @@ def test_only_lines_that_lie_unevenly_are_spread(spark, scratch):
     assert spread_evenly(lines.where("batch_id < 0")).isEmpty()
 
 
+def test_audit_moves_keys_as_bytes_and_tells_texts_apart(spark):
+    key = "41" * 16
+    # The bytes of the first key are the text of the third value.
+    values = [key, key, "A" * 16, key.replace("41", "4a"), key.replace("41", "4A"), "A", "A\0", "", None, None]
+    found = audit_table("t", spark.createDataFrame([(v,) for v in values], "k string"), ["k"], ["k"])
+    assert {row["rule"]: row["violations"] for row in found.collect()} == {"not_null": 2, "unique": 1}
+    assert "unhex" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stored_lines_hold_only_what_their_outcome_needs(spark):
     checked = validate(_lines(spark, [("i", "A", "NA", "France", 1), (None, "B", "c", "NA", 1)]))
     kept = kept_by_outcome(checked)
