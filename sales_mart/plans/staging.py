@@ -11,6 +11,12 @@ from sales_mart.sources.lines import delivered_lines, spread_evenly
 from sales_mart.sources.tables import COMPRESSION, overwrite_table, read_table
 
 
+def _kept(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as it lies and read it back."""
+    df.write.option("compression", COMPRESSION).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
     """Validate delivered lines and replace the staging and quarantine tables.
 
@@ -19,12 +25,13 @@ def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_
     counts (total_rows, valid_rows, defective_rows) read from what was written.
     """
     # Both tables come from one validation of the delivered lines, kept in the
-    # shared folder by outcome, so that each side's files hold its lines only.
-    validated = kept_by_outcome(validate(spread_evenly(delivered_lines(lines))))
-    path = f"{run_dir(spark, 'validated_lines')}/lines"
-    validated.write.partitionBy("is_valid").option("compression", COMPRESSION).parquet(path)
-    stored = spark.read.schema(validated.schema).parquet(path)
-    valid, rejected = valid_typed(stored, *place_in_table()), defects_as_text(stored, *place_in_table())
+    # shared folder. Each side is then written to files of its own, where its
+    # lines get their numbers. Writing both at once, partitioned by outcome,
+    # would sort all lines, which takes far more room than one more copy.
+    root = run_dir(spark, "validated_lines")
+    validated = _kept(kept_by_outcome(validate(spread_evenly(delivered_lines(lines)))), f"{root}/lines")
+    valid = _kept(valid_typed(validated), f"{root}/valid").select("*", *place_in_table())
+    rejected = _kept(defects_as_text(validated), f"{root}/rejected").select("*", *place_in_table())
     overwrite_table(with_stored_id(valid), staging_path, ORDER_ITEMS)
     overwrite_table(with_stored_id(rejected), quarantine_path, DEFECTED_ORDER_ITEMS)
     staged = read_table(spark, staging_path, ORDER_ITEMS).select(F.lit(True).alias("ok"))

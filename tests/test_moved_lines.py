@@ -3,10 +3,13 @@
 import re
 from datetime import datetime
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from sales_mart.operators.audit import audit_table, contents
 from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
+from sales_mart.plans.staging import ingest
 from sales_mart.schemas import INVOICE_LINES
 from sales_mart.sources.lines import spread_evenly
 from sql_compare import spark_rows
@@ -50,6 +53,16 @@ def test_only_lines_that_lie_unevenly_are_spread(spark, scratch):
     assert spread_evenly(lines.where("batch_id < 0")).isEmpty()
 
 
+def _refuse_partitions(self, *columns):
+    raise AssertionError("a partitioned write sorts all rows by its partitions")
+
+
+def test_ingest_parts_lines_without_sorting_them(spark, scratch, monkeypatch):
+    lines = _lines(spark, [("i", "A", "c", "France", 1), (None, "B", "c", "Spain", 1), ("j", "C", "c", "France", 2)])
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", _refuse_partitions)
+    assert tuple(ingest(spark, lines, f"{scratch}/staged", f"{scratch}/quarantine").first()) == (3, 2, 1)
+
+
 def test_audit_moves_keys_as_bytes_and_tells_texts_apart(spark):
     key = "41" * 16
     # The bytes of the first key are the text of the third value.
