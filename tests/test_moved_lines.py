@@ -5,11 +5,13 @@ from datetime import datetime
 
 from pyspark.sql.readwriter import DataFrameWriter
 
+from sales_mart.operators import numbering
 from sales_mart.operators.audit import audit_table, contents
 from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
 from sales_mart.plans.staging import ingest
+from sales_mart.plans.warehouse import LINE_ORDER, LINE_PARTITIONS
 from sales_mart.schemas import INVOICE_LINES
 from sales_mart.sources.lines import spread_evenly
 from sql_compare import spark_rows
@@ -63,6 +65,20 @@ def test_ingest_parts_lines_without_sorting_them(spark, scratch, monkeypatch):
     assert tuple(ingest(spark, lines, f"{scratch}/staged", f"{scratch}/quarantine").first()) == (3, 2, 1)
 
 
+def test_stored_line_fact_is_sorted_once(spark):
+    lines = valid_typed(validate(_lines(spark, [("i", "A", "c", "France", 1)] * 3)))
+    fact = star.fact_lines(lines, spark.createDataFrame([("a", "A")], "product_sk string, stock_code string"))
+    stored = fact.sortWithinPartitions(*LINE_PARTITIONS, *LINE_ORDER)
+    assert stored._jdf.queryExecution().executedPlan().toString().count("Sort [batch_id") == 1
+
+
+def test_tasks_that_number_copies_grow_in_number_not_in_size(spark, monkeypatch):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(numbering, "SORTED_ROWS", 10)
+    numbered = numbering.with_copy_numbers(spark.range(10 * tasks - 5), ["id"], ["id"])
+    assert f", {tasks}), REPARTITION_BY_NUM" in numbered._jdf.queryExecution().executedPlan().toString()
+
+
 def test_audit_moves_keys_as_bytes_and_tells_texts_apart(spark):
     key = "41" * 16
     # The bytes of the first key are the text of the third value.
