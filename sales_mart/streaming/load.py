@@ -25,7 +25,7 @@ from sales_mart.plans.warehouse import Warehouse
 from sales_mart.schemas import ORDER_ITEMS, WAREHOUSE_TABLES
 from sales_mart.session import run_dir
 from sales_mart.sources.lines import first_deliveries, spread_evenly
-from sales_mart.sources.tables import COMPRESSION, conform, read_table, replace_partitions
+from sales_mart.sources.tables import COMPRESSION, conform, overwrite_table, read_table
 from sales_mart.streaming.deliveries import line_stream, run_stream
 
 LINES = StructType(
@@ -74,10 +74,8 @@ class StreamedWarehouse(Warehouse):
 
     def _write(self, name: str, rows: DataFrame, epoch: int) -> DataFrame:
         """Write the rows of a micro-batch and read them back."""
-        schema = StructType([*STREAMED[name].fields, StructField("epoch", LongType())])
-        rows = rows.withColumn("epoch", F.lit(epoch))
-        # All rows go to one partition, so they are written where they are.
-        replace_partitions(rows, self.path(f"stream/{name}"), schema, ["epoch"], gathered=True)
+        # All rows go to one partition. Written to its folder, they needn't be sorted by it.
+        overwrite_table(rows, self.path(f"stream/{name}/epoch={epoch}"), STREAMED[name])
         return self._streamed(name).where(F.col("epoch") == epoch)
 
     def _last(self, before: int = None) -> tuple[int, int]:

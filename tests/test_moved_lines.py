@@ -12,8 +12,9 @@ from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
 from sales_mart.plans.staging import ingest
 from sales_mart.plans.warehouse import LINE_ORDER, LINE_PARTITIONS
-from sales_mart.schemas import INVOICE_LINES
+from sales_mart.schemas import DIM_LOCATION, INVOICE_LINES
 from sales_mart.sources.lines import spread_evenly
+from sales_mart.streaming.load import StreamedWarehouse
 from sql_compare import spark_rows
 
 AT = datetime(2010, 1, 5)
@@ -79,6 +80,16 @@ def test_tasks_that_number_copies_grow_in_number_not_in_size(spark, monkeypatch)
     assert f", {tasks}), REPARTITION_BY_NUM" in numbered._jdf.queryExecution().executedPlan().toString()
 
 
+def test_streamed_rows_replace_their_micro_batch_without_a_sort(spark, scratch, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", _refuse_partitions)
+    wh = StreamedWarehouse(spark, scratch)
+    rows = spark.createDataFrame([("f", "France"), ("s", "Spain")], DIM_LOCATION)
+    wh._write("dim_location", rows, 0)
+    assert wh._write("dim_location", rows, 1).count() == 2
+    assert wh._write("dim_location", rows.where("country = 'Spain'"), 1).count() == 1
+    assert wh._streamed("dim_location").where("epoch = 0").count() == 2
+
+
 def test_audit_moves_keys_as_bytes_and_tells_texts_apart(spark):
     key = "41" * 16
     # The bytes of the first key are the text of the third value.
