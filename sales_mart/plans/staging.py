@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sales_mart.operators.numbering import place_in_table, with_stored_id
+from sales_mart.operators.numbering import piece_of_table, place_in_table, with_stored_id
 from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS
 from sales_mart.session import run_dir
@@ -26,14 +26,16 @@ def ingest(spark: SparkSession, lines: DataFrame, staging_path: str, quarantine_
     """
     # Both tables come from one validation of the delivered lines, kept in the
     # shared folder. Each side is then written to files of its own, where its
-    # lines get their numbers. Writing both at once, partitioned by outcome,
-    # would sort all lines, which takes far more room than one more copy.
+    # lines get their numbers, in the order of the first copy. Writing both at
+    # once, partitioned by outcome, would sort all lines, which takes far more
+    # room than one more copy.
     root = run_dir(spark, "validated_lines")
     validated = _kept(kept_by_outcome(validate(spread_evenly(delivered_lines(lines)))), f"{root}/lines")
-    valid = _kept(valid_typed(validated), f"{root}/valid").select("*", *place_in_table())
-    rejected = _kept(defects_as_text(validated), f"{root}/rejected").select("*", *place_in_table())
-    overwrite_table(with_stored_id(valid), staging_path, ORDER_ITEMS)
-    overwrite_table(with_stored_id(rejected), quarantine_path, DEFECTED_ORDER_ITEMS)
+    valid = _kept(valid_typed(validated, *piece_of_table()), f"{root}/valid").select("*", *place_in_table())
+    rejected = _kept(defects_as_text(validated, *piece_of_table()), f"{root}/rejected").select("*", *place_in_table())
+    pieces = ("_from", "_block", "_file")
+    overwrite_table(with_stored_id(valid, pieces=pieces), staging_path, ORDER_ITEMS)
+    overwrite_table(with_stored_id(rejected, pieces=pieces), quarantine_path, DEFECTED_ORDER_ITEMS)
     staged = read_table(spark, staging_path, ORDER_ITEMS).select(F.lit(True).alias("ok"))
     rejected = read_table(spark, quarantine_path, DEFECTED_ORDER_ITEMS).select(F.lit(False).alias("ok"))
     return staged.unionByName(rejected).agg(
