Find merged spellings in one reading of the line fact

Symptom: member_spelling_merge read the stored lines seven times to find the members that go and the batches that hold their lines.
Evidence: The query that found them scanned the line fact twice for each of three dimensions, since its counts were joined to themselves, and another scan listed the batches. Over 4.8 million lines these took 32.9 of 118.5 million rows read.
Fix: Only members that share a spelling are counted, for all dimensions in one reading and by batch, and the batches to rewrite come from these counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3919 -> 3563 s, shuffle 2.80 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.27 GB, longest task 55 -> 60 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 18395 -> 16032 s, shuffle 16.95 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 46.84 -> 31.53 GB, longest task 76 -> 76 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 3846 -> 3405 s, shuffle 2.79 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 5.13 GB, longest task 48 -> 57 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -8,7 +8,7 @@ inside the warehouse, which holds their rows should a run stop while replacing.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sales_mart.plans import star
@@ -31,23 +31,43 @@ def spelling(text: Column) -> Column:
     return F.trim(F.lower(F.regexp_replace(text, r"[ \t\r\n\u00A0]+", " ")))
 
 
-def merged_members(members: DataFrame, natural: str, key: str, lines: DataFrame) -> DataFrame:
-    """The members that go, each with the one that stays, and what their lines amount to.
-
-    Of members with equal ``spelling`` the one with most ``lines`` stays, then
-    the smallest by code point.
-    """
-    used = lines.groupBy(key).agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"))
-    counted = members.join(used, key, "left").select(
+def shared_spellings(name: str, members: DataFrame) -> DataFrame:
+    """The members of dimension ``name`` whose ``spelling`` another one shares; only these can go."""
+    natural, key = TYPED_MEMBERS[name]
+    spelled = members.select(
+        F.lit(name).alias("table_name"),
         spelling(F.col(natural)).alias("spelling"),
         F.col(natural).alias("member"),
         F.col(key).alias("old_sk"),
-        F.coalesce("lines", F.lit(0)).alias("lines"),
-        F.coalesce("amount", F.lit(0)).cast(TOTAL).alias("amount"),
+    )
+    alike = F.count(F.lit(1)).over(Window.partitionBy("spelling"))
+    return spelled.where("spelling IS NOT NULL").withColumn("_alike", alike).where("_alike > 1").drop("_alike")
+
+
+def member_lines(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    """Number and amount of the lines of each ``shared`` member by batch, for all dimensions in one reading."""
+    keys = {name: F.col(key) for name, (_, key) in TYPED_MEMBERS.items()}
+    by_member = lines.withColumns(keys).unpivot(["batch_id", "amount"], list(keys), "table_name", "old_sk")
+    # Few members share a spelling. Sent to the lines, they leave them where they are.
+    used = by_member.join(F.broadcast(shared.select("table_name", "old_sk")), ["table_name", "old_sk"], "left_semi")
+    return used.groupBy("table_name", "old_sk", "batch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")
+    )
+
+
+def merged_members(shared: DataFrame, used: DataFrame) -> DataFrame:
+    """The members that go, each with the one that stays, and what their lines amount to.
+
+    Of ``shared`` members with equal ``spelling`` the one with most lines stays,
+    then the smallest by code point. ``used`` holds their ``member_lines``.
+    """
+    total = used.groupBy("table_name", "old_sk").agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    counted = shared.join(total, ["table_name", "old_sk"], "left").withColumns(
+        {"lines": F.coalesce("lines", F.lit(0)), "amount": F.coalesce("amount", F.lit(0)).cast(TOTAL)}
     )
     best = F.min(F.struct(-F.col("lines"), F.col("member").alias("merged_into"), F.col("old_sk").alias("new_sk")))
-    stays = counted.groupBy("spelling").agg(best.alias("best")).select("spelling", "best.merged_into", "best.new_sk")
-    return counted.join(stays, "spelling").where("old_sk != new_sk").drop("spelling")
+    stays = counted.withColumn("_best", best.over(Window.partitionBy("table_name", "spelling")))
+    return stays.select("*", "_best.merged_into", "_best.new_sk").where("old_sk != new_sk").drop("spelling", "_best")
 
 
 def _rewrite_lines(wh: Warehouse, changed: DataFrame) -> None:
@@ -70,20 +90,18 @@ def merge_spellings(wh: Warehouse) -> DataFrame:
     count together. Returns one row per member that went.
     """
     lines = wh.table("fact_order_item")
-    found = [
-        merged_members(wh.table(name), natural, key, lines).withColumn("table_name", F.lit(name))
-        for name, (natural, key) in TYPED_MEMBERS.items()
-    ]
-    merged = wh.stage_run(MERGED_MEMBERS, reduce(DataFrame.unionByName, found))
-    changed, touched = lines, F.lit(False)
+    found = [shared_spellings(name, wh.table(name)) for name in TYPED_MEMBERS]
+    shared = wh.stage_run("_shared_spellings", reduce(DataFrame.unionByName, found))
+    used = wh.stage_run("_member_lines", member_lines(shared, lines))
+    merged = wh.stage_run(MERGED_MEMBERS, merged_members(shared, used))
+    partitions = used.join(merged, ["table_name", "old_sk"], "left_semi").select(*LINE_PARTITIONS).distinct()
+    changed = lines.join(F.broadcast(partitions), LINE_PARTITIONS, "left_semi")
     for name, (_, key) in TYPED_MEMBERS.items():
         keys = merged.where(F.col("table_name") == name).select(F.col("old_sk").alias(key), F.col("new_sk").alias(f"_{key}"))
         # Few members go. Sent to the lines, they leave them where they are, however many a member has.
         changed = changed.join(F.broadcast(keys), key, "left")
-        touched = touched | F.col(f"_{key}").isNotNull()
-    partitions = wh.stage_run("_touched_batches", changed.where(touched).select(*LINE_PARTITIONS).distinct())
     new_keys = {key: F.coalesce(f"_{key}", key) for _, key in TYPED_MEMBERS.values()}
-    _rewrite_lines(wh, changed.withColumns(new_keys).join(F.broadcast(partitions), LINE_PARTITIONS, "left_semi"))
+    _rewrite_lines(wh, changed.withColumns(new_keys))
     for name, (_, key) in TYPED_MEMBERS.items():
         gone = merged.where(F.col("table_name") == name).select(F.col("old_sk").alias(key))
         _keep_members(wh, name, wh.table(name).join(gone, key, "left_anti"))

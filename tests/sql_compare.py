@@ -60,3 +60,10 @@ def differences(df, con, sql, limit=5):
     for row in list(missing)[:limit]:
         problems.append(f"missing {row}")
     return problems
+
+
+def readings(df, table: str) -> int:
+    """How often the plan of ``df`` reads the stored table whose path has ``table`` in it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stored = [leaves.apply(i) for i in range(leaves.size()) if leaves.apply(i).nodeName().startswith("LogicalRelation")]
+    return sum(table in leaf.relation().location().rootPaths().mkString() for leaf in stored)

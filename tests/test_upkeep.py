@@ -8,9 +8,9 @@ import pytest
 from sales_mart.jobs.loads import UPLOAD_BATCH, load_files, load_web_shop
 from sales_mart.plans.upkeep import forget_customers, merge_spellings
 from sales_mart.plans.warehouse import Warehouse, full_etl
-from sales_mart.schemas import DEFECTED_ORDER_ITEMS, INVOICE_FILES, INVOICE_LINES, ORDER_ITEMS, PUBLIC_COLUMNS
+from sales_mart.schemas import DEFECTED_ORDER_ITEMS, DIM_CUSTOMER, INVOICE_FILES, INVOICE_LINES, ORDER_ITEMS, PUBLIC_COLUMNS
 from sales_mart.sources.tables import read_table
-from sql_compare import spark_rows
+from sql_compare import readings, spark_rows
 
 OLD, NEW = datetime(2010, 1, 5), datetime(2011, 1, 5, 0, 0, 1)
 
@@ -57,6 +57,31 @@ def test_spellings_merge_into_the_one_most_used(built):
     assert merge_spellings(wh).count() == 0 and _tables(wh) == before
 
 
+def test_lines_are_read_once_to_find_merged_members(built, monkeypatch):
+    wh, _ = built([("i", "A", "1", "c", "UK", 1, OLD), ("i", "a", "2", "C", "uk", 2, NEW), ("j", None, "2", None, None, 2, NEW)])
+    found, stage_run = [], Warehouse.stage_run
+
+    def noted(self, name, df):
+        found.append(readings(df, "fact_order_item"))
+        return stage_run(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "stage_run", noted)
+    assert merge_spellings(wh).count() == 3
+    assert sum(found) == 1
+
+
+def test_members_with_equal_keys_or_no_name_merge_as_before(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    customers = [("own", "c"), ("own", "C"), ("x", None), ("y", None), ("z", " c"), ("u", "d"), ("v", "d")]
+    wh.seed(customers=spark.createDataFrame(customers, DIM_CUSTOMER))
+    wh.load(_lines(spark, [("i", "A", "1", "c", "UK", 1, OLD), ("i", "A", "2", None, None, 1, OLD)]))
+    assert {tuple(row) for row in merge_spellings(wh).collect()} == {
+        ("dim_customer", " c", "C", 0, Decimal("0")),
+        ("dim_customer", "d", "d", 0, Decimal("0")),
+    }
+    assert {row["customer_sk"] for row in wh.table("dim_customer").collect()} == {"own", "x", "y", "u"}
+
+
 def test_customers_are_forgotten_with_their_old_deliveries(spark, built):
     wh, lines = built(
         [
