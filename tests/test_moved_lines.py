@@ -3,19 +3,21 @@
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from sales_mart.operators import numbering
 from sales_mart.operators.audit import audit_table, contents
+from sales_mart.operators.members import lookup_key
 from sales_mart.operators.validation import defects_as_text, kept_by_outcome, validate, valid_typed
 from sales_mart.plans import star
 from sales_mart.plans.selling import fill_from_invoice
 from sales_mart.plans.staging import ingest
 from sales_mart.plans.warehouse import LINE_ORDER, LINE_PARTITIONS
-from sales_mart.schemas import DIM_LOCATION, INVOICE_LINES
+from sales_mart.schemas import DIM_CUSTOMER, DIM_LOCATION, INVOICE_LINES
 from sales_mart.sources.lines import spread_evenly
 from sales_mart.streaming.load import StreamedWarehouse
-from sql_compare import spark_rows
+from sql_compare import readings, spark_rows
 
 AT = datetime(2010, 1, 5)
 
@@ -44,6 +46,27 @@ def test_line_fact_moves_lines_once_and_numbers_copies(spark):
     assert sorted((row["product_sk"], row["customer_sk"] or "") for row in found) == [("a", "own")] * 4 + [("b", "")]
 
 
+def test_lines_are_read_once_to_look_up_their_members(spark, scratch):
+    rows = [("i", "A", "c", "France", 1)] * 2 + [("i", "A", None, "France", 1), ("j", "A", "d", None, 1), ("j", "A", None, None, 2), ("k", "A", "", "Spain", 2)]
+    staged = _lines(spark, rows).select(F.col("invoice").alias("invoice_number"), "stock_code", "customer_id", "country")
+    staged.write.parquet(f"{scratch}/staged")
+    customers = spark.createDataFrame([("own2", "c"), ("own", "c"), ("none", None), ("empty", "")], DIM_CUSTOMER)
+    locations = spark.createDataFrame([("fr", "France")], DIM_LOCATION)
+    keyed = lookup_key(spark.read.parquet(f"{scratch}/staged"), customers, "customer_id", "customer_sk")
+    keyed = lookup_key(keyed, locations, "country", "location_sk")
+    assert readings(keyed, "staged") == 1
+    expected = [("i", None, "fr"), ("i", "own", "fr"), ("i", "own", "fr"), ("j", None, None), ("j", None, None), ("k", "empty", None)]
+    assert sorted(map(tuple, keyed.select("invoice_number", "customer_sk", "location_sk").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_lines_without_a_member_are_dealt_out(spark):
+    # An invoice may be called like a member.
+    lines = _lines(spark, [("France", "A", "c", None, 1), ("j", "A", "c", None, 1), ("k", "A", "c", "France", 1)])
+    found = lookup_key(lines, spark.createDataFrame([("fr", "France")], DIM_LOCATION), "country", "location_sk", spread="invoice")
+    assert "invoice" in _moves(found, "country")[0]
+    assert {(row["invoice"], row["location_sk"]) for row in found.collect()} == {("France", None), ("j", None), ("k", "fr")}
+
+
 def test_only_lines_that_lie_unevenly_are_spread(spark, scratch):
     cores = spark.sparkContext.defaultParallelism
     lines = _lines(spark, [("i", "A", "c", "France", b) for b in range(8 * cores)])
