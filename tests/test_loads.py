@@ -7,7 +7,7 @@ from sales_mart.jobs.inputs import lines as read_lines
 from sales_mart.jobs.inputs import stored_dims
 from sales_mart.plans.warehouse import Warehouse
 from sales_mart.schemas import PUBLIC_COLUMNS
-from sql_compare import spark_rows
+from sql_compare import readings, spark_rows
 
 
 def _seeded(spark, tables, root):
@@ -54,3 +54,8 @@ def test_full_etl_laws(spark, odd_tables):
     assert counts["fact_order_item"] + unmatched == counts["order_items"]
     totals = loads.constraint_audit(spark, odd_tables).where("table_name NOT LIKE 'dw_%'")
     assert totals.where("violations != 0").count() == 0
+
+
+def test_refresh_works_out_its_result_once(spark, small_tables):
+    result = loads.warehouse_refresh(spark, small_tables)
+    assert readings(result, "fact_order_item") == 0 and not result.isEmpty()
