@@ -2,8 +2,9 @@
 
 Both jobs read the tables as stored and rewrite only what changes: the line
 fact by partition, then orders and dimensions. A run repeated over the whole
-tables changes nothing. Tables replaced as a whole are first written to a copy
-inside the warehouse, which holds their rows should a run stop while replacing.
+tables changes nothing. Tables replaced as a whole are first written to a folder
+inside the warehouse, from which their files are moved. Should a run stop
+meanwhile, that folder holds the files not moved yet.
 """
 
 from functools import reduce
@@ -15,7 +16,7 @@ from sales_mart.plans import star
 from sales_mart.plans.warehouse import LINE_PARTITIONS, Warehouse
 from sales_mart.schemas import DEFECTED_ORDER_ITEMS, ORDER_ITEMS, TOTAL, WAREHOUSE_TABLES
 from sales_mart.sources.lines import first_deliveries
-from sales_mart.sources.tables import overwrite_table, read_table
+from sales_mart.sources.tables import overwrite_table, read_table, replace_table
 
 # Natural and surrogate key of each dimension whose members people type.
 TYPED_MEMBERS = {
@@ -80,7 +81,7 @@ def _rewrite_lines(wh: Warehouse, changed: DataFrame) -> None:
 
 
 def _keep_members(wh: Warehouse, name: str, kept: DataFrame) -> None:
-    overwrite_table(wh.stage_run(f"_kept_{name}", kept), wh.path(name), WAREHOUSE_TABLES[name])
+    replace_table(kept, wh.path(name), WAREHOUSE_TABLES[name], wh.path(f"_kept_{name}"))
 
 
 def merge_spellings(wh: Warehouse) -> DataFrame:
@@ -115,14 +116,15 @@ def forget_customers(wh: Warehouse, deliveries: DataFrame, keep_days: int) -> No
     Staged, quarantined and fact lines stay, without their customer; customers
     that no staged line names any more leave the dimension.
     """
-    latest = deliveries.agg(F.max("landed_at").alias("latest"))
+    batches = wh.stage_run("_delivered_batches", first_deliveries(deliveries, F.max("landed_at").alias("last_landed_at")))
+    latest = batches.agg(F.max("last_landed_at").alias("latest"))
     cut_off = F.col("latest") - F.make_dt_interval(F.lit(keep_days))
-    old = first_deliveries(deliveries).join(F.broadcast(latest)).where(F.col("first_landed_at") < cut_off)
+    old = batches.join(F.broadcast(latest)).where(F.col("first_landed_at") < cut_off)
     old = wh.stage_run("_old_batches", old.select("batch_id", F.lit(True).alias("_old")))
     for name, schema in {"order_items": ORDER_ITEMS, "defected_order_items": DEFECTED_ORDER_ITEMS}.items():
         rows = read_table(wh.spark, wh.path(name), schema).join(F.broadcast(old), "batch_id", "left")
         stripped = rows.withColumn("customer_id", F.when(F.col("_old").isNull(), F.col("customer_id")))
-        overwrite_table(wh.stage_run(f"_stripped_{name}", stripped.drop("_old")), wh.path(name), schema)
+        replace_table(stripped, wh.path(name), schema, wh.path(f"_stripped_{name}"))
     lines = wh.table("fact_order_item").join(F.broadcast(old), "batch_id", "left_semi")
     _rewrite_lines(wh, lines.withColumn("customer_sk", F.lit(None).cast("string")))
     named = read_table(wh.spark, wh.path("order_items"), ORDER_ITEMS).select("customer_id").distinct()

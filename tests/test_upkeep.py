@@ -1,9 +1,11 @@
 """Upkeep of a warehouse and loads of two feeds, on lines made up for the tests."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from sales_mart.jobs.loads import UPLOAD_BATCH, load_files, load_web_shop
 from sales_mart.plans.upkeep import forget_customers, merge_spellings
@@ -104,6 +106,25 @@ def test_customers_are_forgotten_with_their_old_deliveries(spark, built):
         assert [r["customer_id"] for r in read_table(spark, wh.path("defected_order_items"), DEFECTED_ORDER_ITEMS).collect()] == [None]
 
 
+def test_forgetting_reads_deliveries_once_and_writes_tables_once(spark, scratch, monkeypatch):
+    rows = [("i", "A", "1", "gone", "UK", 1, OLD), ("i", "A", "2", "stays", "UK", 2, NEW), ("i", "A", "2", "late", "UK", 1, NEW)]
+    _lines(spark, rows).write.parquet(f"{scratch}/deliveries")
+    lines, wh = spark.read.parquet(f"{scratch}/deliveries"), Warehouse(spark, f"{scratch}/warehouse")
+    full_etl(spark, lines, wh.root)
+    found, save = Counter(), DataFrameWriter.parquet
+
+    def noted(self, path, *args, **options):
+        found.update({table: readings(self._df, f"{scratch}/{table}") for table in ("deliveries", "warehouse/_stripped")})
+        return save(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    forget_customers(wh, lines, keep_days=365)
+    assert found == {"deliveries": 1, "warehouse/_stripped": 0}
+    staged = read_table(spark, wh.path("order_items"), ORDER_ITEMS).collect()
+    assert {(row["quantity"], row["customer_id"]) for row in staged} == {(1, None), (2, "stays")}
+    assert sorted(row["id"] for row in staged) == [1, 2]
+
+
 def test_two_feeds_share_orders_though_their_batches_have_equal_ids(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.seed()
